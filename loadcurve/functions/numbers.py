@@ -42,33 +42,38 @@ def latency_to_ms(token: Column | str) -> Column:
             .when(unit == "ms", number))
 
 
-def _digit_count(x: Column) -> Column:
-    """Digits of the integer part of |x|, with 0 counting as one digit."""
-    a = F.abs(x)
-    n = F.lit(1)
-    for k in range(1, 19):
-        n = n + F.when(a >= F.lit(10.0 ** k), 1).otherwise(0)
-    return n
+def _digit_count(a: Column) -> Column:
+    """Digits of the integer part of a non-negative double, with 0 counting as one digit."""
+    return F.length(F.floor(a).cast("string"))
 
 
 def round_load(value: Column | str) -> Column:
     """Round a load to the coarse values sweeps use as targets (BIGINT).
 
     Two significant digits below 100,000 and three from there up: with n the
-    digit count of the integer part, round half to even to 3 - n decimal places
-    when n >= 6, else 2 - n, then drop any fraction.  For one-digit values the
-    rounding to one decimal is done against the double's exact value: it moves
-    the integer part up only when the fraction exceeds 0.95.
+    digit count of the integer part of |x|, round half to even to 3 - n decimal
+    places when n >= 6, else 2 - n, then drop any fraction.  The rounding is
+    decided on the double's exact value:
+
+    * n >= 2 rounds to a multiple of p = 10^k (k = n - 2 or n - 3).  q = |x| / p
+      is correctly rounded, so only q landing exactly on a half needs a second
+      look, and that is settled by comparing |x| with the exact half (m + 0.5) * p.
+    * n = 1 rounds to one decimal and truncates, which moves the integer part up
+      only when the fraction exceeds 0.95 (never exactly representable).
     """
     x = _col(value).cast("double")
-    n = _digit_count(x)
-    branches = None
-    for digits in range(2, 20):
-        scale = (3 - digits) if digits >= 6 else (2 - digits)
-        rounded = F.bround(x, scale)
-        branches = (F.when(n == digits, rounded) if branches is None
-                    else branches.when(n == digits, rounded))
     a = F.abs(x)
-    one_digit = F.signum(x) * (F.floor(a) + F.when(a - F.floor(a) > F.lit(0.95), 1).otherwise(0))
-    result = branches.when(n == 1, one_digit)
-    return F.when(x.isNotNull(), result.try_cast("bigint"))
+    n = _digit_count(a)
+    k = F.when(n >= 6, n - 3).otherwise(n - 2)
+    p = F.pow(F.lit(10.0), k)
+    q = a / p
+    m = F.floor(q).cast("double")
+    frac = q - m
+    half = (m + 0.5) * p
+    up = (F.when(frac > 0.5, 1.0).when(frac < 0.5, 0.0)
+          .when(a > half, 1.0).when(a < half, 0.0)
+          .otherwise(m - 2.0 * F.floor(m / 2.0)))
+    whole = F.floor(a).cast("double")
+    one_digit = whole + F.when(a - whole > F.lit(0.95), 1.0).otherwise(0.0)
+    magnitude = F.when(n == 1, one_digit).otherwise((m + up) * p)
+    return F.when(x.isNotNull(), (F.signum(x) * magnitude).try_cast("bigint"))
