@@ -140,3 +140,332 @@ def failed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per curve and target, attempts, first success and whether the retry budget ran out."""
     return C.retry_outcomes(run_records(spark, data_dir), max_retry=3)
+
+
+def merged_generation_runs(run_logs: DataFrame) -> DataFrame:
+    """Runs of the current sweep plus earlier sweeps kept in '<scenario>.<digits>' folders.
+
+    A run folder with its own suffix stays excluded; generation is 0 for the
+    current sweep and the folder's suffix number for earlier ones.
+    """
+    found = R.discover_runs(run_logs)
+    earlier_sweep = ((F.col("status") == "set_aside") & (F.col("generation") >= 1)
+                     & ~F.col("_levels").getItem(2).contains("."))
+    return (found.where((F.col("status") == "current") | earlier_sweep)
+            .select("run_id", "system", "dedup_ratio", "compression_ratio", "scenario_name",
+                    "target_iops", "is_max", "run_ts", "generation",
+                    *R.totals_metrics("totals_line")))
+
+
+def merged_generations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean curves in merge mode: earlier sweeps in renamed scenario folders count too."""
+    runs = merged_generation_runs(read_table(spark, data_dir, "run_logs"))
+    return (C.clean_curves(runs)
+            .select(*CURVE_KEY, "target_iops", "run_id", "run_ts", "iops", "resp_time",
+                    "generation"))
+
+
+# Reference SQL (DuckDB, over the landed tables registered as views under their
+# names).  Each statement restates a job's result independently of the Spark
+# plan; tests compare the two.
+
+NUMBER_RE = r"[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?"
+RUN_PATH_RE = (r"^dedup([0-9]+)_comp([0-9]+)/((rand|seq)-bs([0-9]+)k-read([0-9]+))/"
+               r"((?:rand|seq)-bs[0-9]+k-read[0-9]+)-iops([0-9]+|max)_"
+               r"([0-9]{8}-(?:[01][0-9]|2[0-3])[0-5][0-9][0-5][0-9])$")
+
+LATEST_LANDINGS_CTE = """latest_landings AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY landed_at DESC) AS rn
+    FROM run_logs) WHERE rn = 1)"""
+
+PARSED_PATHS_CTE = f"""parsed_paths AS (
+  SELECT run_path,
+         regexp_extract(run_path, '{RUN_PATH_RE}',
+                        ['d', 'c', 's', 'pat', 'bs', 'rd', 's2', 't', 'stamp']) AS m,
+         regexp_full_match(run_path, '{RUN_PATH_RE}')
+           AND m['s'] = m['s2']
+           AND try_strptime(m['stamp'], '%Y%m%d-%H%M%S') IS NOT NULL AS valid
+  FROM (SELECT DISTINCT run_path FROM run_logs))"""
+
+RUN_RECORDS_CTE = f"""{LATEST_LANDINGS_CTE},
+{PARSED_PATHS_CTE},
+run_records AS (
+  SELECT run_id, system,
+         CAST(m['d'] AS INTEGER) AS dedup_ratio, CAST(m['c'] AS INTEGER) AS compression_ratio,
+         m['s'] AS scenario_name, m['pat'] AS random_sequential,
+         CAST(m['bs'] AS INTEGER) AS block_size_kb, CAST(m['rd'] AS INTEGER) AS read_ratio,
+         CASE WHEN m['t'] <> 'max' THEN TRY_CAST(m['t'] AS BIGINT) END AS target_iops,
+         m['t'] = 'max' AS is_max,
+         strptime(m['stamp'], '%Y%m%d-%H%M%S') AS run_ts,
+         v[3] AS iops, v[4] AS throughput, v[5] AS blocksize, v[6] AS read_pct,
+         v[7] AS resp_time, v[8] AS read_resp, v[9] AS write_resp, v[10] AS read_max,
+         v[11] AS write_max, v[12] AS resp_stddev, v[13] AS queue_depth,
+         v[14] AS cpu_sys_u, v[15] AS cpu_sys
+  FROM (
+    SELECT l.run_id, l.system, p.m, p.valid,
+           list_transform(regexp_extract_all(coalesce(l.totals_line, ''), '\\S+'),
+                          lambda t: CASE WHEN regexp_full_match(t, '{NUMBER_RE}')
+                                         THEN TRY_CAST(t AS DOUBLE) END) AS v
+    FROM latest_landings l JOIN parsed_paths p USING (run_path))
+  WHERE valid)"""
+
+CLEAN_POINTS_CTE = """clean_points AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY system, dedup_ratio, compression_ratio, scenario_name, target_iops
+      ORDER BY run_ts DESC, run_id DESC) AS rn
+    FROM run_records WHERE iops IS NOT NULL AND NOT is_max) WHERE rn = 1)"""
+
+KEY = "system, dedup_ratio, compression_ratio, scenario_name"
+
+LATENCY_SEGMENTS_CTE = f"""lat_points AS (
+  SELECT *,
+         CAST(row_number() OVER w AS INTEGER) AS point_no,
+         lead(iops) OVER w AS next_iops, lead(resp_time) OVER w AS next_resp
+  FROM clean_points WHERE resp_time IS NOT NULL
+  WINDOW w AS (PARTITION BY {KEY} ORDER BY iops, target_iops)),
+thresholds AS (SELECT unnest([1.0, 2.0, 3.0, 4.0]) AS threshold_ms),
+crossings AS (
+  SELECT {KEY}, threshold_ms, point_no,
+         iops + (resp_time - threshold_ms) * (next_iops - iops)
+              / ((resp_time - threshold_ms) - (next_resp - threshold_ms)) AS crossing_iops,
+         CASE WHEN next_resp > resp_time THEN 'up' ELSE 'down' END AS direction
+  FROM lat_points CROSS JOIN thresholds
+  WHERE next_resp IS NOT NULL
+    AND sign(resp_time - threshold_ms) <> sign(next_resp - threshold_ms)),
+latency_cutoffs AS (
+  SELECT c.system, c.dedup_ratio, c.compression_ratio, c.scenario_name, t.threshold_ms,
+         min(x.crossing_iops) AS cutoff_iops
+  FROM (SELECT DISTINCT {KEY} FROM lat_points) c CROSS JOIN thresholds t
+  LEFT JOIN crossings x USING ({KEY}, threshold_ms)
+  GROUP BY ALL)"""
+
+PIVOT_CUTOFFS_CTE = f"""pivot_cutoffs AS (
+  SELECT {KEY},
+         max(cutoff_iops) FILTER (WHERE threshold_ms = 1.0) AS "1ms_cutoff",
+         max(cutoff_iops) FILTER (WHERE threshold_ms = 2.0) AS "2ms_cutoff",
+         max(cutoff_iops) FILTER (WHERE threshold_ms = 3.0) AS "3ms_cutoff",
+         max(cutoff_iops) FILTER (WHERE threshold_ms = 4.0) AS "4ms_cutoff"
+  FROM latency_cutoffs GROUP BY ALL)"""
+
+PEAKS_CTE = f"""peak_run AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY {KEY} ORDER BY iops DESC, run_ts, run_id) AS rn
+    FROM clean_points) WHERE rn = 1),
+slowest AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY {KEY} ORDER BY resp_time DESC, run_ts, run_id) AS rn
+    FROM clean_points WHERE resp_time IS NOT NULL) WHERE rn = 1),
+curve_peaks AS (
+  SELECT p.system, p.dedup_ratio, p.compression_ratio, p.scenario_name,
+         p.iops AS max_iops, p.resp_time AS latency_at_max_iops,
+         s.resp_time AS max_latency, s.iops AS iops_at_max_latency
+  FROM peak_run p LEFT JOIN slowest s USING ({KEY}))"""
+
+SCENARIO_SUMMARY_CTE = f"""scenario_summary AS (
+  SELECT p.system, p.dedup_ratio, p.compression_ratio, p.scenario_name,
+         p.random_sequential, p.block_size_kb, p.read_ratio,
+         c."1ms_cutoff", c."2ms_cutoff", c."3ms_cutoff", c."4ms_cutoff",
+         k.max_iops, k.latency_at_max_iops, k.max_latency, k.iops_at_max_latency,
+         p.run_id AS peak_run_id, p.target_iops AS peak_target_iops,
+         p.run_ts AS peak_run_ts, p.throughput AS peak_throughput
+  FROM peak_run p JOIN curve_peaks k USING ({KEY})
+  LEFT JOIN pivot_cutoffs c USING ({KEY}))"""
+
+REPORT_ORDER_CTE = """report_order AS (
+  SELECT *,
+    CAST(row_number() OVER (PARTITION BY system, dedup_ratio, compression_ratio
+      ORDER BY random_sequential, block_size_kb, read_ratio DESC, scenario_name) AS INTEGER)
+      AS report_rank,
+    CAST(dense_rank() OVER (PARTITION BY system, dedup_ratio, compression_ratio
+      ORDER BY random_sequential, block_size_kb) AS INTEGER) AS grid_row,
+    CAST(row_number() OVER (PARTITION BY system, dedup_ratio, compression_ratio,
+      random_sequential, block_size_kb ORDER BY read_ratio DESC, scenario_name) AS INTEGER)
+      AS grid_col
+  FROM scenario_summary)"""
+
+CURVE_CTES = ",\n".join([RUN_RECORDS_CTE, CLEAN_POINTS_CTE, LATENCY_SEGMENTS_CTE,
+                         PIVOT_CUTOFFS_CTE, PEAKS_CTE, SCENARIO_SUMMARY_CTE, REPORT_ORDER_CTE])
+
+
+def _with(select: str) -> str:
+    return f"WITH {CURVE_CTES}\n{select}"
+
+
+RUN_RECORDS_SQL = _with("SELECT * FROM run_records")
+
+PARSE_RUN_PATH_SQL = _with("""
+SELECT run_path, valid,
+       CASE WHEN valid THEN TRY_CAST(m['d'] AS INTEGER) END AS dedup_ratio,
+       CASE WHEN valid THEN TRY_CAST(m['c'] AS INTEGER) END AS compression_ratio,
+       CASE WHEN valid THEN m['s'] END AS scenario_name,
+       CASE WHEN valid AND m['t'] <> 'max' THEN TRY_CAST(m['t'] AS BIGINT) END AS target_iops,
+       CASE WHEN valid THEN m['t'] = 'max' END AS is_max,
+       CASE WHEN valid THEN strptime(m['stamp'], '%Y%m%d-%H%M%S') END AS run_ts
+FROM parsed_paths""")
+
+PARSE_SCENARIO_SQL = """
+WITH folders AS (
+  SELECT DISTINCT split_part(run_path, '/', 2) AS scenario_folder
+  FROM run_logs WHERE len(string_split(run_path, '/')) >= 2),
+m AS (
+  SELECT scenario_folder,
+         regexp_full_match(scenario_folder, '((rand|seq)-bs([0-9]+)k-read([0-9]+))([.]([0-9]+))?') AS ok,
+         regexp_extract(scenario_folder, '^((rand|seq)-bs([0-9]+)k-read([0-9]+))([.]([0-9]+))?$',
+                        ['s', 'pat', 'bs', 'rd', 'dot', 'gen']) AS g
+  FROM folders)
+SELECT scenario_folder,
+       CASE WHEN ok THEN g['s'] END AS scenario_name,
+       CASE WHEN ok THEN g['pat'] END AS random_sequential,
+       CASE WHEN ok THEN TRY_CAST(g['bs'] AS INTEGER) END AS block_size_kb,
+       CASE WHEN ok THEN TRY_CAST(g['rd'] AS INTEGER) END AS read_ratio,
+       CASE WHEN ok THEN coalesce(TRY_CAST(nullif(g['gen'], '') AS INTEGER), 0) END AS generation
+FROM m"""
+
+DISCOVER_RUNS_SQL = f"""
+WITH {LATEST_LANDINGS_CTE},
+stripped AS (
+  SELECT *,
+    CASE WHEN len(string_split(run_path, '/')) = 3
+         THEN split_part(run_path, '/', 1) || '/'
+              || regexp_replace(split_part(run_path, '/', 2), '[.][^/]+$', '') || '/'
+              || regexp_replace(split_part(run_path, '/', 3), '[.][^/]+$', '')
+         ELSE run_path END AS bare
+  FROM latest_landings),
+checked AS (
+  SELECT *,
+    regexp_extract(run_path, '{RUN_PATH_RE}', ['d','c','s','pat','bs','rd','s2','t','stamp']) AS a,
+    regexp_extract(bare, '{RUN_PATH_RE}', ['d','c','s','pat','bs','rd','s2','t','stamp']) AS b
+  FROM stripped),
+status AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(run_path, '{RUN_PATH_RE}') AND a['s'] = a['s2']
+              AND try_strptime(a['stamp'], '%Y%m%d-%H%M%S') IS NOT NULL THEN 'current'
+         WHEN regexp_full_match(bare, '{RUN_PATH_RE}') AND b['s'] = b['s2']
+              AND try_strptime(b['stamp'], '%Y%m%d-%H%M%S') IS NOT NULL THEN 'set_aside'
+         ELSE 'malformed' END AS status
+  FROM checked)
+SELECT run_id, system, run_path, status,
+       CASE WHEN status <> 'malformed' THEN CAST(b['d'] AS INTEGER) END AS dedup_ratio,
+       CASE WHEN status <> 'malformed' THEN CAST(b['c'] AS INTEGER) END AS compression_ratio,
+       CASE WHEN status <> 'malformed' THEN b['s'] END AS scenario_name,
+       CASE WHEN status <> 'malformed' AND b['t'] <> 'max' THEN TRY_CAST(b['t'] AS BIGINT) END AS target_iops,
+       CASE WHEN status <> 'malformed' THEN b['t'] = 'max' END AS is_max,
+       CASE WHEN status <> 'malformed' THEN strptime(b['stamp'], '%Y%m%d-%H%M%S') END AS run_ts,
+       CASE WHEN status = 'malformed' THEN NULL
+            WHEN NOT contains(split_part(run_path, '/', 2), '.') THEN 0
+            WHEN regexp_full_match(split_part(run_path, '/', 2), '[^.]*[.][0-9]+')
+              THEN CAST(regexp_extract(split_part(run_path, '/', 2), '[.]([0-9]+)$', 1) AS INTEGER)
+       END AS generation
+FROM status"""
+
+FORMAT_RUN_PATH_SQL = _with("""
+SELECT run_id,
+       'dedup' || dedup_ratio || '_comp' || compression_ratio || '/' || scenario_name || '/'
+       || scenario_name || '-iops' || CASE WHEN is_max THEN 'max' ELSE CAST(target_iops AS VARCHAR) END
+       || '_' || strftime(run_ts, '%Y%m%d-%H%M%S') AS formatted_path
+FROM run_records""")
+
+PARSE_TOTALS_SQL = f"""
+WITH {LATEST_LANDINGS_CTE}
+SELECT run_id, v[3] AS iops, v[4] AS throughput, v[5] AS blocksize, v[6] AS read_pct,
+       v[7] AS resp_time, v[8] AS read_resp, v[9] AS write_resp, v[10] AS read_max,
+       v[11] AS write_max, v[12] AS resp_stddev, v[13] AS queue_depth, v[14] AS cpu_sys_u,
+       v[15] AS cpu_sys
+FROM (SELECT run_id,
+             list_transform(regexp_extract_all(coalesce(totals_line, ''), '\\S+'),
+                            lambda t: CASE WHEN regexp_full_match(t, '{NUMBER_RE}')
+                                           THEN TRY_CAST(t AS DOUBLE) END) AS v
+      FROM latest_landings)"""
+
+CLEAN_CURVES_SQL = _with(f"""
+SELECT {KEY}, target_iops, run_id, run_ts, iops, throughput, resp_time FROM clean_points""")
+
+LATENCY_CUTOFFS_SQL = _with("SELECT * FROM latency_cutoffs")
+
+PIVOT_CUTOFFS_SQL = _with("SELECT * FROM pivot_cutoffs")
+
+CURVE_PEAKS_SQL = _with("SELECT * FROM curve_peaks")
+
+PEAK_RUN_SQL = _with(f"""
+SELECT {KEY}, run_id, target_iops, run_ts, iops, throughput, blocksize, read_pct, resp_time,
+       read_resp, write_resp, read_max, write_max, resp_stddev, queue_depth, cpu_sys_u, cpu_sys
+FROM peak_run""")
+
+SCENARIO_SUMMARY_SQL = _with("SELECT * FROM scenario_summary")
+
+ORDER_CURVE_SQL = _with(f"""
+SELECT {KEY}, target_iops,
+       CAST(row_number() OVER (PARTITION BY {KEY} ORDER BY iops, target_iops) AS INTEGER) AS point_no,
+       iops, resp_time
+FROM clean_points""")
+
+ADJACENT_GAPS_SQL = _with(f"""
+SELECT {KEY}, point_no, target_iops, prev_target_iops, iops - prev_iops AS iops_gap,
+       abs(resp_time - prev_resp) AS latency_gap
+FROM (SELECT *, lag(target_iops) OVER w AS prev_target_iops, lag(iops) OVER w AS prev_iops,
+             lag(resp_time) OVER w AS prev_resp
+      FROM lat_points WINDOW w AS (PARTITION BY {KEY} ORDER BY point_no))
+WHERE point_no >= 2""")
+
+CURVE_CROSSINGS_SQL = _with("SELECT * FROM crossings")
+
+REPORT_ORDER_SQL = _with(f"SELECT {KEY}, report_rank, grid_row, grid_col FROM report_order")
+
+FAILED_RUNS_SQL = _with(f"""
+SELECT run_id, {KEY}, target_iops, is_max, run_ts, iops,
+       CASE WHEN iops IS NULL THEN 'no_result' ELSE 'no_load' END AS reason
+FROM run_records WHERE NOT coalesce(iops > 0, false)""")
+
+RETRY_OUTCOMES_SQL = _with(f"""
+SELECT {KEY}, is_max, target_iops, count(*) AS attempts,
+       CAST(min(attempt) FILTER (WHERE ok) AS INTEGER) AS first_success,
+       NOT coalesce(bool_or(ok AND attempt <= 3), false) AS exhausted,
+       arg_max(ok, attempt) AS last_ok
+FROM (SELECT *, row_number() OVER (PARTITION BY {KEY}, is_max, target_iops
+                                   ORDER BY run_ts, run_id) AS attempt,
+             coalesce(iops > 0, false) AS ok
+      FROM run_records)
+GROUP BY ALL""")
+
+MERGED_GENERATIONS_SQL = f"""
+WITH found AS ({DISCOVER_RUNS_SQL}),
+{LATEST_LANDINGS_CTE},
+runs AS (
+  SELECT f.*, v[3] AS iops, v[7] AS resp_time
+  FROM found f JOIN (
+    SELECT run_id, list_transform(regexp_extract_all(coalesce(totals_line, ''), '\\S+'),
+                                  lambda t: CASE WHEN regexp_full_match(t, '{NUMBER_RE}')
+                                                 THEN TRY_CAST(t AS DOUBLE) END) AS v
+    FROM latest_landings) USING (run_id)
+  WHERE status = 'current'
+     OR (status = 'set_aside' AND generation >= 1
+         AND NOT contains(split_part(run_path, '/', 3), '.')))
+SELECT {KEY}, target_iops, run_id, run_ts, iops, resp_time, generation
+FROM (SELECT *, row_number() OVER (PARTITION BY {KEY}, target_iops
+                                   ORDER BY run_ts DESC, run_id DESC) AS rn
+      FROM runs WHERE iops IS NOT NULL AND NOT is_max)
+WHERE rn = 1"""
+
+REFERENCE_SQL = {
+    "run_records": RUN_RECORDS_SQL,
+    "parse_run_path": PARSE_RUN_PATH_SQL,
+    "parse_scenario": PARSE_SCENARIO_SQL,
+    "discover_runs": DISCOVER_RUNS_SQL,
+    "format_run_path": FORMAT_RUN_PATH_SQL,
+    "parse_totals": PARSE_TOTALS_SQL,
+    "clean_curves": CLEAN_CURVES_SQL,
+    "merged_generations": MERGED_GENERATIONS_SQL,
+    "latency_cutoffs": LATENCY_CUTOFFS_SQL,
+    "pivot_cutoffs": PIVOT_CUTOFFS_SQL,
+    "curve_peaks": CURVE_PEAKS_SQL,
+    "peak_run": PEAK_RUN_SQL,
+    "scenario_summary": SCENARIO_SUMMARY_SQL,
+    "order_curve": ORDER_CURVE_SQL,
+    "adjacent_gaps": ADJACENT_GAPS_SQL,
+    "curve_crossings": CURVE_CROSSINGS_SQL,
+    "report_order": REPORT_ORDER_SQL,
+    "failed_runs": FAILED_RUNS_SQL,
+    "retry_outcomes": RETRY_OUTCOMES_SQL,
+}

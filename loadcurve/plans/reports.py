@@ -222,3 +222,6 @@ def create_report(spark: SparkSession, data_dir: str, out_dir: str | None = None
     points, summaries = build_report(spark, data_dir)
     return write_report(spark, points, summaries, target).select(
         *[F.col(f"`{c}`") for c in REPORT_COLUMNS])
+
+
+REFERENCE_SQL: dict[str, str] = {}

@@ -69,3 +69,6 @@ def campaign_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per system and planned curve of the default campaign: measured, failed only or not started."""
     return S.campaign_progress(read_table(spark, data_dir, "run_logs"),
                                run_records(spark, data_dir), clean_curves(spark, data_dir))
+
+
+REFERENCE_SQL: dict[str, str] = {}

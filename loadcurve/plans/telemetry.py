@@ -9,7 +9,15 @@ from pyspark.sql import functions as F
 
 from loadcurve.operators import telemetry as TM
 from loadcurve.plans import curves as PC
-from loadcurve.schemas import CURVE_KEY, QOS_METRICS
+from loadcurve.plans.curves import NUMBER_RE
+from loadcurve.schemas import (
+    CURVE_KEY,
+    NODE_DROPPED,
+    NODE_FIELDS,
+    NODE_METRICS,
+    NODE_PERCENT,
+    QOS_METRICS,
+)
 from loadcurve.session import read_table, work_dir
 from loadcurve.sources import runs as R
 from loadcurve.sources import telemetry as ST
@@ -179,3 +187,131 @@ def ingest_run_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest(spark, data_dir, f"{work_dir(spark)}/ingest/{data_key(data_dir)}")
 
 
+
+
+# Reference SQL (DuckDB) for the telemetry jobs; see loadcurve.plans.curves.
+
+
+def _num(t: str) -> str:
+    return f"CASE WHEN regexp_full_match({t}, '{NUMBER_RE}') THEN TRY_CAST({t} AS DOUBLE) END"
+
+
+def _ms(t: str) -> str:
+    unit = f"regexp_extract({t}, '([0-9.]+)(us|ms)', 2)"
+    value = f"TRY_CAST(regexp_extract({t}, '([0-9.]+)(us|ms)', 1) AS DOUBLE)"
+    return f"CASE {unit} WHEN 'us' THEN {value} / 1000.0 WHEN 'ms' THEN {value} END"
+
+
+_NODE_VALUES = ",\n         ".join(
+    (_num(f"regexp_replace(toks[{i + 1}], '%$', '')") if f in NODE_PERCENT
+     else _num(f"toks[{i + 1}]")) + f' AS "{f}"'
+    for i, f in enumerate(NODE_FIELDS) if f not in NODE_DROPPED)
+_QOS_VALUES = ",\n         ".join(_ms(f"toks[{i + 1}]") + f' AS "{f}"'
+                                   for i, f in enumerate(QOS_METRICS, start=1))
+
+NODE_SAMPLES_CTE = f"""node_samples AS (
+  SELECT run_id, file_name,
+         regexp_extract(file_name, '-([0-9]+)_sysstat-x[.]log$', 1) AS node, line_no,
+         {_NODE_VALUES}
+  FROM (SELECT *, regexp_extract_all(line, '\\S+') AS toks
+        FROM (SELECT DISTINCT ON (run_id, file_name, line_no) * FROM node_lines)
+        WHERE contains(line, '%')
+          AND regexp_full_match(file_name, '.*-[0-9]+_sysstat-x[.]log')))"""
+
+QOS_SAMPLES_CTE = f"""qos_samples AS (
+  SELECT run_id, line_no,
+         {_QOS_VALUES}
+  FROM (SELECT *, regexp_extract_all(line, '\\S+') AS toks
+        FROM (SELECT DISTINCT ON (run_id, line_no) * FROM qos_lines)
+        WHERE contains(line, 'total-')))"""
+
+_NODE_AVGS = ", ".join(f'avg("{m}") FILTER (WHERE storage_iops IS DISTINCT FROM 0) AS "{m}"'
+                       for m in NODE_METRICS)
+_QOS_AVGS = ", ".join(f'avg("{m}") FILTER (WHERE storage_latency IS DISTINCT FROM 0) AS "{m}"'
+                      for m in QOS_METRICS)
+NODE_WIDE_CTE = f"""node_wide AS (
+  SELECT run_id, node, {_NODE_AVGS},
+         count(*) FILTER (WHERE storage_iops IS DISTINCT FROM 0) AS active_samples
+  FROM node_samples GROUP BY run_id, node)"""
+QOS_WIDE_CTE = f"""qos_wide AS (
+  SELECT run_id, {_QOS_AVGS},
+         count(*) FILTER (WHERE storage_latency IS DISTINCT FROM 0) AS active_samples
+  FROM qos_samples GROUP BY run_id)"""
+
+
+def _long(table: str, keys: str, metrics: list[str], value: str) -> str:
+    cases = " ".join(f"WHEN '{m}' THEN \"{m}\"" for m in metrics)
+    names = ", ".join(f"'{m}'" for m in metrics)
+    return (f"SELECT {keys}, metric, CAST(CASE metric {cases} END AS DOUBLE) AS {value}, "
+            f"active_samples FROM {table} CROSS JOIN (SELECT unnest([{names}]) AS metric)")
+
+
+TELEMETRY_CTES = ",\n".join([NODE_SAMPLES_CTE, QOS_SAMPLES_CTE, NODE_WIDE_CTE, QOS_WIDE_CTE])
+
+PARSE_NODE_SAMPLES_SQL = f"WITH {TELEMETRY_CTES}\nSELECT * FROM node_samples"
+PARSE_QOS_SAMPLES_SQL = f"WITH {TELEMETRY_CTES}\nSELECT * FROM qos_samples"
+NODE_AVERAGES_SQL = (f"WITH {TELEMETRY_CTES}\n"
+                     + _long("node_wide", "run_id, node", NODE_METRICS, "mean_value"))
+QOS_AVERAGES_SQL = (f"WITH {TELEMETRY_CTES}\n"
+                    + _long("qos_wide", "run_id", QOS_METRICS, "mean_ms"))
+
+PIVOT_NODES_SQL = f"""WITH {TELEMETRY_CTES},
+node_long AS ({_long("node_wide", "run_id, node", NODE_METRICS, "mean_value")})
+SELECT run_id, list_sort(list_distinct(list(node))) AS nodes,
+       map_from_entries(list({{'key': node || '_' || metric, 'value': mean_value}})) AS node_means
+FROM node_long GROUP BY run_id"""
+
+ACTIVE_SAMPLES_SQL = f"""WITH {TELEMETRY_CTES}
+SELECT run_id, 'node' AS source, node, count(*) AS samples,
+       count(*) FILTER (WHERE storage_iops = 0) AS idle,
+       count(*) - count(*) FILTER (WHERE storage_iops = 0) AS active
+FROM node_samples GROUP BY run_id, node
+UNION ALL
+SELECT run_id, 'qos', NULL, count(*), count(*) FILTER (WHERE storage_latency = 0),
+       count(*) - count(*) FILTER (WHERE storage_latency = 0)
+FROM qos_samples GROUP BY run_id"""
+
+PARSE_PERCENT_SQL = f"""
+SELECT DISTINCT token, {_num("regexp_replace(token, '%$', '')")} AS value
+FROM (SELECT unnest([toks[1], toks[13], toks[14], toks[17]]) AS token
+      FROM (SELECT regexp_extract_all(line, '\\S+') AS toks
+            FROM (SELECT DISTINCT ON (run_id, file_name, line_no) * FROM node_lines)
+            WHERE contains(line, '%')
+              AND regexp_full_match(file_name, '.*-[0-9]+_sysstat-x[.]log')))
+WHERE token IS NOT NULL"""
+
+LATENCY_TO_MS_SQL = f"""
+SELECT DISTINCT token, {_ms("token")} AS ms
+FROM (SELECT unnest(toks[2:14]) AS token
+      FROM (SELECT regexp_extract_all(line, '\\S+') AS toks
+            FROM (SELECT DISTINCT ON (run_id, line_no) * FROM qos_lines)
+            WHERE contains(line, 'total-')))"""
+
+TELEMETRY_COVERAGE_SQL = """
+WITH ids AS (SELECT run_id FROM run_logs UNION SELECT run_id FROM node_lines
+             UNION SELECT run_id FROM qos_lines),
+n AS (SELECT run_id,
+             count(DISTINCT file_name) FILTER (WHERE named) AS node_files,
+             count(DISTINCT file_name) FILTER (WHERE NOT named) AS unnamed_files,
+             count(*) FILTER (WHERE named AND contains(line, '%')) AS node_samples
+      FROM (SELECT *, regexp_full_match(file_name, '.*-[0-9]+_sysstat-x[.]log') AS named
+            FROM (SELECT DISTINCT ON (run_id, file_name, line_no) * FROM node_lines))
+      GROUP BY run_id),
+q AS (SELECT run_id, count(*) FILTER (WHERE contains(line, 'total-')) AS qos_samples
+      FROM (SELECT DISTINCT ON (run_id, line_no) * FROM qos_lines) GROUP BY run_id)
+SELECT ids.run_id, ids.run_id IN (SELECT run_id FROM run_logs) AS landed,
+       coalesce(node_files, 0) AS node_files, coalesce(unnamed_files, 0) AS unnamed_files,
+       coalesce(node_samples, 0) AS node_samples, coalesce(qos_samples, 0) AS qos_samples
+FROM ids LEFT JOIN n USING (run_id) LEFT JOIN q USING (run_id)"""
+
+REFERENCE_SQL = {
+    "parse_node_samples": PARSE_NODE_SAMPLES_SQL,
+    "parse_qos_samples": PARSE_QOS_SAMPLES_SQL,
+    "node_averages": NODE_AVERAGES_SQL,
+    "qos_averages": QOS_AVERAGES_SQL,
+    "pivot_nodes": PIVOT_NODES_SQL,
+    "active_samples": ACTIVE_SAMPLES_SQL,
+    "parse_percent": PARSE_PERCENT_SQL,
+    "latency_to_ms": LATENCY_TO_MS_SQL,
+    "telemetry_coverage": TELEMETRY_COVERAGE_SQL,
+}

@@ -57,3 +57,6 @@ def resume_test_plan(spark: SparkSession, data_dir: str,
     """Plan rows not yet attempted since `since` (all time when None), in plan order."""
     return pending_runs(read_test_plan(spark, data_dir), run_records(spark, data_dir),
                         since).select(*PLAN_COLUMNS)
+
+
+REFERENCE_SQL: dict[str, str] = {}
