@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import pytest
 
-from loadcurve.plans import curves, telemetry
+from loadcurve.plans import curves, sweeps, telemetry
 from tests.helpers import assert_same_rows, data_dirs, duck
 
 JOBS = {
     **{name: (getattr(curves, name), sql) for name, sql in curves.REFERENCE_SQL.items()},
     **{name: (getattr(telemetry, name), sql) for name, sql in telemetry.REFERENCE_SQL.items()},
+    **{name: (getattr(sweeps, name), sql) for name, sql in sweeps.REFERENCE_SQL.items()},
 }
 
 
