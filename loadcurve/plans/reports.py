@@ -12,6 +12,14 @@ from loadcurve.operators import compare as CMP
 from loadcurve.operators import curves as C
 from loadcurve.operators import fitting as FT
 from loadcurve.plans import curves as PC
+from loadcurve.plans.curves import (
+    CURVE_CTES,
+    DISCOVER_RUNS_SQL,
+    KEY,
+    LATEST_LANDINGS_CTE,
+    NUMBER_RE,
+    PARSE_TOTALS_SQL,
+)
 from loadcurve.plans.telemetry import data_key
 from loadcurve.schemas import CURVE_KEY, GRID_POINTS, MAX_DEGREE, MAX_FIT_ERROR, THRESHOLDS_MS
 from loadcurve.session import read_table, work_dir
@@ -224,4 +232,199 @@ def create_report(spark: SparkSession, data_dir: str, out_dir: str | None = None
         *[F.col(f"`{c}`") for c in REPORT_COLUMNS])
 
 
-REFERENCE_SQL: dict[str, str] = {}
+
+# Reference SQL (DuckDB) for the report jobs; see loadcurve.plans.curves.
+def _num_sql(v: str) -> str:
+    return f"CASE WHEN regexp_full_match({v}, '{NUMBER_RE}') THEN TRY_CAST({v} AS DOUBLE) END"
+
+
+_CURVE_FILE_RE = (r"^([^/]+)/dedup([0-9]+)_comp([0-9]+)/((?:rand|seq)-bs[0-9]+k-read[0-9]+)"
+                  r"/results[.]csv$")
+_RUN_FILE_RE = (r"^([^/]+)/dedup([0-9]+)_comp([0-9]+)/((?:rand|seq)-bs[0-9]+k-read[0-9]+)/"
+                r"((?:rand|seq)-bs[0-9]+k-read[0-9]+)-iops([0-9]+|max)_"
+                r"([0-9]{8}-(?:[01][0-9]|2[0-3])[0-5][0-9][0-5][0-9])/result[.]csv$")
+_STAMP_RE = r"[0-9]{8}-(?:[01][0-9]|2[0-3])[0-5][0-9][0-5][0-9]"
+_F = "vals[list_position(names, '{0}')]"
+
+ARCHIVE_CTES = f"""result_lines AS (SELECT DISTINCT ON (file_path, line_no) * FROM result_files),
+headers AS (SELECT file_path, string_split(line, ',') AS names FROM result_lines WHERE line_no = 1),
+read_curves AS (
+  SELECT k['sys'] AS system, CAST(k['d'] AS INTEGER) AS dedup_ratio,
+         CAST(k['c'] AS INTEGER) AS compression_ratio, k['s'] AS scenario_name, line_no,
+         CASE WHEN regexp_full_match({_F.format("target_iops")}, '[+-]?[0-9]+')
+              THEN TRY_CAST({_F.format("target_iops")} AS BIGINT) END AS target_iops,
+         CASE WHEN regexp_full_match({_F.format("timestamp")}, '{_STAMP_RE}')
+              THEN try_strptime({_F.format("timestamp")}, '%Y%m%d-%H%M%S') END AS run_ts,
+         {_num_sql(_F.format("iops"))} AS iops,
+         {_num_sql(_F.format("throughput"))} AS throughput,
+         {_num_sql(_F.format("resp_time"))} AS resp_time
+  FROM (SELECT l.file_path, l.line_no, string_split(l.line, ',') AS vals, h.names,
+               regexp_extract(l.file_path, '{_CURVE_FILE_RE}', ['sys', 'd', 'c', 's']) AS k
+        FROM result_lines l LEFT JOIN headers h USING (file_path)
+        WHERE regexp_full_match(l.file_path, '{_CURVE_FILE_RE}')
+          AND l.line_no > 1 AND l.line <> '')),
+run_files AS (
+  SELECT file_path, regexp_extract(file_path, '{_RUN_FILE_RE}',
+                                   ['sys', 'd', 'c', 's', 's2', 't', 'stamp']) AS k
+  FROM (SELECT DISTINCT file_path FROM result_lines)
+  WHERE regexp_full_match(file_path, '{_RUN_FILE_RE}')),
+archived_runs AS (
+  SELECT k['sys'] AS system, CAST(k['d'] AS INTEGER) AS dedup_ratio,
+         CAST(k['c'] AS INTEGER) AS compression_ratio, k['s'] AS scenario_name,
+         CASE WHEN k['t'] <> 'max' THEN TRY_CAST(k['t'] AS BIGINT) END AS target_iops,
+         k['t'] = 'max' AS is_max, strptime(k['stamp'], '%Y%m%d-%H%M%S') AS run_ts,
+         {_num_sql(_F.format("iops"))} AS iops,
+         {_num_sql(_F.format("throughput"))} AS throughput,
+         {_num_sql(_F.format("resp_time"))} AS resp_time,
+         CASE WHEN names IS NOT NULL THEN map_from_entries(list_transform(
+           list_filter(range(1, len(names) + 1),
+                       lambda i: names[i] NOT IN ('target_iops', 'timestamp')
+                                 AND list_position(names, names[i]) = i),
+           lambda i: {{'key': names[i], 'value': {_num_sql("vals[i]")}}})) END AS metrics
+  FROM (SELECT f.*, h.names, string_split(v.line, ',') AS vals
+        FROM run_files f LEFT JOIN headers h USING (file_path)
+        LEFT JOIN (SELECT * FROM result_lines WHERE line_no = 2) v USING (file_path))
+  WHERE k['s'] = k['s2'] AND try_strptime(k['stamp'], '%Y%m%d-%H%M%S') IS NOT NULL),
+archived_clean AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY {KEY}, target_iops ORDER BY run_ts DESC) AS rn
+    FROM archived_runs WHERE iops IS NOT NULL AND NOT is_max) WHERE rn = 1),
+a_lat AS (
+  SELECT *, lead(iops) OVER w AS next_iops, lead(resp_time) OVER w AS next_resp
+  FROM archived_clean WHERE resp_time IS NOT NULL
+  WINDOW w AS (PARTITION BY {KEY} ORDER BY iops, target_iops)),
+a_cut AS (
+  SELECT {KEY},
+         min(CASE WHEN sign(resp_time - 1) <> sign(next_resp - 1)
+             THEN iops + (resp_time - 1) * (next_iops - iops) / (resp_time - next_resp) END) AS c1,
+         min(CASE WHEN sign(resp_time - 2) <> sign(next_resp - 2)
+             THEN iops + (resp_time - 2) * (next_iops - iops) / (resp_time - next_resp) END) AS c2,
+         min(CASE WHEN sign(resp_time - 3) <> sign(next_resp - 3)
+             THEN iops + (resp_time - 3) * (next_iops - iops) / (resp_time - next_resp) END) AS c3,
+         min(CASE WHEN sign(resp_time - 4) <> sign(next_resp - 4)
+             THEN iops + (resp_time - 4) * (next_iops - iops) / (resp_time - next_resp) END) AS c4
+  FROM a_lat GROUP BY ALL),
+a_peak AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY {KEY} ORDER BY iops DESC, run_ts) AS rn
+    FROM archived_clean) WHERE rn = 1),
+a_slow AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY {KEY} ORDER BY resp_time DESC, run_ts) AS rn
+    FROM archived_clean WHERE resp_time IS NOT NULL) WHERE rn = 1),
+archived_report AS (
+  SELECT p.system, p.dedup_ratio, p.compression_ratio, p.scenario_name,
+         split_part(p.scenario_name, '-', 1) AS random_sequential,
+         CAST(regexp_extract(p.scenario_name, '-bs([0-9]+)k', 1) AS INTEGER) AS block_size_kb,
+         CAST(regexp_extract(p.scenario_name, '-read([0-9]+)$', 1) AS INTEGER) AS read_ratio,
+         c.c1 AS "1ms_cutoff", c.c2 AS "2ms_cutoff", c.c3 AS "3ms_cutoff", c.c4 AS "4ms_cutoff",
+         p.iops AS max_iops, p.resp_time AS latency_at_max_iops,
+         s.resp_time AS max_latency, s.iops AS iops_at_max_latency,
+         p.target_iops AS peak_target_iops, p.run_ts AS peak_run_ts,
+         p.throughput AS peak_throughput
+  FROM a_peak p LEFT JOIN a_cut c USING ({KEY}) LEFT JOIN a_slow s USING ({KEY})),
+live_systems AS (SELECT DISTINCT system FROM run_logs),
+system_points AS (
+  SELECT {KEY}, target_iops, iops, resp_time FROM clean_points
+  UNION ALL
+  SELECT {KEY}, target_iops, iops, resp_time FROM read_curves
+  WHERE iops IS NOT NULL AND system NOT IN (SELECT system FROM live_systems)),
+chosen AS (SELECT system FROM live_systems),
+common AS (
+  SELECT dedup_ratio, compression_ratio, scenario_name
+  FROM (SELECT DISTINCT p.system, dedup_ratio, compression_ratio, scenario_name
+        FROM system_points p JOIN chosen USING (system))
+  GROUP BY ALL HAVING count(*) = (SELECT count(*) FROM chosen)),
+common_points AS (
+  SELECT p.* FROM system_points p JOIN chosen USING (system)
+  JOIN common USING (dedup_ratio, compression_ratio, scenario_name)),
+cp_lat AS (
+  SELECT *, lead(iops) OVER w AS next_iops, lead(resp_time) OVER w AS next_resp
+  FROM common_points WHERE resp_time IS NOT NULL
+  WINDOW w AS (PARTITION BY {KEY} ORDER BY iops, target_iops)),
+common_cutoffs AS (
+  SELECT c.system, c.dedup_ratio, c.compression_ratio, c.scenario_name, t.threshold_ms,
+         min(CASE WHEN sign(l.resp_time - t.threshold_ms) <> sign(l.next_resp - t.threshold_ms)
+             THEN l.iops + (l.resp_time - t.threshold_ms) * (l.next_iops - l.iops)
+                  / (l.resp_time - l.next_resp) END) AS cutoff_iops
+  FROM (SELECT DISTINCT {KEY} FROM cp_lat) c
+  CROSS JOIN (SELECT unnest([1.0, 2.0, 3.0, 4.0]) AS threshold_ms) t
+  LEFT JOIN cp_lat l USING ({KEY})
+  GROUP BY ALL)"""
+
+
+def _report(select: str) -> str:
+    return f"WITH {CURVE_CTES},\n{ARCHIVE_CTES}\n{select}"
+
+
+READ_CURVES_SQL = _report("SELECT * FROM read_curves")
+IMPORT_ARCHIVED_RUNS_SQL = _report("SELECT * FROM archived_runs")
+ARCHIVED_REPORT_SQL = _report("SELECT * FROM archived_report")
+ALL_SYSTEM_SUMMARIES_SQL = _report("""
+SELECT *, NULL::BIGINT AS peak_run_id, 'archived' AS source FROM archived_report
+UNION ALL
+SELECT system, dedup_ratio, compression_ratio, scenario_name, random_sequential, block_size_kb,
+       read_ratio, "1ms_cutoff", "2ms_cutoff", "3ms_cutoff", "4ms_cutoff", max_iops,
+       latency_at_max_iops, max_latency, iops_at_max_latency, peak_target_iops, peak_run_ts,
+       peak_throughput, peak_run_id, 'live' FROM scenario_summary""")
+COMMON_SCENARIOS_SQL = _report("SELECT * FROM common")
+CUTOFF_COMPARISON_MATRIX_SQL = _report("""
+SELECT dedup_ratio, compression_ratio, scenario_name, threshold_ms,
+       map_from_entries(list({'key': system, 'value': cutoff_iops})) AS cutoffs
+FROM common_cutoffs GROUP BY ALL""")
+COMPARISON_REPORT_SQL = _report(f"""
+SELECT {KEY}, 'actual' AS kind, NULL::DOUBLE AS threshold_ms, target_iops, iops, resp_time
+FROM common_points
+UNION ALL
+SELECT {KEY}, 'cutoff', threshold_ms, NULL::BIGINT, cutoff_iops, threshold_ms FROM common_cutoffs""")
+CREATE_REPORT_SQL = _report("""
+SELECT * EXCLUDE (grid_col) FROM report_order""")
+_BAD_LINES = """
+WITH {latest},
+parse_totals AS ({totals}),
+landed AS (SELECT DISTINCT run_id FROM run_logs),
+n AS (SELECT run_id, file_name, line_no, count(*) AS copies, any_value(line) AS line
+      FROM node_lines GROUP BY ALL),
+q AS (SELECT run_id, line_no, count(*) AS copies, any_value(line) AS line
+      FROM qos_lines GROUP BY ALL),
+found AS ({discover}),
+counts AS (
+  SELECT 'run_logs' AS table_name, 'relanded' AS reason,
+         (SELECT count(*) - count(DISTINCT run_id) FROM run_logs) AS row_count
+  UNION ALL SELECT 'run_logs', 'set_aside', count(*) FILTER (WHERE status = 'set_aside') FROM found
+  UNION ALL SELECT 'run_logs', 'malformed', count(*) FILTER (WHERE status = 'malformed') FROM found
+  UNION ALL SELECT 'run_logs', 'no_totals', count(*) FROM found f JOIN latest_landings l USING (run_id)
+            WHERE f.status = 'current' AND coalesce(trim(l.totals_line) = '', true)
+  UNION ALL SELECT 'run_logs', 'bad_totals', count(*) FROM found f JOIN latest_landings l USING (run_id)
+            JOIN parse_totals t USING (run_id)
+            WHERE f.status = 'current' AND NOT coalesce(trim(l.totals_line) = '', true)
+              AND t.iops IS NULL
+  UNION ALL SELECT 'node_lines', 'redelivered', sum(copies - 1) FROM n
+  UNION ALL SELECT 'node_lines', 'orphan', count(*) FILTER (WHERE run_id NOT IN (SELECT run_id FROM landed)) FROM n
+  UNION ALL SELECT 'node_lines', 'no_node_id',
+            count(*) FILTER (WHERE NOT regexp_full_match(file_name, '.*-[0-9]+_sysstat-x[.]log')) FROM n
+  UNION ALL SELECT 'node_lines', 'short_sample',
+            count(*) FILTER (WHERE regexp_full_match(file_name, '.*-[0-9]+_sysstat-x[.]log')
+                             AND contains(line, '%') AND len(regexp_extract_all(line, '\\S+')) < 30) FROM n
+  UNION ALL SELECT 'qos_lines', 'redelivered', sum(copies - 1) FROM q
+  UNION ALL SELECT 'qos_lines', 'orphan', count(*) FILTER (WHERE run_id NOT IN (SELECT run_id FROM landed)) FROM q
+  UNION ALL SELECT 'qos_lines', 'bad_duration', sum(len(list_filter(regexp_extract_all(line, '\\S+')[2:14],
+            lambda t: regexp_extract(t, '([0-9.]+)(us|ms)', 2) = ''
+                      OR TRY_CAST(regexp_extract(t, '([0-9.]+)(us|ms)', 1) AS DOUBLE) IS NULL)))
+            FROM q WHERE contains(line, 'total-'))
+SELECT table_name, reason, CAST(row_count AS BIGINT) AS row_count FROM counts WHERE row_count > 0"""
+BAD_LINE_REPORT_SQL = (_BAD_LINES.replace("{latest}", LATEST_LANDINGS_CTE)
+                       .replace("{totals}", PARSE_TOTALS_SQL)
+                       .replace("{discover}", DISCOVER_RUNS_SQL))
+
+REFERENCE_SQL = {
+    "read_curves": READ_CURVES_SQL,
+    "import_archived_runs": IMPORT_ARCHIVED_RUNS_SQL,
+    "archived_report": ARCHIVED_REPORT_SQL,
+    "all_system_summaries": ALL_SYSTEM_SUMMARIES_SQL,
+    "common_scenarios": COMMON_SCENARIOS_SQL,
+    "cutoff_comparison_matrix": CUTOFF_COMPARISON_MATRIX_SQL,
+    "comparison_report": COMPARISON_REPORT_SQL,
+    "create_report": CREATE_REPORT_SQL,
+    "bad_line_report": BAD_LINE_REPORT_SQL,
+}

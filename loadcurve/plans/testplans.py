@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loadcurve.plans.curves import run_records
+from loadcurve.plans.curves import CURVE_CTES, run_records
 from loadcurve.session import read_table
 from loadcurve.sources.testplans import read_test_plan as parse_plan
 
@@ -59,4 +59,57 @@ def resume_test_plan(spark: SparkSession, data_dir: str,
                         since).select(*PLAN_COLUMNS)
 
 
-REFERENCE_SQL: dict[str, str] = {}
+
+# Reference SQL (DuckDB) for the test-plan jobs; see loadcurve.plans.curves.
+def _int_sql(v: str) -> str:
+    return f"CASE WHEN regexp_full_match({v}, '[+-]?[0-9]+') THEN TRY_CAST({v} AS BIGINT) END"
+
+
+_FIELD = "vals[list_position(names, '{0}')]"
+PLAN_CTE = f"""plan_text AS (
+  SELECT plan_file, line_no,
+         regexp_replace(regexp_replace(line, '^' || chr(65279), ''), chr(13) || '$', '') AS text
+  FROM plan_lines),
+plan_kept AS (
+  SELECT *, row_number() OVER (PARTITION BY plan_file ORDER BY line_no) AS pos
+  FROM plan_text WHERE text <> ''),
+plan_rows AS (
+  SELECT k.plan_file, k.pos - 1 AS seq,
+         list_transform(string_split(k.text, ','), lambda v: trim(v)) AS vals,
+         list_transform(string_split(h.text, ','), lambda v: trim(v)) AS names
+  FROM plan_kept k JOIN plan_kept h ON h.plan_file = k.plan_file AND h.pos = 1
+  WHERE k.pos > 1),
+plan AS (
+  SELECT plan_file, split_part(plan_file, '/', 1) AS system, CAST(seq AS INTEGER) AS seq,
+         CAST({_int_sql(_FIELD.format("dedup_ratio"))} AS INTEGER) AS dedup_ratio,
+         CAST({_int_sql(_FIELD.format("compression_ratio"))} AS INTEGER) AS compression_ratio,
+         CASE WHEN regexp_full_match(replace({_FIELD.format("scenario")}, '_', '-'),
+                                     '(rand|seq)-bs[0-9]+k-read[0-9]+')
+              THEN replace({_FIELD.format("scenario")}, '_', '-') END AS scenario_name,
+         CASE WHEN {_int_sql(_FIELD.format("iops"))} <> 0
+              THEN {_int_sql(_FIELD.format("iops"))} END AS target_iops,
+         {_int_sql(_FIELD.format("iops"))} = 0 AS is_max
+  FROM plan_rows)"""
+
+READ_TEST_PLAN_SQL = f"WITH {PLAN_CTE}\nSELECT * FROM plan"
+
+PROFILE_CHANGES_SQL = f"""WITH {PLAN_CTE}
+SELECT plan_file, seq, dedup_ratio, compression_ratio,
+       row_number() OVER w = 1
+         OR dedup_ratio IS DISTINCT FROM lag(dedup_ratio) OVER w
+         OR compression_ratio IS DISTINCT FROM lag(compression_ratio) OVER w AS profile_change
+FROM plan WINDOW w AS (PARTITION BY plan_file ORDER BY seq)"""
+
+RESUME_TEST_PLAN_SQL = f"""WITH {CURVE_CTES}, {PLAN_CTE}
+SELECT * FROM plan p
+WHERE NOT EXISTS (
+  SELECT 1 FROM run_records r
+  WHERE r.system = p.system AND r.dedup_ratio = p.dedup_ratio
+    AND r.compression_ratio = p.compression_ratio AND r.scenario_name = p.scenario_name
+    AND r.is_max = p.is_max AND (p.is_max OR r.target_iops = p.target_iops))"""
+
+REFERENCE_SQL = {
+    "read_test_plan": READ_TEST_PLAN_SQL,
+    "profile_changes": PROFILE_CHANGES_SQL,
+    "resume_test_plan": RESUME_TEST_PLAN_SQL,
+}

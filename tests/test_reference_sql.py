@@ -4,14 +4,12 @@ from __future__ import annotations
 
 import pytest
 
-from loadcurve.plans import curves, sweeps, telemetry
+from loadcurve.plans import curves, fitting, reports, sweeps, telemetry, testplans
 from tests.helpers import assert_same_rows, data_dirs, duck
 
-JOBS = {
-    **{name: (getattr(curves, name), sql) for name, sql in curves.REFERENCE_SQL.items()},
-    **{name: (getattr(telemetry, name), sql) for name, sql in telemetry.REFERENCE_SQL.items()},
-    **{name: (getattr(sweeps, name), sql) for name, sql in sweeps.REFERENCE_SQL.items()},
-}
+JOBS = {name: (getattr(module, name), sql)
+        for module in (curves, telemetry, sweeps, testplans, reports, fitting)
+        for name, sql in module.REFERENCE_SQL.items()}
 
 
 @pytest.mark.parametrize("data_dir", data_dirs())
