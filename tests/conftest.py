@@ -20,3 +20,8 @@ def spark():
     if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="loadcurve-checkpoints-"))
     yield session
+
+
+@pytest.fixture(scope="module")
+def spark_session_for_hypothesis(spark):
+    return spark
