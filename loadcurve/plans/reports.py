@@ -158,8 +158,8 @@ def bad_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
                                     F.col("relanded").cast("bigint").alias("row_count"))
 
     node = (read_table(spark, data_dir, "node_lines")
-            .groupBy("run_id", "file_name", "line_no")
-            .agg(F.count(F.lit(1)).alias("copies"), F.first("line").alias("line"))
+            .groupBy("run_id", "file_name", "line_no", "line")
+            .agg(F.count(F.lit(1)).alias("copies"))
             .withColumn("named", ST.node_id("file_name").isNotNull())
             .groupBy("run_id")
             .agg(F.sum(F.col("copies") - 1).alias("redelivered"),
@@ -180,8 +180,8 @@ def bad_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
     bad_tokens = F.size(F.filter(F.slice(tokens("line"), 2, 13),
                                  lambda t: latency_to_ms(t).isNull()))
     qos = (read_table(spark, data_dir, "qos_lines")
-           .groupBy("run_id", "line_no")
-           .agg(F.count(F.lit(1)).alias("copies"), F.first("line").alias("line"))
+           .groupBy("run_id", "line_no", "line")
+           .agg(F.count(F.lit(1)).alias("copies"))
            .groupBy("run_id")
            .agg(F.sum(F.col("copies") - 1).alias("redelivered"),
                 F.count(F.lit(1)).alias("lines"),

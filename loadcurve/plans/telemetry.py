@@ -78,15 +78,14 @@ def telemetry_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs without telemetry logs and logs whose run never landed."""
     landed = (read_table(spark, data_dir, "run_logs").select("run_id").distinct()
               .withColumn("landed", F.lit(True)))
-    node_lines = (read_table(spark, data_dir, "node_lines")
-                  .dropDuplicates(["run_id", "file_name", "line_no"])
+    node_lines = (read_table(spark, data_dir, "node_lines").distinct()
                   .withColumn("node", ST.node_id("file_name")))
     node = node_lines.groupBy("run_id").agg(
         F.count_distinct(F.when(F.col("node").isNotNull(), F.col("file_name"))).alias("node_files"),
         F.count_distinct(F.when(F.col("node").isNull(), F.col("file_name"))).alias("unnamed_files"),
         F.count(F.when(F.col("node").isNotNull() & F.col("line").contains("%"), F.lit(1)))
         .alias("node_samples"))
-    qos = (read_table(spark, data_dir, "qos_lines").dropDuplicates(["run_id", "line_no"])
+    qos = (read_table(spark, data_dir, "qos_lines").distinct()
            .groupBy("run_id")
            .agg(F.count(F.when(F.col("line").contains("total-"), F.lit(1))).alias("qos_samples")))
     return (landed.join(node, "run_id", "full").join(qos, "run_id", "full")

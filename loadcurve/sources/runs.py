@@ -40,13 +40,13 @@ def totals_metrics(line: Column | str) -> list[Column]:
     NULL when absent, unparsable or NaN, so a NULL, empty or non-data line gives
     all NULL.  Extra fields are ignored.
     """
-    toks = tokens(line)
+    values = F.transform(tokens(line), lambda tok: to_number(tok))
     cols = []
     for pos, name in enumerate(TOTALS_FIELDS):
         if name in ("time", "interval"):
             continue
         out = "cpu_sys_u" if name == "cpu_sys+u" else name
-        cols.append(to_number(F.get(toks, pos)).alias(out))
+        cols.append(F.get(values, pos).alias(out))
     return cols
 
 

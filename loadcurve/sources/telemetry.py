@@ -1,9 +1,11 @@
 """Raw telemetry log lines -> typed samples.
 
 Lines can be delivered twice; a line's identity is (run_id, file_name, line_no)
-for node logs and (run_id, line_no) for latency-breakdown logs.  Identity
-de-duplication shuffles on the full identity, so one run with a huge log is
-spread over many tasks rather than landing on one.
+for node logs and (run_id, line_no) for latency-breakdown logs, and rows sharing
+an identity are exact copies.  De-duplicating whole rows therefore drops exactly
+the repeated deliveries, and plans as a hash aggregate (no sort) that shuffles on
+the full line, so one run with a huge log is spread over many tasks rather than
+landing on one.
 """
 
 from __future__ import annotations
@@ -28,23 +30,22 @@ def node_id(file_name: Column | str) -> Column:
 def node_sample_lines(node_lines: DataFrame) -> DataFrame:
     """Distinct sample lines (containing '%') of files that carry a node id, with the node id."""
     return (node_lines
-            .where(F.col("line").contains("%"))
-            .withColumn("node", node_id("file_name"))
-            .where(F.col("node").isNotNull())
-            .dropDuplicates(["run_id", "file_name", "line_no"]))
+            .where(F.col("line").contains("%") & F.col("file_name").rlike(NODE_FILE_PATTERN))
+            .select("run_id", "file_name", "line_no", "line").distinct()
+            .withColumn("node", node_id("file_name")))
 
 
 def node_columns(line: Column | str) -> list[Column]:
-    """The 27 metric columns of a node sample line, by position."""
-    toks = tokens(line)
-    cols = []
-    for pos, name in enumerate(NODE_FIELDS):
-        if name in NODE_DROPPED:
-            continue
-        tok = F.get(toks, pos)
-        value = parse_percent(tok) if name in NODE_PERCENT else to_number(tok)
-        cols.append(value.alias(name))
-    return cols
+    """The 27 metric columns of a node sample line, by position.
+
+    The line's tokens are parsed once as an array (percent fields with their '%'
+    removed) and each metric is picked from it by position.
+    """
+    percent = [i for i, name in enumerate(NODE_FIELDS) if name in NODE_PERCENT]
+    values = F.transform(tokens(line), lambda tok, i: F.when(
+        i.isin(percent), parse_percent(tok)).otherwise(to_number(tok)))
+    return [F.get(values, pos).alias(name)
+            for pos, name in enumerate(NODE_FIELDS) if name not in NODE_DROPPED]
 
 
 def parse_node_samples(node_lines: DataFrame) -> DataFrame:
@@ -56,14 +57,16 @@ def parse_node_samples(node_lines: DataFrame) -> DataFrame:
 def qos_sample_lines(qos_lines: DataFrame) -> DataFrame:
     """Distinct whole-system sample lines (containing 'total-')."""
     return (qos_lines.where(F.col("line").contains("total-"))
-            .dropDuplicates(["run_id", "line_no"]))
+            .select("run_id", "line_no", "line").distinct())
 
 
 def qos_columns(line: Column | str) -> list[Column]:
-    """The 13 latency components of a whole-system sample line, in milliseconds."""
-    toks = tokens(line)
-    return [latency_to_ms(F.get(toks, pos)).alias(name)
-            for pos, name in enumerate(QOS_FIELDS) if pos >= 1]
+    """The 13 latency components of a whole-system sample line, in milliseconds.
+
+    Tokens are converted once as an array and each component picked by position.
+    """
+    values = F.transform(tokens(line), lambda tok: latency_to_ms(tok))
+    return [F.get(values, pos).alias(name) for pos, name in enumerate(QOS_FIELDS) if pos >= 1]
 
 
 def parse_qos_samples(qos_lines: DataFrame) -> DataFrame:
