@@ -265,3 +265,60 @@ def campaign_progress(systems: DataFrame, runs: DataFrame, points: DataFrame,
     return out.withColumn("status", F.when(F.col("runs") == 0, F.lit("not_started"))
                           .when(F.col("points") == 0, F.lit("failed_only"))
                           .otherwise(F.lit("measured")))
+
+
+def sweep_status(runs: DataFrame, extra_pct: float = 5, threshold_pct: float = 5,
+                 min_iops: int = 100, latency_gap_ms: float = 20, min_count: int = 10,
+                 max_count: int = 20, keys: Sequence[str] = CURVE_KEY) -> DataFrame:
+    """Where each curve's adaptive sweep stands and the next load it would measure.
+
+    Phases in sweep order: 'probe' (no max probe yet), 'no_peak' (no probe
+    reached a positive load), 'saturation' (a saturation load untried), 'floor'
+    (the halving chain names its next load), 'latency_gap' and 'load_gap' (a
+    proposed bisection), else 'done'.  Flags: low_range_unexplored when the
+    halving walk stopped on the point budget, budget_exhausted when the curve
+    has max_count points.  Every rule yields at most one row per curve, so the
+    rules meet in left joins on the curve key.
+    """
+    peaks = probe_peaks(runs, keys)
+    saturation = (saturation_targets(peaks, runs, extra_pct, keys).where(~F.col("measured"))
+                  .groupBy(*keys).agg(F.min_by("target_iops", "step").alias("saturation_next")))
+    floor = (latency_floor_search(runs, peaks, threshold_pct, min_iops, min_count, keys)
+             .select(*keys, F.col("status").alias("floor_status"),
+                     F.col("target_iops").alias("floor_target")))
+    latency = (bisect_latency_gap(runs, latency_gap_ms, min_count, max_count, keys)
+               .select(*keys, F.col("proposed").alias("latency_proposed"),
+                       F.col("midpoint_iops").alias("latency_midpoint")))
+    load = (bisect_load_gap(runs, min_count, keys)
+            .select(*keys, F.col("proposed").alias("load_proposed"),
+                    F.col("midpoint_iops").alias("load_midpoint")))
+    measured = (F.col("iops") > 0) & F.col("resp_time").isNotNull()
+    counts = (latest_attempts(runs, keys).groupBy(*keys)
+              .agg(F.count(F.when(measured, F.lit(1))).alias("point_count")))
+    curves = runs.select(*keys).distinct()
+    k = list(keys)
+    joined = (curves.join(peaks.select(*keys, "no_peak"), k, "left")
+              .join(saturation, k, "left").join(floor, k, "left")
+              .join(latency, k, "left").join(load, k, "left").join(counts, k, "left")
+              .withColumn("point_count", F.coalesce("point_count", F.lit(0))))
+    steps = [
+        (F.col("no_peak").isNull(), "probe", None),
+        (F.col("no_peak"), "no_peak", None),
+        (F.col("saturation_next").isNotNull(), "saturation", F.col("saturation_next")),
+        (F.col("floor_status") == "next", "floor", F.col("floor_target")),
+        (F.coalesce("latency_proposed", F.lit(False)), "latency_gap", F.col("latency_midpoint")),
+        (F.coalesce("load_proposed", F.lit(False)), "load_gap", F.col("load_midpoint")),
+    ]
+    phase, target = F, F
+    for cond, name, load in steps:
+        value = load if load is not None else F.lit(None).cast("bigint")
+        phase = phase.when(cond, F.lit(name))
+        target = target.when(cond, value)
+    phase = phase.otherwise(F.lit("done"))
+    return joined.select(
+        *keys, phase.alias("phase"), target.alias("next_target_iops"),
+        F.col("point_count").cast("bigint").alias("point_count"),
+        F.coalesce("no_peak", F.lit(False)).alias("no_peak"),
+        F.coalesce(F.col("floor_status") == "count_reached", F.lit(False))
+        .alias("low_range_unexplored"),
+        (F.col("point_count") >= max_count).alias("budget_exhausted"))

@@ -65,6 +65,12 @@ def incremental_sweep_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.incremental_targets(S.probe_peaks(runs), runs, INCREMENTAL_START, INCREMENTAL_STEP)
 
 
+def sweep_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per curve: the adaptive sweep's phase, the next load to measure and its flags."""
+    return S.sweep_status(run_records(spark, data_dir), EXTRA_PCT, FLOOR_THRESHOLD_PCT, MIN_IOPS,
+                          LATENCY_GAP_MS, MIN_COUNT, MAX_COUNT)
+
+
 def campaign_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per system and planned curve of the default campaign: measured, failed only or not started."""
     return S.campaign_progress(read_table(spark, data_dir, "run_logs"),

@@ -163,3 +163,26 @@ def test_qos_means_keep_rows_with_a_missing_gate(spark):
     means = {r.metric: r.mean_ms for r in TM.qos_averages(ST.parse_qos_samples(lines)).collect()}
     assert means["storage_latency"] == pytest.approx(1.0)
     assert means["network_latency"] == pytest.approx(3.0)
+
+
+def status_of(spark, rows):
+    row = S.sweep_status(runs_df(spark, rows)).first()
+    return row.phase, row.next_target_iops, row.no_peak, row.low_range_unexplored, row.budget_exhausted
+
+
+def test_sweep_status_follows_the_sweep_order(spark):
+    assert status_of(spark, [(1, 10000, 9990, 0.5)])[:2] == ("probe", None)
+    assert status_of(spark, [(1, None, 0, None)])[:3] == ("no_peak", None, True)
+    assert status_of(spark, [(1, None, 250000, 9.0)])[:2] == ("saturation", 250000)
+    assert status_of(spark, [(1, None, 250000, 9.0), (2, 250000, 249000, 8.0)])[:2] == \
+        ("saturation", 262000)
+    after_saturation = [(1, None, 250000, 9.0), (2, 250000, 249000, 8.0), (3, 262000, 250500, 9.0)]
+    assert status_of(spark, after_saturation)[:2] == ("floor", 125000)
+
+
+def test_sweep_status_flags_the_budget(spark):
+    # Twenty measured loads with small latency steps: the gap rules stop, the budget is spent.
+    rows = [(1, None, 200000, 9.0), (2, 200000, 199000, 1.0), (3, 210000, 200100, 1.01)]
+    rows += [(4 + i, 100000 + 5000 * i, 100000 + 5000 * i - 10, 0.5 + 0.001 * i) for i in range(18)]
+    phase, _, no_peak, low, exhausted = status_of(spark, rows)
+    assert phase == "done" and not no_peak and exhausted and low
