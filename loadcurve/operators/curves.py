@@ -185,10 +185,10 @@ def scenario_summary(points: DataFrame, thresholds: Sequence[float] = THRESHOLDS
     computes every cutoff and peak together.  Points without a latency sort
     last in the window, so they never pair with a measured point.
     """
-    w = Window.partitionBy(*keys).orderBy(F.col("resp_time").isNull(), "iops", "target_iops")
-    seg = (points
-           .withColumn("next_iops", F.lead("iops").over(w))
-           .withColumn("next_resp", F.lead("resp_time").over(w)))
+    w = Window.partitionBy(*keys).orderBy("_no_latency", "iops", "target_iops")
+    seg = (points.withColumn("_no_latency", F.col("resp_time").isNull())
+           .select("*", F.lead("iops").over(w).alias("next_iops"),
+                   F.lead("resp_time").over(w).alias("next_resp")))
     record = ["resp_time", *peak_fields]
     out = seg.groupBy(*keys).agg(
         *_cutoff_aggs(thresholds, F.col("iops"), F.col("resp_time"),

@@ -219,32 +219,41 @@ def incremental_targets(peaks: DataFrame, runs: DataFrame, start: int = 10000,
             .select(*keys, "target_iops", "peak_iops", "measured"))
 
 
-def matrix_rows(dedup_ratios: Sequence[int] = DEDUP_RATIOS,
-                compression_ratios: Sequence[int] = COMPRESSION_RATIOS,
-                random_block_sizes: Sequence[int] = RANDOM_BLOCK_SIZES_KB,
-                sequential_block_sizes: Sequence[int] = SEQUENTIAL_BLOCK_SIZES_KB,
-                read_ratios: Sequence[int] = READ_RATIOS) -> Column:
-    """The planned (profile, scenario) rows as one literal array of structs.
+def _scenarios(random_block_sizes: Sequence[int], sequential_block_sizes: Sequence[int],
+               read_ratios: Sequence[int]) -> Column:
+    """The planned scenarios as one literal array of structs."""
+    patterns = ([("rand", bs) for bs in random_block_sizes]
+                + [("seq", bs) for bs in sequential_block_sizes])
+    return F.array(*[
+        F.struct(F.lit(f"{pat}-bs{bs}k-read{rd}").alias("scenario_name"),
+                 F.lit(pat).alias("random_sequential"), F.lit(bs).alias("block_size_kb"),
+                 F.lit(rd).alias("read_ratio"), F.lit(100 if pat == "rand" else 0).alias("seekpct"))
+        for pat, bs in patterns for rd in read_ratios])
+
+
+def spread_matrix(df: DataFrame, dedup_ratios: Sequence[int] = DEDUP_RATIOS,
+                  compression_ratios: Sequence[int] = COMPRESSION_RATIOS,
+                  random_block_sizes: Sequence[int] = RANDOM_BLOCK_SIZES_KB,
+                  sequential_block_sizes: Sequence[int] = SEQUENTIAL_BLOCK_SIZES_KB,
+                  read_ratios: Sequence[int] = READ_RATIOS) -> DataFrame:
+    """Each row of df repeated for every planned (profile, scenario).
 
     Profiles cross data-reduction ratios; scenarios cross each access pattern's
-    block sizes with the read ratios.  Its size is fixed by the parameter lists.
+    block sizes with the read ratios.  The product is built by successive
+    explodes of the small parameter lists, so its size is fixed by them.
     """
-    scenarios = ([("rand", bs) for bs in random_block_sizes]
-                 + [("seq", bs) for bs in sequential_block_sizes])
-    return F.array(*[
-        F.struct(F.lit(d).alias("dedup_ratio"), F.lit(c).alias("compression_ratio"),
-                 F.lit(f"{pat}-bs{bs}k-read{rd}").alias("scenario_name"),
-                 F.lit(pat).alias("random_sequential"), F.lit(bs).alias("block_size_kb"),
-                 F.lit(rd).alias("read_ratio"),
-                 F.lit(100 if pat == "rand" else 0).alias("seekpct"))
-        for d in dedup_ratios for c in compression_ratios
-        for pat, bs in scenarios for rd in read_ratios])
+    return (df.withColumn("dedup_ratio", F.explode(F.array(*[F.lit(d) for d in dedup_ratios])))
+            .withColumn("compression_ratio",
+                        F.explode(F.array(*[F.lit(c) for c in compression_ratios])))
+            .withColumn("_scenario", F.explode(_scenarios(random_block_sizes,
+                                                          sequential_block_sizes, read_ratios)))
+            .select(*df.columns, "dedup_ratio", "compression_ratio", "_scenario.*"))
 
 
 def scenario_matrix(spark: SparkSession, **params) -> DataFrame:
     """Every planned (profile, scenario): name, pattern, block size, read ratio and seekpct
     (100 for random access, 0 for sequential)."""
-    return spark.range(1).select(F.inline(matrix_rows(**params)))
+    return spread_matrix(spark.range(1).select(), **params)
 
 
 def campaign_progress(systems: DataFrame, runs: DataFrame, points: DataFrame,
@@ -254,9 +263,7 @@ def campaign_progress(systems: DataFrame, runs: DataFrame, points: DataFrame,
     The fixed-size plan is exploded onto each system row (a generator, not a
     join), and per-curve counts are reduced before the left joins.
     """
-    plan = (systems.select("system").distinct()
-            .select("system", F.inline(matrix_rows(**params)))
-            .select(*keys))
+    plan = spread_matrix(systems.select("system").distinct(), **params).select(*keys)
     run_counts = runs.groupBy(*keys).agg(F.count(F.lit(1)).alias("runs"))
     point_counts = points.groupBy(*keys).agg(F.count(F.lit(1)).alias("points"))
     out = (plan.join(run_counts, list(keys), "left").join(point_counts, list(keys), "left")
