@@ -227,15 +227,37 @@ def failed_runs(runs: DataFrame) -> DataFrame:
                         .otherwise(F.lit("no_load"))))
 
 
+def _null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """Join on columns that may be NULL on both sides (NULL matches NULL); keeps left's key columns."""
+    r = right.select(*[F.col(c).alias(f"_r_{c}") for c in on],
+                     *[c for c in right.columns if c not in on])
+    cond = [left[c].eqNullSafe(r[f"_r_{c}"]) for c in on]
+    return left.join(r, cond, how).drop(*[f"_r_{c}" for c in on])
+
+
 def retry_outcomes(runs: DataFrame, max_retry: int = 3,
                    keys: Sequence[str] = CURVE_KEY) -> DataFrame:
-    """Per (curve, is_max, target_iops): attempts, first successful attempt, budget exhausted, last ok."""
+    """Per (curve, is_max, target_iops): attempts, first successful attempt, budget exhausted, last ok.
+
+    Attempts are ordered by (run_ts, run_id) and succeed when iops > 0.  The
+    first success's number is the count of attempts up to it, so everything is
+    an aggregate combined map-side: a target retried very many times never
+    needs all its attempts in one task.  Max probes have no target, so groups
+    are matched null-safely.
+    """
     group = [*keys, "is_max", "target_iops"]
-    w = Window.partitionBy(*group).orderBy("run_ts", "run_id")
+    order = F.struct("run_ts", "run_id")
     ok = F.coalesce(F.col("iops") > 0, F.lit(False))
-    return (runs.withColumn("attempt", F.row_number().over(w)).withColumn("ok", ok)
-            .groupBy(*group)
-            .agg(F.count(F.lit(1)).alias("attempts"),
-                 F.min(F.when(F.col("ok"), F.col("attempt"))).alias("first_success"),
-                 (~F.max(F.col("ok") & (F.col("attempt") <= max_retry))).alias("exhausted"),
-                 F.max_by("ok", "attempt").alias("last_ok")))
+    first = (runs.groupBy(*group)
+             .agg(F.count(F.lit(1)).alias("attempts"),
+                  F.min(F.when(ok, order)).alias("_first_ok"),
+                  F.max_by(ok, order).alias("last_ok")))
+    succeeded = first.select(*group, "_first_ok").where(F.col("_first_ok").isNotNull())
+    attempts = runs.select(*group, order.alias("_at"))
+    position = (_null_safe_join(attempts, succeeded, group, "inner")
+                .where(F.col("_at") <= F.col("_first_ok"))
+                .groupBy(*group).agg(F.count(F.lit(1)).cast("int").alias("first_success")))
+    return (_null_safe_join(first, position, group, "left")
+            .select(*group, "attempts", "first_success",
+                    (~F.coalesce(F.col("first_success") <= max_retry, F.lit(False))).alias("exhausted"),
+                    "last_ok"))

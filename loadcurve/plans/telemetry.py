@@ -159,8 +159,10 @@ def ingest(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     run_logs = read_table(spark, data_dir, "run_logs")
     records = run_records_with_telemetry(run_logs, read_table(spark, data_dir, "node_lines"),
                                          read_table(spark, data_dir, "qos_lines"))
-    (records.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("system", "dedup_ratio", "compression_ratio").parquet(f"{out_dir}/runs"))
+    profile = ["system", "dedup_ratio", "compression_ratio"]
+    (records.repartition(*profile).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*profile).parquet(f"{out_dir}/runs"))
     set_aside_runs(run_logs).write.mode("overwrite").parquet(f"{out_dir}/set_aside")
     stored = spark.read.parquet(f"{out_dir}/runs")
     return stored.select(*[F.col(c).cast(t) for c, t in INGEST_TYPES])

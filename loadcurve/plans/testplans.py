@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadcurve.operators.ordering import previous_within
+
 from loadcurve.plans.curves import CURVE_CTES, run_records
 from loadcurve.session import read_table
 from loadcurve.sources.testplans import read_test_plan as parse_plan
@@ -23,12 +25,11 @@ def read_test_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def mark_profile_changes(plan: DataFrame) -> DataFrame:
     """profile_change: first row of a plan, or a row whose (dedup, compression) differs from
     the previous row's (NULL equal to NULL, unequal to any number)."""
-    w = Window.partitionBy("plan_file").orderBy("seq")
-    prev_d = F.lag("dedup_ratio").over(w)
-    prev_c = F.lag("compression_ratio").over(w)
-    first = F.row_number().over(w) == 1
-    same = F.col("dedup_ratio").eqNullSafe(prev_d) & F.col("compression_ratio").eqNullSafe(prev_c)
-    return plan.withColumn("profile_change", first | ~same)
+    prev = previous_within(plan, ["plan_file"], "seq", ["dedup_ratio", "compression_ratio"],
+                           "_prev")
+    same = (F.col("dedup_ratio").eqNullSafe(F.col("_prev.dedup_ratio"))
+            & F.col("compression_ratio").eqNullSafe(F.col("_prev.compression_ratio")))
+    return prev.withColumn("profile_change", F.col("_prev").isNull() | ~same).drop("_prev")
 
 
 def profile_changes(spark: SparkSession, data_dir: str) -> DataFrame:

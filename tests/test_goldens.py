@@ -186,3 +186,15 @@ def test_sweep_status_flags_the_budget(spark):
     rows += [(4 + i, 100000 + 5000 * i, 100000 + 5000 * i - 10, 0.5 + 0.001 * i) for i in range(18)]
     phase, _, no_peak, low, exhausted = status_of(spark, rows)
     assert phase == "done" and not no_peak and exhausted and low
+
+
+def test_positions_and_previous_rows_cross_bucket_edges(spark):
+    from loadcurve.operators.ordering import number_within, previous_within
+    # Made-up rows: one group spread over several tiny buckets, with gaps in the order values.
+    orders = [1, 2, 5, 9, 10, 11, 30, 31]
+    df = spark.createDataFrame([("g", o, o * 10) for o in orders] + [("h", 7, 1)],
+                               "g string, o int, v int")
+    got = number_within(df, ["g"], "o", "pos", width=4).orderBy("g", "o").collect()
+    assert [r.pos for r in got] == list(range(1, len(orders) + 1)) + [1]
+    prev = previous_within(df, ["g"], "o", ["v"], "p", width=4).orderBy("g", "o").collect()
+    assert [None if r.p is None else r.p.v for r in prev] == [None] + [o * 10 for o in orders[:-1]] + [None]
