@@ -248,6 +248,7 @@ def _long(table: str, keys: str, metrics: list[str], value: str) -> str:
 
 
 TELEMETRY_CTES = ",\n".join([NODE_SAMPLES_CTE, QOS_SAMPLES_CTE, NODE_WIDE_CTE, QOS_WIDE_CTE])
+CURVE_CTES_FOR_TELEMETRY = PC.CURVE_CTES
 
 PARSE_NODE_SAMPLES_SQL = f"WITH {TELEMETRY_CTES}\nSELECT * FROM node_samples"
 PARSE_QOS_SAMPLES_SQL = f"WITH {TELEMETRY_CTES}\nSELECT * FROM qos_samples"
@@ -305,7 +306,34 @@ SELECT ids.run_id, ids.run_id IN (SELECT run_id FROM run_logs) AS landed,
        coalesce(node_samples, 0) AS node_samples, coalesce(qos_samples, 0) AS qos_samples
 FROM ids LEFT JOIN n USING (run_id) LEFT JOIN q USING (run_id)"""
 
+PEAK_TELEMETRY_SQL = f"""WITH {TELEMETRY_CTES},
+{CURVE_CTES_FOR_TELEMETRY},
+node_long AS ({_long("node_wide", "run_id, node", NODE_METRICS, "mean_value")}),
+qos_long AS ({_long("qos_wide", "run_id", QOS_METRICS, "mean_ms")})
+SELECT p.system, p.dedup_ratio, p.compression_ratio, p.scenario_name, p.run_id AS peak_run_id,
+       m.metric, m.value
+FROM peak_run p JOIN (
+  SELECT run_id, metric, mean_ms AS value FROM qos_long
+  UNION ALL SELECT run_id, node || '_' || metric, mean_value FROM node_long) m
+ON m.run_id = p.run_id"""
+
+INGEST_RUN_RECORDS_SQL = f"""WITH {TELEMETRY_CTES},
+{CURVE_CTES_FOR_TELEMETRY},
+node_long AS ({_long("node_wide", "run_id, node", NODE_METRICS, "mean_value")}),
+qos_long AS ({_long("qos_wide", "run_id", QOS_METRICS, "mean_ms")}),
+qos_maps AS (SELECT run_id, map_from_entries(list({{'key': metric, 'value': mean_ms}})) AS qos_means
+             FROM qos_long GROUP BY run_id),
+node_maps AS (SELECT run_id, map_from_entries(list({{'key': node || '_' || metric,
+                                                     'value': mean_value}})) AS node_means
+              FROM node_long GROUP BY run_id)
+SELECT r.run_id, r.system, r.dedup_ratio, r.compression_ratio, r.scenario_name,
+       r.random_sequential, r.block_size_kb, r.read_ratio, r.target_iops, r.is_max, r.run_ts,
+       r.iops, r.throughput, r.resp_time, q.qos_means, n.node_means
+FROM run_records r LEFT JOIN qos_maps q USING (run_id) LEFT JOIN node_maps n USING (run_id)"""
+
 REFERENCE_SQL = {
+    "peak_telemetry": PEAK_TELEMETRY_SQL,
+    "ingest_run_records": INGEST_RUN_RECORDS_SQL,
     "parse_node_samples": PARSE_NODE_SAMPLES_SQL,
     "parse_qos_samples": PARSE_QOS_SAMPLES_SQL,
     "node_averages": NODE_AVERAGES_SQL,

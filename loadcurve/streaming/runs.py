@@ -86,3 +86,14 @@ def run_records_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     out_dir = f"{work_dir(spark)}/streams/run_records/{data_key(data_dir)}"
     run_until_caught_up(start_run_records_stream(spark, f"{data_dir}/run_logs.parquet", out_dir))
     return read_run_table(spark, out_dir)
+
+
+# Reference SQL (DuckDB): after the whole table has streamed in, the run table
+# equals the batch run records; see loadcurve.plans.curves.
+def _reference_sql() -> dict[str, str]:
+    from loadcurve.plans.curves import CURVE_CTES
+    cols = ", ".join(n for n, _ in STREAM_RUN_COLUMNS)
+    return {"run_records_stream": f"WITH {CURVE_CTES}\nSELECT {cols} FROM run_records"}
+
+
+REFERENCE_SQL = _reference_sql()

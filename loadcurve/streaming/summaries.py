@@ -104,3 +104,14 @@ def refresh_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     out_dir = f"{work_dir(spark)}/streams/summaries/{data_key(data_dir)}"
     run_until_caught_up(start_refresh_summaries(spark, f"{data_dir}/run_logs.parquet", out_dir))
     return read_summaries(spark, out_dir)
+
+
+# Reference SQL (DuckDB): after the whole table has streamed in, the summary
+# table equals the batch scenario summary; see loadcurve.plans.curves.
+def _reference_sql() -> dict[str, str]:
+    from loadcurve.plans.curves import CURVE_CTES
+    cols = ", ".join(f'"{n}"' for n, _ in SUMMARY_COLUMNS)
+    return {"refresh_summaries": f"WITH {CURVE_CTES}\nSELECT {cols} FROM scenario_summary"}
+
+
+REFERENCE_SQL = _reference_sql()

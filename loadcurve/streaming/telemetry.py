@@ -65,3 +65,13 @@ def node_averages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     run_until_caught_up(start_node_averages_stream(spark, f"{data_dir}/node_lines.parquet",
                                                    out_dir))
     return read_node_averages(spark, out_dir)
+
+
+# Reference SQL (DuckDB): after the whole table has streamed in, the means equal
+# the batch node averages; see loadcurve.plans.telemetry.
+def _reference_sql() -> dict[str, str]:
+    from loadcurve.plans.telemetry import NODE_AVERAGES_SQL
+    return {"node_averages_stream": NODE_AVERAGES_SQL}
+
+
+REFERENCE_SQL = _reference_sql()
