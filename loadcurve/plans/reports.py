@@ -116,7 +116,9 @@ def chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(None).cast("double").alias("threshold_ms"), "iops", "resp_time")
     wide = C.pivot_cutoffs(points, THRESHOLDS_MS)
     peaks = C.curve_peaks(points).select(*CURVE_KEY, "max_iops")
-    cut = C.unpivot_cutoffs(wide, THRESHOLDS_MS).join(peaks, list(CURVE_KEY))
+    # Every curve with points gets its guide lines, even one without a measured latency.
+    cut = C.unpivot_cutoffs(peaks.join(wide, list(CURVE_KEY), "left"), THRESHOLDS_MS)
+    cut = cut.join(peaks, list(CURVE_KEY))
     cutoff = cut.where(F.col("cutoff_iops").isNotNull()).select(
         *CURVE_KEY, F.lit("cutoff").alias("series"), F.col("threshold_ms").cast("int").alias("seq"),
         "threshold_ms", F.col("cutoff_iops").alias("iops"), F.col("threshold_ms").alias("resp_time"))

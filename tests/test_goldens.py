@@ -198,3 +198,21 @@ def test_positions_and_previous_rows_cross_bucket_edges(spark):
     assert [r.pos for r in got] == list(range(1, len(orders) + 1)) + [1]
     prev = previous_within(df, ["g"], "o", ["v"], "p", width=4).orderBy("g", "o").collect()
     assert [None if r.p is None else r.p.v for r in prev] == [None] + [o * 10 for o in orders[:-1]] + [None]
+
+
+def test_chart_guides_fall_back_to_the_peak_load(spark, tmp_path):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from loadcurve.plans.reports import chart_series
+    # Made-up landings: one curve whose only run has an unparsable latency field.
+    line = "12:00:00.000 avg_31-330 5000.0 19.5 4096 100.00 - 0.5 0.0 1.0 0.0 0.1 1.0 1.0 1.0"
+    table = pa.table({
+        "run_id": pa.array([1], pa.int64()), "system": ["s1"],
+        "run_path": ["dedup1_comp1/rand-bs4k-read100/rand-bs4k-read100-iops5000_20240101-120000"],
+        "totals_line": [line], "landed_at": pa.array([T0], pa.timestamp("us"))})
+    pq.write_table(table, str(tmp_path / "run_logs.parquet"))
+    rows = chart_series(spark, str(tmp_path)).collect()
+    guides = sorted((r.seq, r.iops) for r in rows if r.series == "guide")
+    assert guides == [(1, 5000.0), (2, 5000.0), (3, 5000.0), (4, 5000.0)]
+    assert not [r for r in rows if r.series == "cutoff"]
