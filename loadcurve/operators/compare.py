@@ -14,6 +14,14 @@ from loadcurve.operators.curves import latency_cutoffs
 from loadcurve.schemas import CURVE_KEY, THRESHOLDS_MS, TRIPLE_KEY
 
 
+def union_results(*tables: DataFrame) -> DataFrame:
+    """Bag union by column name; columns missing from a table are NULL in its rows."""
+    out = tables[0]
+    for t in tables[1:]:
+        out = out.unionByName(t, allowMissingColumns=True)
+    return out
+
+
 def common_triples(points: DataFrame, systems: DataFrame) -> DataFrame:
     """(dedup_ratio, compression_ratio, scenario_name) where every chosen system has a point.
 

@@ -24,21 +24,72 @@ def threshold_name(t: float) -> str:
     return f"{text}ms_cutoff"
 
 
+def drop_failed_runs(runs: DataFrame) -> DataFrame:
+    """Remove runs without a measured load (NULL iops); zero IOPS is kept."""
+    return runs.where(F.col("iops").isNotNull())
+
+
+def drop_max_probes(runs: DataFrame) -> DataFrame:
+    """Remove unthrottled max probes, whose latency is an outlier."""
+    return runs.where(~F.coalesce(F.col("is_max"), F.lit(False)))
+
+
+def latest_per_target(runs: DataFrame, keys: Sequence[str] = CURVE_KEY,
+                      newest_first: Sequence[Column] | None = None) -> DataFrame:
+    """Keep the newest run per (curve, target_iops): latest run_ts, ties to the greatest run_id.
+
+    A top-1 per key, which Spark limits within each task before the shuffle.
+    """
+    order = list(newest_first) if newest_first is not None else [
+        F.col("run_ts").desc(), F.col("run_id").desc()]
+    w = Window.partitionBy(*keys, "target_iops").orderBy(*order)
+    return (runs.withColumn("_newest", F.row_number().over(w))
+            .where(F.col("_newest") == 1).drop("_newest"))
+
+
 def clean_curves(runs: DataFrame, keys: Sequence[str] = CURVE_KEY,
                  newest_first: Sequence[Column] | None = None) -> DataFrame:
     """Curve points: drop failed runs (NULL iops) and max probes, then keep the newest
     run per (curve, target_iops).
 
     The order matters: a failed retest never displaces a good run, while a later
-    zero-IOPS retest does.  Newest is latest run_ts, ties to the greatest run_id.
+    zero-IOPS retest does.
     """
-    order = list(newest_first) if newest_first is not None else [
-        F.col("run_ts").desc(), F.col("run_id").desc()]
-    w = Window.partitionBy(*keys, "target_iops").orderBy(*order)
-    return (runs
-            .where(F.col("iops").isNotNull() & ~F.coalesce(F.col("is_max"), F.lit(False)))
-            .withColumn("_newest", F.row_number().over(w))
-            .where(F.col("_newest") == 1).drop("_newest"))
+    return latest_per_target(drop_max_probes(drop_failed_runs(runs)), keys, newest_first)
+
+
+def current_generation(runs: DataFrame, mode: str = "rename") -> DataFrame:
+    """Runs that count for their curve, by the sweep generation of their scenario folder.
+
+    Generation 0 is the current, unsuffixed folder; renaming a folder to
+    '<scenario>.<n>' sets its sweep aside as generation n.  'rename' mode keeps
+    only the current sweep, 'merge' mode every sweep.
+    """
+    if mode == "merge":
+        return runs
+    if mode != "rename":
+        raise ValueError("mode must be 'rename' or 'merge'")
+    return runs.where(F.col("generation") == 0)
+
+
+def series_crossings(df: DataFrame, keys: Sequence[str], x: str, y1: str, y2: str,
+                     order: Sequence[str] | None = None) -> DataFrame:
+    """Every intersection (x, y) of two series sharing an x axis, per group `keys`.
+
+    Consecutive rows (ordered by `order`, default x) form segments; with
+    d = y1 - y2 a segment crosses where sign(d) differs at its ends.
+    """
+    w = Window.partitionBy(*keys).orderBy(*(order or [x]))
+    d = F.col(y1) - F.col(y2)
+    seg = df.select(*keys, F.col(x).alias("_x0"), d.alias("_d0"), F.col(y1).alias("_a0"),
+                    F.lead(F.col(x)).over(w).alias("_x1"), F.lead(d).over(w).alias("_d1"),
+                    F.lead(F.col(y1)).over(w).alias("_a1"))
+    at = crossing(F.col("_x0"), F.col("_d0"), F.col("_x1"), F.col("_d1"), 0.0)
+    return (seg.withColumn("x", at).where(F.col("x").isNotNull())
+            .withColumn("y", F.col("_a0") + (F.col("x") - F.col("_x0"))
+                        * F.try_divide(F.col("_a1") - F.col("_a0"), F.col("_x1") - F.col("_x0")))
+            .withColumn("y", F.coalesce("y", F.col("_a0")))
+            .select(*keys, "x", "y"))
 
 
 def order_curve(points: DataFrame, keys: Sequence[str] = CURVE_KEY) -> DataFrame:

@@ -42,6 +42,12 @@ def with_tried_flag(df: DataFrame, runs: DataFrame, target: str, flag: str,
             .withColumn(flag, F.coalesce(F.col(flag), F.lit(False))))
 
 
+def unmeasured_targets(candidates: DataFrame, runs: DataFrame,
+                       keys: Sequence[str] = CURVE_KEY) -> DataFrame:
+    """Drop proposed loads (target_iops) that the curve has already tried, whatever the outcome."""
+    return candidates.join(tried_targets(runs, keys), [*keys, "target_iops"], "left_anti")
+
+
 def latest_attempts(runs: DataFrame, keys: Sequence[str] = CURVE_KEY) -> DataFrame:
     """Each curve's latest attempt per non-max target (latest run_ts, then greatest run_id)."""
     w = Window.partitionBy(*keys, "target_iops").orderBy(F.col("run_ts").desc(),
@@ -201,7 +207,7 @@ def untried_candidates(runs: DataFrame, saturation: DataFrame, floor: DataFrame,
                                      "latency_gap"))
                  .unionByName(tagged(load_gap.where(F.col("proposed")), "midpoint_iops", "load_gap"))
                  .where(F.col("target_iops").isNotNull()))
-    return (proposals.join(tried_targets(runs, keys), [*keys, "target_iops"], "left_anti")
+    return (unmeasured_targets(proposals, runs, keys)
             .groupBy(*keys, "target_iops")
             .agg(F.array_sort(F.collect_set("source")).alias("source")))
 

@@ -18,6 +18,16 @@ def is_active(gate: str) -> Column:
     return ~F.col(gate).eqNullSafe(0)
 
 
+def active_samples(samples: DataFrame, gate: str) -> DataFrame:
+    """Samples whose gate (storage_iops or storage_latency) is not exactly 0; a missing gate stays."""
+    return samples.where(is_active(gate))
+
+
+def metric_columns(samples: DataFrame) -> DataFrame:
+    """Drop the fields that are not metrics (time, interval, cache_age, cp_type, cp_ph, qos_policy)."""
+    return samples.drop("time", "interval", "cache_age", "cp_type", "cp_ph", "qos_policy")
+
+
 def node_means_wide(samples: DataFrame) -> DataFrame:
     """Per (run_id, node): the mean of each of the 27 metrics over active samples, and their count."""
     active = is_active("storage_iops")

@@ -159,7 +159,8 @@ def merged_generation_runs(run_logs: DataFrame) -> DataFrame:
 
 def merged_generations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean curves in merge mode: earlier sweeps in renamed scenario folders count too."""
-    runs = merged_generation_runs(read_table(spark, data_dir, "run_logs"))
+    runs = C.current_generation(merged_generation_runs(read_table(spark, data_dir, "run_logs")),
+                                "merge")
     return (C.clean_curves(runs)
             .select(*CURVE_KEY, "target_iops", "run_id", "run_ts", "iops", "resp_time",
                     "generation"))

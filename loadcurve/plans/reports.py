@@ -59,7 +59,7 @@ def all_system_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live and archived curve summaries stacked by column name, tagged by source."""
     live = PC.scenario_summary(spark, data_dir).withColumn("source", F.lit("live"))
     archived = archived_report(spark, data_dir).withColumn("source", F.lit("archived"))
-    return archived.unionByName(live, allowMissingColumns=True).select(
+    return CMP.union_results(archived, live).select(
         *[c for c in archived.columns if c != "source"], "peak_run_id", "source")
 
 

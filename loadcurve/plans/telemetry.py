@@ -21,6 +21,7 @@ from loadcurve.schemas import (
 from loadcurve.session import read_table, work_dir
 from loadcurve.sources import runs as R
 from loadcurve.sources import telemetry as ST
+from loadcurve.sources.sinks import write_runs
 from loadcurve.sources.runs import tokens
 
 
@@ -160,9 +161,7 @@ def ingest(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     records = run_records_with_telemetry(run_logs, read_table(spark, data_dir, "node_lines"),
                                          read_table(spark, data_dir, "qos_lines"))
     profile = ["system", "dedup_ratio", "compression_ratio"]
-    (records.repartition(*profile).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*profile).parquet(f"{out_dir}/runs"))
+    write_runs(records.repartition(*profile), f"{out_dir}/runs", profile)
     set_aside_runs(run_logs).write.mode("overwrite").parquet(f"{out_dir}/set_aside")
     stored = spark.read.parquet(f"{out_dir}/runs")
     return stored.select(*[F.col(c).cast(t) for c, t in INGEST_TYPES])

@@ -216,3 +216,18 @@ def test_chart_guides_fall_back_to_the_peak_load(spark, tmp_path):
     guides = sorted((r.seq, r.iops) for r in rows if r.series == "guide")
     assert guides == [(1, 5000.0), (2, 5000.0), (3, 5000.0), (4, 5000.0)]
     assert not [r for r in rows if r.series == "cutoff"]
+
+
+def test_series_crossings_meet_where_the_lines_cross(spark):
+    # Made-up series: (0, 0)-(1, 1) against (0, 1)-(1, 0).
+    df = spark.createDataFrame([("a", 0.0, 0.0, 1.0), ("a", 1.0, 1.0, 0.0)],
+                               "k string, x double, y1 double, y2 double")
+    row = C.series_crossings(df, ["k"], "x", "y1", "y2").first()
+    assert (row.x, row.y) == (pytest.approx(0.5), pytest.approx(0.5))
+
+
+def test_current_generation_keeps_the_unsuffixed_sweep(spark):
+    runs = runs_df(spark, [(1, 1000, 990, 0.5), (2, 1000, 995, 0.6)]).withColumn(
+        "generation", F.when(F.col("run_id") == 1, 1).otherwise(0))
+    assert [r.run_id for r in C.current_generation(runs, "rename").collect()] == [2]
+    assert C.current_generation(runs, "merge").count() == 2
