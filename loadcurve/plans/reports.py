@@ -159,16 +159,19 @@ def bad_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
     relanded_rows = relanded.select(F.lit("relanded").alias("reason"),
                                     F.col("relanded").cast("bigint").alias("row_count"))
 
+    # Copies share their identity, so each line is reduced to its identity and
+    # flags before the shuffle; the line text never crosses the network.
+    named = ST.node_id("file_name").isNotNull()
+    short = named & F.col("line").contains("%") & (F.size(tokens("line")) < 30)
     node = (read_table(spark, data_dir, "node_lines")
-            .groupBy("run_id", "file_name", "line_no", "line")
+            .select("run_id", "file_name", "line_no", named.alias("named"), short.alias("short"))
+            .groupBy("run_id", "file_name", "line_no", "named", "short")
             .agg(F.count(F.lit(1)).alias("copies"))
-            .withColumn("named", ST.node_id("file_name").isNotNull())
             .groupBy("run_id")
             .agg(F.sum(F.col("copies") - 1).alias("redelivered"),
                  F.count(F.lit(1)).alias("lines"),
                  F.count(F.when(~F.col("named"), 1)).alias("no_node_id"),
-                 F.count(F.when(F.col("named") & F.col("line").contains("%")
-                                & (F.size(tokens("line")) < 30), 1)).alias("short_sample"))
+                 F.count(F.when(F.col("short"), 1)).alias("short_sample"))
             .join(landed, "run_id", "left")
             .agg(F.sum("redelivered").alias("redelivered"),
                  F.sum(F.when(F.col("landed").isNull(), F.col("lines"))).alias("orphan"),
@@ -181,13 +184,15 @@ def bad_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
     from loadcurve.functions import latency_to_ms
     bad_tokens = F.size(F.filter(F.slice(tokens("line"), 2, 13),
                                  lambda t: latency_to_ms(t).isNull()))
+    bad = F.when(F.col("line").contains("total-"), bad_tokens).otherwise(F.lit(0))
     qos = (read_table(spark, data_dir, "qos_lines")
-           .groupBy("run_id", "line_no", "line")
+           .select("run_id", "line_no", bad.alias("bad"))
+           .groupBy("run_id", "line_no", "bad")
            .agg(F.count(F.lit(1)).alias("copies"))
            .groupBy("run_id")
            .agg(F.sum(F.col("copies") - 1).alias("redelivered"),
                 F.count(F.lit(1)).alias("lines"),
-                F.sum(F.when(F.col("line").contains("total-"), bad_tokens)).alias("bad_duration"))
+                F.sum("bad").alias("bad_duration"))
            .join(landed, "run_id", "left")
            .agg(F.sum("redelivered").alias("redelivered"),
                 F.sum(F.when(F.col("landed").isNull(), F.col("lines"))).alias("orphan"),

@@ -57,9 +57,14 @@ def active_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_percent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct percentage token of node samples with its value."""
+    """Each distinct percentage token of node samples with its value.
+
+    Repeated deliveries of a line add no new token, so tokens are taken straight
+    from the sample lines and de-duplicated map-side; no line shuffle is needed.
+    """
     from loadcurve.functions import parse_percent as pct
-    lines = ST.node_sample_lines(read_table(spark, data_dir, "node_lines"))
+    lines = (read_table(spark, data_dir, "node_lines")
+             .where(F.col("line").contains("%") & F.col("file_name").rlike(ST.NODE_FILE_PATTERN)))
     toks = tokens("line")
     picked = F.array(*[F.get(toks, i) for i in (0, 12, 13, 16)])
     return (lines.select(F.explode(picked).alias("token")).where(F.col("token").isNotNull())
@@ -67,28 +72,36 @@ def parse_percent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latency_to_ms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct duration token of whole-system samples in milliseconds."""
+    """Each distinct duration token of whole-system samples in milliseconds (no line shuffle)."""
     from loadcurve.functions import latency_to_ms as ms
-    lines = ST.qos_sample_lines(read_table(spark, data_dir, "qos_lines"))
+    lines = read_table(spark, data_dir, "qos_lines").where(F.col("line").contains("total-"))
     toks = tokens("line")
     return (lines.select(F.explode(F.slice(toks, 2, 13)).alias("token"))
             .distinct().select("token", ms("token").alias("ms")))
 
 
 def telemetry_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs without telemetry logs and logs whose run never landed."""
+    """Runs without telemetry logs and logs whose run never landed.
+
+    Line identities are de-duplicated with a one-byte sample flag instead of the
+    line text, so the shuffle of the largest table carries only the identity.
+    """
     landed = (read_table(spark, data_dir, "run_logs").select("run_id").distinct()
               .withColumn("landed", F.lit(True)))
-    node_lines = (read_table(spark, data_dir, "node_lines").distinct()
-                  .withColumn("node", ST.node_id("file_name")))
+    node_lines = (read_table(spark, data_dir, "node_lines")
+                  .select("run_id", "file_name", "line_no",
+                          F.col("line").contains("%").alias("sample"))
+                  .distinct()
+                  .withColumn("named", ST.node_id("file_name").isNotNull()))
     node = node_lines.groupBy("run_id").agg(
-        F.count_distinct(F.when(F.col("node").isNotNull(), F.col("file_name"))).alias("node_files"),
-        F.count_distinct(F.when(F.col("node").isNull(), F.col("file_name"))).alias("unnamed_files"),
-        F.count(F.when(F.col("node").isNotNull() & F.col("line").contains("%"), F.lit(1)))
-        .alias("node_samples"))
-    qos = (read_table(spark, data_dir, "qos_lines").distinct()
+        F.count_distinct(F.when(F.col("named"), F.col("file_name"))).alias("node_files"),
+        F.count_distinct(F.when(~F.col("named"), F.col("file_name"))).alias("unnamed_files"),
+        F.count(F.when(F.col("named") & F.col("sample"), F.lit(1))).alias("node_samples"))
+    qos = (read_table(spark, data_dir, "qos_lines")
+           .select("run_id", "line_no", F.col("line").contains("total-").alias("sample"))
+           .distinct()
            .groupBy("run_id")
-           .agg(F.count(F.when(F.col("line").contains("total-"), F.lit(1))).alias("qos_samples")))
+           .agg(F.count(F.when(F.col("sample"), F.lit(1))).alias("qos_samples")))
     return (landed.join(node, "run_id", "full").join(qos, "run_id", "full")
             .select("run_id",
                     F.coalesce("landed", F.lit(False)).alias("landed"),
