@@ -1,17 +1,25 @@
 """Curve summaries kept current as run directories land.
 
-Every micro-batch is first stored in a landing table (one folder per batch,
-partitioned by system and profile, overwritten on replay).  The batch's runs
-name the touched curves -- including a curve a re-landed run has left -- and
-only those curves are recomputed from every stored landing of their runs, then
-upserted into the summary table keyed by curve.  A touched curve left without
-points gets a deletion row.  There is no watermark: a late retest or re-landing
-simply touches its curve again.
+Each micro-batch goes through four steps:
+
+1. Store the batch in a landing table before anything is summarised. The table is partitioned
+   by a hash bucket of run_id, one folder per batch, overwritten on replay.
+2. Read every stored landing of the batch's runs, pruning the table to the touched run buckets.
+   From these, derive each run's new record and every curve the run ever belonged to, which
+   includes a curve that a re-landed run has left.
+3. Upsert the runs' membership in those curves into a run-state table partitioned by a hash
+   bucket of the curve. A row leaving a curve becomes a deletion row.
+4. Recompute only the touched curves from the run-state rows of their curve buckets, and
+   upsert them into the summary table. A curve left without points gets a deletion row.
+
+The touched-bucket lists hold at most BUCKETS small integers, a proven bound, so they are
+fetched and used as partition filters that Spark prunes at planning time. There is no
+watermark: a late retest or re-landing simply touches its curve again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,6 +31,11 @@ from loadcurve.session import work_dir
 from loadcurve.sources import runs as R
 from loadcurve.streaming.tables import file_stream, read_latest, run_until_caught_up, write_delta
 
+# Hash buckets of the landing and run-state tables.
+BUCKETS = 64
+# Version of the table layout under the working folder; state of another layout is not reused.
+LAYOUT = "bucketed-v2"
+
 SUMMARY_COLUMNS = [
     ("system", T.StringType()), ("dedup_ratio", T.IntegerType()),
     ("compression_ratio", T.IntegerType()), ("scenario_name", T.StringType()),
@@ -34,59 +47,105 @@ SUMMARY_COLUMNS = [
 ]
 SUMMARY_TABLE = T.StructType([T.StructField(n, t) for n, t in SUMMARY_COLUMNS]
                              + [T.StructField("live", T.BooleanType())])
-LANDING = T.StructType([*RUN_LOGS.fields,
-                        T.StructField("profile", T.StringType()),
-                        T.StructField("dedup_ratio", T.IntegerType()),
-                        T.StructField("compression_ratio", T.IntegerType()),
-                        T.StructField("scenario_name", T.StringType())])
+KEY_FIELDS = [T.StructField("dedup_ratio", T.IntegerType()),
+              T.StructField("compression_ratio", T.IntegerType()),
+              T.StructField("scenario_name", T.StringType())]
+LANDING = T.StructType([*RUN_LOGS.fields, *KEY_FIELDS,
+                        T.StructField("batch_id", T.LongType()),
+                        T.StructField("run_bucket", T.IntegerType())])
+RECORD_FIELDS = ["target_iops", "is_max", "run_ts", "iops", "throughput", "resp_time"]
+RUN_STATE = T.StructType([
+    T.StructField("run_id", T.LongType()), T.StructField("system", T.StringType()), *KEY_FIELDS,
+    T.StructField("target_iops", T.LongType()), T.StructField("is_max", T.BooleanType()),
+    T.StructField("run_ts", T.TimestampNTZType()), T.StructField("iops", T.DoubleType()),
+    T.StructField("throughput", T.DoubleType()), T.StructField("resp_time", T.DoubleType()),
+    T.StructField("live", T.BooleanType()), T.StructField("batch_id", T.LongType()),
+    T.StructField("curve_bucket", T.IntegerType())])
+
+
+def run_bucket(run_id: str = "run_id") -> F.Column:
+    return F.pmod(F.xxhash64(run_id), F.lit(BUCKETS)).cast("int")
+
+
+def curve_bucket() -> F.Column:
+    return F.pmod(F.xxhash64(*CURVE_KEY), F.lit(BUCKETS)).cast("int")
 
 
 def keyed_landings(batch: DataFrame) -> DataFrame:
     """Landings with their curve key decoded once (NULL when the path breaks the layout)."""
     p = parse_run_path("run_path")
     return batch.select(*[f.name for f in RUN_LOGS.fields],
-                        F.split("run_path", "/", -1).getItem(0).alias("profile"),
                         p.getField("dedup_ratio").alias("dedup_ratio"),
                         p.getField("compression_ratio").alias("compression_ratio"),
-                        p.getField("scenario_name").alias("scenario_name"))
+                        p.getField("scenario_name").alias("scenario_name"),
+                        run_bucket().alias("run_bucket"))
+
 
+def run_states(history: DataFrame) -> DataFrame:
+    """For each run in `history` (all its landings) and each curve it ever belonged to:
+    its record, live only in the curve of its latest landing when that landing is valid."""
+    raw = [f.name for f in RUN_LOGS.fields]
+    records = R.run_records(history.select(*raw)).select("run_id", *CURVE_KEY, *RECORD_FIELDS)
+    member_of = (history.where(F.col("scenario_name").isNotNull())
+                 .select("run_id", *CURVE_KEY).distinct())
+    return (member_of.join(records, ["run_id", *CURVE_KEY], "left")
+            .withColumn("live", F.col("run_ts").isNotNull()))
 
-def store_landings(batch: DataFrame, path: str, batch_id: int) -> None:
-    """Store one landed batch before anything is summarised (replay overwrites the same folder)."""
-    write_delta(keyed_landings(batch), path, batch_id)
 
+def live_runs(run_state: DataFrame) -> DataFrame:
+    """Resolve the run-state table: each (run, curve)'s newest row, live rows only."""
+    w = Window.partitionBy("run_id", *CURVE_KEY).orderBy(F.col("batch_id").desc())
+    return (run_state.withColumn("_newest", F.row_number().over(w))
+            .where((F.col("_newest") == 1) & F.col("live"))
+            .drop("_newest", "live", "batch_id", "curve_bucket"))
 
-def touched_summaries(store: DataFrame, touched_ids: DataFrame) -> DataFrame:
-    """New summary rows (and deletion rows) for every curve touched by the given runs."""
-    curves = (store.join(touched_ids, "run_id", "left_semi")
-              .where(F.col("scenario_name").isNotNull())
-              .select(*CURVE_KEY).distinct())
-    members = store.join(curves, list(CURVE_KEY), "left_semi").select("run_id").distinct()
-    landings = (store.join(members, "run_id", "left_semi")
-                .select(*[f.name for f in RUN_LOGS.fields]))
-    runs = R.run_records(landings).join(curves, list(CURVE_KEY), "left_semi")
-    summary = summarise(clean_curves(runs))
+
+def summaries_for(curves: DataFrame, runs: DataFrame) -> DataFrame:
+    """Summary rows for `curves`, with a deletion row for a curve left without points."""
+    summary = summarise(clean_curves(runs.join(curves, list(CURVE_KEY), "left_semi")))
     names = [n for n, _ in SUMMARY_COLUMNS]
     return (curves.join(summary, list(CURVE_KEY), "left")
             .select(*[F.col(f"`{n}`") for n in names],
                     F.col("max_iops").isNotNull().alias("live")))
 
 
+def _buckets(df: DataFrame, column: str) -> list[int]:
+    """The distinct bucket numbers in `column`: at most BUCKETS values, used as a partition filter."""
+    return sorted(r[0] for r in df.select(column).distinct().collect())
+
+
+def refresh_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_dir: str) -> None:
+    """Store one landed batch and upsert the run states and summaries it touches."""
+    landings_path, states_path = f"{out_dir}/landings", f"{out_dir}/run_state"
+    keyed = keyed_landings(batch).persist()
+    try:
+        write_delta(keyed, landings_path, batch_id, ["run_bucket"])
+        store = (spark.read.schema(LANDING).option("basePath", landings_path)
+                 .parquet(f"{landings_path}/batch_id=*"))
+        history = (store.where(F.col("run_bucket").isin(_buckets(keyed, "run_bucket")))
+                   .join(keyed.select("run_id").distinct(), "run_id", "left_semi"))
+        states = run_states(history).withColumn("curve_bucket", curve_bucket()).persist()
+        try:
+            write_delta(states, states_path, batch_id, ["curve_bucket"])
+            curves = states.select(*CURVE_KEY).distinct()
+            stored_states = (spark.read.schema(RUN_STATE).option("basePath", states_path)
+                             .parquet(f"{states_path}/batch_id=*")
+                             .where(F.col("curve_bucket").isin(_buckets(states, "curve_bucket"))))
+            write_delta(summaries_for(curves, live_runs(stored_states)),
+                        f"{out_dir}/summaries", batch_id)
+        finally:
+            states.unpersist()
+    finally:
+        keyed.unpersist()
+
+
 def start_refresh_summaries(spark: SparkSession, source: str, out_dir: str,
                             max_files_per_trigger: int | None = None):
     """Start the summary stream over run_logs files under `source`; tables under out_dir."""
     landings = file_stream(spark, source, RUN_LOGS, max_files_per_trigger)
-    store_path = f"{out_dir}/landings"
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            store_landings(batch, store_path, batch_id)
-            store = spark.read.schema(LANDING).parquet(f"{store_path}/batch_id=*")
-            touched = batch.select("run_id").distinct()
-            write_delta(touched_summaries(store, touched), f"{out_dir}/summaries", batch_id)
-        finally:
-            batch.unpersist()
+        refresh_batch(spark, batch, batch_id, out_dir)
 
     return (landings.writeStream.foreachBatch(each_batch)
             .option("checkpointLocation", f"{out_dir}/checkpoint")
@@ -101,7 +160,7 @@ def read_summaries(spark: SparkSession, out_dir: str) -> DataFrame:
 def refresh_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curve summaries maintained by the stream over the landed run_logs."""
     from loadcurve.plans.telemetry import data_key
-    out_dir = f"{work_dir(spark)}/streams/summaries/{data_key(data_dir)}"
+    out_dir = f"{work_dir(spark)}/streams/summaries/{LAYOUT}/{data_key(data_dir)}"
     run_until_caught_up(start_refresh_summaries(spark, f"{data_dir}/run_logs.parquet", out_dir))
     return read_summaries(spark, out_dir)
 

@@ -41,9 +41,13 @@ def _is_single_file(spark: SparkSession, path: str, schema: T.StructType) -> boo
     return len(files) == 1 and files[0].rstrip("/").endswith(path)
 
 
-def write_delta(df: DataFrame, path: str, batch_id: int) -> None:
+def write_delta(df: DataFrame, path: str, batch_id: int,
+                partition_by: Sequence[str] = ()) -> None:
     """Write one batch's rows as '<path>/batch_id=<batch_id>', replacing a previous attempt."""
-    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(f"{path}/batch_id={batch_id}")
 
 
 def read_latest(spark: SparkSession, path: str, keys: Sequence[str],

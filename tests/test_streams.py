@@ -46,7 +46,16 @@ def late_run_logs(sf_dir: str) -> pa.Table:
     relanded = relanded.set_column(
         relanded.schema.get_field_index("totals_line"), "totals_line",
         pa.array(["12:00:00.000 avg_31-330 1234.5 10.0 4096 100.00 0.75 0.75 0.0 1.0 0.0 0.1 1.0 1.0 1.0"]))
-    return pa.concat_tables([table, first, relanded])
+    # A made-up later landing that sets a run aside: its run folder gains '.old'.
+    others = table.filter(pc.not_equal(table["run_id"], first["run_id"][0]))
+    second = others.slice(0, 1)
+    moved = second.set_column(
+        second.schema.get_field_index("landed_at"), "landed_at",
+        pa.array([dt.datetime(2031, 1, 2)], type=second.schema.field("landed_at").type))
+    moved = moved.set_column(
+        moved.schema.get_field_index("run_path"), "run_path",
+        pa.array([second["run_path"][0].as_py() + ".old"]))
+    return pa.concat_tables([table, first, relanded, moved])
 
 
 def test_run_records_stream_equals_batch_after_restart(spark):
