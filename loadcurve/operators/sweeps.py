@@ -302,9 +302,9 @@ def sweep_status(runs: DataFrame, extra_pct: float = 5, threshold_pct: float = 5
     latency = (bisect_latency_gap(runs, latency_gap_ms, min_count, max_count, keys)
                .select(*keys, F.col("proposed").alias("latency_proposed"),
                        F.col("midpoint_iops").alias("latency_midpoint")))
-    load = (bisect_load_gap(runs, min_count, keys)
-            .select(*keys, F.col("proposed").alias("load_proposed"),
-                    F.col("midpoint_iops").alias("load_midpoint")))
+    widest = (bisect_load_gap(runs, min_count, keys)
+              .select(*keys, F.col("proposed").alias("load_proposed"),
+                      F.col("midpoint_iops").alias("load_midpoint")))
     measured = (F.col("iops") > 0) & F.col("resp_time").isNotNull()
     counts = (latest_attempts(runs, keys).groupBy(*keys)
               .agg(F.count(F.when(measured, F.lit(1))).alias("point_count")))
@@ -312,21 +312,21 @@ def sweep_status(runs: DataFrame, extra_pct: float = 5, threshold_pct: float = 5
     k = list(keys)
     joined = (curves.join(peaks.select(*keys, "no_peak"), k, "left")
               .join(saturation, k, "left").join(floor, k, "left")
-              .join(latency, k, "left").join(load, k, "left").join(counts, k, "left")
+              .join(latency, k, "left").join(widest, k, "left").join(counts, k, "left")
               .withColumn("point_count", F.coalesce("point_count", F.lit(0))))
-    steps = [
-        (F.col("no_peak").isNull(), "probe", None),
-        (F.col("no_peak"), "no_peak", None),
+    no_load = F.lit(None).cast("bigint")
+    rules = [  # (condition, phase, next load), in sweep order
+        (F.col("no_peak").isNull(), "probe", no_load),
+        (F.col("no_peak"), "no_peak", no_load),
         (F.col("saturation_next").isNotNull(), "saturation", F.col("saturation_next")),
         (F.col("floor_status") == "next", "floor", F.col("floor_target")),
         (F.coalesce("latency_proposed", F.lit(False)), "latency_gap", F.col("latency_midpoint")),
         (F.coalesce("load_proposed", F.lit(False)), "load_gap", F.col("load_midpoint")),
     ]
-    phase, target = F, F
-    for cond, name, load in steps:
-        value = load if load is not None else F.lit(None).cast("bigint")
-        phase = phase.when(cond, F.lit(name))
-        target = target.when(cond, value)
+    cond, name, value = rules[0]
+    phase, target = F.when(cond, F.lit(name)), F.when(cond, value)
+    for cond, name, value in rules[1:]:
+        phase, target = phase.when(cond, F.lit(name)), target.when(cond, value)
     phase = phase.otherwise(F.lit("done"))
     return joined.select(
         *keys, phase.alias("phase"), target.alias("next_target_iops"),
