@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadcurve.functions import format_run_path as fmt_path
+from loadcurve.functions import parse_scenario as parse_scenario_fields
 from loadcurve.functions import round_load as round_load_expr
 from loadcurve.operators import curves as C
 from loadcurve.schemas import CURVE_KEY, THRESHOLDS_MS, TOTALS_METRICS
@@ -88,8 +89,7 @@ def peak_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_scenario_fields(summary: DataFrame) -> DataFrame:
-    from loadcurve.functions import parse_scenario as parse
-    s = parse(F.col("scenario_name"))
+    s = parse_scenario_fields(F.col("scenario_name"))
     cols = summary.columns
     at = cols.index("scenario_name") + 1
     return summary.select(*cols[:at],

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadcurve.functions import latency_to_ms
 from loadcurve.operators import compare as CMP
 from loadcurve.operators import curves as C
 from loadcurve.operators import fitting as FT
@@ -20,9 +21,8 @@ from loadcurve.plans.curves import (
     NUMBER_RE,
     PARSE_TOTALS_SQL,
 )
-from loadcurve.plans.telemetry import data_key
 from loadcurve.schemas import CURVE_KEY, GRID_POINTS, MAX_DEGREE, MAX_FIT_ERROR, THRESHOLDS_MS
-from loadcurve.session import read_table, work_dir
+from loadcurve.session import data_key, read_table, work_dir
 from loadcurve.sources import archives as A
 from loadcurve.sources import runs as R
 from loadcurve.sources import telemetry as ST
@@ -181,7 +181,6 @@ def bad_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.struct(F.lit(r).alias("reason"), F.col(r).cast("bigint").alias("row_count"))
         for r in ("redelivered", "orphan", "no_node_id", "short_sample")])))
 
-    from loadcurve.functions import latency_to_ms
     bad_tokens = F.size(F.filter(F.slice(tokens("line"), 2, 13),
                                  lambda t: latency_to_ms(t).isNull()))
     bad = F.when(F.col("line").contains("total-"), bad_tokens).otherwise(F.lit(0))

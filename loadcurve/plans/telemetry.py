@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadcurve import functions as FN
 from loadcurve.operators import telemetry as TM
 from loadcurve.plans import curves as PC
 from loadcurve.plans.curves import NUMBER_RE
@@ -18,7 +17,7 @@ from loadcurve.schemas import (
     NODE_PERCENT,
     QOS_METRICS,
 )
-from loadcurve.session import read_table, work_dir
+from loadcurve.session import data_key, read_table, work_dir
 from loadcurve.sources import runs as R
 from loadcurve.sources import telemetry as ST
 from loadcurve.sources.sinks import write_runs
@@ -62,22 +61,20 @@ def parse_percent(spark: SparkSession, data_dir: str) -> DataFrame:
     Repeated deliveries of a line add no new token, so tokens are taken straight
     from the sample lines and de-duplicated map-side; no line shuffle is needed.
     """
-    from loadcurve.functions import parse_percent as pct
     lines = (read_table(spark, data_dir, "node_lines")
              .where(F.col("line").contains("%") & F.col("file_name").rlike(ST.NODE_FILE_PATTERN)))
     toks = tokens("line")
     picked = F.array(*[F.get(toks, i) for i in (0, 12, 13, 16)])
     return (lines.select(F.explode(picked).alias("token")).where(F.col("token").isNotNull())
-            .distinct().select("token", pct("token").alias("value")))
+            .distinct().select("token", FN.parse_percent("token").alias("value")))
 
 
 def latency_to_ms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct duration token of whole-system samples in milliseconds (no line shuffle)."""
-    from loadcurve.functions import latency_to_ms as ms
     lines = read_table(spark, data_dir, "qos_lines").where(F.col("line").contains("total-"))
     toks = tokens("line")
     return (lines.select(F.explode(F.slice(toks, 2, 13)).alias("token"))
-            .distinct().select("token", ms("token").alias("ms")))
+            .distinct().select("token", FN.latency_to_ms("token").alias("ms")))
 
 
 def telemetry_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,11 +187,6 @@ INGEST_TYPES = [
 ]
 
 
-def data_key(data_dir: str) -> str:
-    """A short stable name for an input folder, to keep its outputs apart."""
-    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-
-
 def ingest_run_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run records with telemetry means, persisted in the shared working folder."""
     return ingest(spark, data_dir, f"{work_dir(spark)}/ingest/{data_key(data_dir)}")

@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from loadcurve.plans.curves import CURVE_CTES
 from loadcurve.schemas import RUN_LOGS
-from loadcurve.session import work_dir
+from loadcurve.session import data_key, work_dir
 from loadcurve.sources import runs as R
 from loadcurve.streaming.tables import file_stream, read_latest, run_until_caught_up, write_delta
 
@@ -82,7 +83,6 @@ def read_set_aside(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def run_records_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run records built by the stream over the landed run_logs, resumed from its checkpoint."""
-    from loadcurve.plans.telemetry import data_key
     out_dir = f"{work_dir(spark)}/streams/run_records/{data_key(data_dir)}"
     run_until_caught_up(start_run_records_stream(spark, f"{data_dir}/run_logs.parquet", out_dir))
     return read_run_table(spark, out_dir)
@@ -91,7 +91,6 @@ def run_records_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 # Reference SQL (DuckDB): after the whole table has streamed in, the run table
 # equals the batch run records; see loadcurve.plans.curves.
 def _reference_sql() -> dict[str, str]:
-    from loadcurve.plans.curves import CURVE_CTES
     cols = ", ".join(n for n, _ in STREAM_RUN_COLUMNS)
     return {"run_records_stream": f"WITH {CURVE_CTES}\nSELECT {cols} FROM run_records"}
 

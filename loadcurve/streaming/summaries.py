@@ -25,9 +25,9 @@ from pyspark.sql import types as T
 
 from loadcurve.functions import parse_run_path
 from loadcurve.operators.curves import clean_curves
-from loadcurve.plans.curves import summarise
+from loadcurve.plans.curves import CURVE_CTES, summarise
 from loadcurve.schemas import CURVE_KEY, RUN_LOGS
-from loadcurve.session import work_dir
+from loadcurve.session import data_key, work_dir
 from loadcurve.sources import runs as R
 from loadcurve.streaming.tables import file_stream, read_latest, run_until_caught_up, write_delta
 
@@ -159,7 +159,6 @@ def read_summaries(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def refresh_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curve summaries maintained by the stream over the landed run_logs."""
-    from loadcurve.plans.telemetry import data_key
     out_dir = f"{work_dir(spark)}/streams/summaries/{LAYOUT}/{data_key(data_dir)}"
     run_until_caught_up(start_refresh_summaries(spark, f"{data_dir}/run_logs.parquet", out_dir))
     return read_summaries(spark, out_dir)
@@ -168,7 +167,6 @@ def refresh_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 # Reference SQL (DuckDB): after the whole table has streamed in, the summary
 # table equals the batch scenario summary; see loadcurve.plans.curves.
 def _reference_sql() -> dict[str, str]:
-    from loadcurve.plans.curves import CURVE_CTES
     cols = ", ".join(f'"{n}"' for n, _ in SUMMARY_COLUMNS)
     return {"refresh_summaries": f"WITH {CURVE_CTES}\nSELECT {cols} FROM scenario_summary"}
 

@@ -16,7 +16,8 @@ from pyspark.sql import types as T
 
 from loadcurve.operators.telemetry import node_means_wide
 from loadcurve.schemas import NODE_LINES, NODE_METRICS
-from loadcurve.session import work_dir
+from loadcurve.plans.telemetry import NODE_AVERAGES_SQL
+from loadcurve.session import data_key, work_dir
 from loadcurve.sources.telemetry import node_columns, node_id
 from loadcurve.streaming.tables import file_stream, read_latest, run_until_caught_up, write_delta
 
@@ -60,7 +61,6 @@ def read_node_averages(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def node_averages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-node means maintained by the stream over the landed node_lines."""
-    from loadcurve.plans.telemetry import data_key
     out_dir = f"{work_dir(spark)}/streams/node_averages/{data_key(data_dir)}"
     run_until_caught_up(start_node_averages_stream(spark, f"{data_dir}/node_lines.parquet",
                                                    out_dir))
@@ -70,7 +70,6 @@ def node_averages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 # Reference SQL (DuckDB): after the whole table has streamed in, the means equal
 # the batch node averages; see loadcurve.plans.telemetry.
 def _reference_sql() -> dict[str, str]:
-    from loadcurve.plans.telemetry import NODE_AVERAGES_SQL
     return {"node_averages_stream": NODE_AVERAGES_SQL}
 
 
