@@ -106,3 +106,17 @@ def test_node_means_stream_counts_redelivered_lines_once(spark):
     TS.run_until_caught_up(TS.start_node_averages_stream(spark, f"{folder}/landing", out, 1))
     expected = node_averages(parse_node_samples(spark.read.parquet(f"{sf_dir}/node_lines.parquet")))
     assert_same_rows(TS.read_node_averages(spark, out), expected.toPandas())
+
+
+def test_replaying_a_batch_changes_nothing(spark):
+    sf_dir = f"{data_root()}/sf0.001"
+    batch = spark.read.parquet(f"{sf_dir}/run_logs.parquet")
+    out = tempfile.mkdtemp(prefix="replay-")
+    SS.refresh_batch(spark, batch, 0, out)
+    first = SS.read_summaries(spark, out).toPandas()
+    SS.refresh_batch(spark, batch, 0, out)
+    assert_same_rows(SS.read_summaries(spark, out), first)
+    RS.upsert_runs(RS.latest_landing_stream(batch), out, 0)
+    runs = RS.read_run_table(spark, out).toPandas()
+    RS.upsert_runs(RS.latest_landing_stream(batch), out, 0)
+    assert_same_rows(RS.read_run_table(spark, out), runs)
