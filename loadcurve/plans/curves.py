@@ -193,9 +193,9 @@ RUN_RECORDS_CTE = f"""{LATEST_LANDINGS_CTE},
 {PARSED_PATHS_CTE},
 run_records AS (
   SELECT run_id, system,
-         CAST(m['d'] AS INTEGER) AS dedup_ratio, CAST(m['c'] AS INTEGER) AS compression_ratio,
+         TRY_CAST(m['d'] AS INTEGER) AS dedup_ratio, TRY_CAST(m['c'] AS INTEGER) AS compression_ratio,
          m['s'] AS scenario_name, m['pat'] AS random_sequential,
-         CAST(m['bs'] AS INTEGER) AS block_size_kb, CAST(m['rd'] AS INTEGER) AS read_ratio,
+         TRY_CAST(m['bs'] AS INTEGER) AS block_size_kb, TRY_CAST(m['rd'] AS INTEGER) AS read_ratio,
          CASE WHEN m['t'] <> 'max' THEN TRY_CAST(m['t'] AS BIGINT) END AS target_iops,
          m['t'] = 'max' AS is_max,
          strptime(m['stamp'], '%Y%m%d-%H%M%S') AS run_ts,
@@ -348,8 +348,8 @@ status AS (
          ELSE 'malformed' END AS status
   FROM checked)
 SELECT run_id, system, run_path, status,
-       CASE WHEN status <> 'malformed' THEN CAST(b['d'] AS INTEGER) END AS dedup_ratio,
-       CASE WHEN status <> 'malformed' THEN CAST(b['c'] AS INTEGER) END AS compression_ratio,
+       CASE WHEN status <> 'malformed' THEN TRY_CAST(b['d'] AS INTEGER) END AS dedup_ratio,
+       CASE WHEN status <> 'malformed' THEN TRY_CAST(b['c'] AS INTEGER) END AS compression_ratio,
        CASE WHEN status <> 'malformed' THEN b['s'] END AS scenario_name,
        CASE WHEN status <> 'malformed' AND b['t'] <> 'max' THEN TRY_CAST(b['t'] AS BIGINT) END AS target_iops,
        CASE WHEN status <> 'malformed' THEN b['t'] = 'max' END AS is_max,
@@ -357,7 +357,7 @@ SELECT run_id, system, run_path, status,
        CASE WHEN status = 'malformed' THEN NULL
             WHEN NOT contains(split_part(run_path, '/', 2), '.') THEN 0
             WHEN regexp_full_match(split_part(run_path, '/', 2), '[^.]*[.][0-9]+')
-              THEN CAST(regexp_extract(split_part(run_path, '/', 2), '[.]([0-9]+)$', 1) AS INTEGER)
+              THEN TRY_CAST(regexp_extract(split_part(run_path, '/', 2), '[.]([0-9]+)$', 1) AS INTEGER)
        END AS generation
 FROM status"""
 

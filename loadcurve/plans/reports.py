@@ -255,8 +255,8 @@ _F = "vals[list_position(names, '{0}')]"
 ARCHIVE_CTES = f"""result_lines AS (SELECT DISTINCT ON (file_path, line_no) * FROM result_files),
 headers AS (SELECT file_path, string_split(line, ',') AS names FROM result_lines WHERE line_no = 1),
 read_curves AS (
-  SELECT k['sys'] AS system, CAST(k['d'] AS INTEGER) AS dedup_ratio,
-         CAST(k['c'] AS INTEGER) AS compression_ratio, k['s'] AS scenario_name, line_no,
+  SELECT k['sys'] AS system, TRY_CAST(k['d'] AS INTEGER) AS dedup_ratio,
+         TRY_CAST(k['c'] AS INTEGER) AS compression_ratio, k['s'] AS scenario_name, line_no,
          CASE WHEN regexp_full_match({_F.format("target_iops")}, '[+-]?[0-9]+')
               THEN TRY_CAST({_F.format("target_iops")} AS BIGINT) END AS target_iops,
          CASE WHEN regexp_full_match({_F.format("timestamp")}, '{_STAMP_RE}')
@@ -275,8 +275,8 @@ run_files AS (
   FROM (SELECT DISTINCT file_path FROM result_lines)
   WHERE regexp_full_match(file_path, '{_RUN_FILE_RE}')),
 archived_runs AS (
-  SELECT k['sys'] AS system, CAST(k['d'] AS INTEGER) AS dedup_ratio,
-         CAST(k['c'] AS INTEGER) AS compression_ratio, k['s'] AS scenario_name,
+  SELECT k['sys'] AS system, TRY_CAST(k['d'] AS INTEGER) AS dedup_ratio,
+         TRY_CAST(k['c'] AS INTEGER) AS compression_ratio, k['s'] AS scenario_name,
          CASE WHEN k['t'] <> 'max' THEN TRY_CAST(k['t'] AS BIGINT) END AS target_iops,
          k['t'] = 'max' AS is_max, strptime(k['stamp'], '%Y%m%d-%H%M%S') AS run_ts,
          {_num_sql(_F.format("iops"))} AS iops,
@@ -321,8 +321,8 @@ a_slow AS (
 archived_report AS (
   SELECT p.system, p.dedup_ratio, p.compression_ratio, p.scenario_name,
          split_part(p.scenario_name, '-', 1) AS random_sequential,
-         CAST(regexp_extract(p.scenario_name, '-bs([0-9]+)k', 1) AS INTEGER) AS block_size_kb,
-         CAST(regexp_extract(p.scenario_name, '-read([0-9]+)$', 1) AS INTEGER) AS read_ratio,
+         TRY_CAST(regexp_extract(p.scenario_name, '-bs([0-9]+)k', 1) AS INTEGER) AS block_size_kb,
+         TRY_CAST(regexp_extract(p.scenario_name, '-read([0-9]+)$', 1) AS INTEGER) AS read_ratio,
          c.c1 AS "1ms_cutoff", c.c2 AS "2ms_cutoff", c.c3 AS "3ms_cutoff", c.c4 AS "4ms_cutoff",
          p.iops AS max_iops, p.resp_time AS latency_at_max_iops,
          s.resp_time AS max_latency, s.iops AS iops_at_max_latency,
