@@ -24,7 +24,7 @@ def run_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def discover_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed run directory with its status: current, set_aside or malformed."""
     return (R.discover_runs(read_table(spark, data_dir, "run_logs"))
-            .drop("_levels", "totals_line"))
+            .drop("totals_line"))
 
 
 def parse_run_path(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,7 +150,7 @@ def merged_generation_runs(run_logs: DataFrame) -> DataFrame:
     """
     found = R.discover_runs(run_logs)
     earlier_sweep = ((F.col("status") == "set_aside") & (F.col("generation") >= 1)
-                     & ~F.col("_levels").getItem(2).contains("."))
+                     & ~F.split("run_path", "/", -1).getItem(2).contains("."))
     return (found.where((F.col("status") == "current") | earlier_sweep)
             .select("run_id", "system", "dedup_ratio", "compression_ratio", "scenario_name",
                     "target_iops", "is_max", "run_ts", "generation",

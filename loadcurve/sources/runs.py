@@ -84,7 +84,8 @@ def discover_runs(run_logs: DataFrame) -> DataFrame:
 
     status is 'current' for a valid path, 'set_aside' when the path becomes
     valid once '.<suffix>' is removed from the scenario folder, the run folder or
-    both (the documented way to exclude runs), and 'malformed' otherwise.
+    both (the documented way to exclude runs), and 'malformed' otherwise.  The
+    latest totals line rides along for the jobs that parse it.
     """
     latest = latest_landings(run_logs)
     as_is = parse_run_path("run_path")
@@ -100,7 +101,6 @@ def discover_runs(run_logs: DataFrame) -> DataFrame:
                     "k.target_iops", "k.is_max", "k.run_ts",
                     F.when(F.col("status") != "malformed", _suffix_generation(F.col("run_path")))
                     .cast("int").alias("generation"),
-                    F.split("run_path", "/", -1).alias("_levels"),
                     "totals_line"))
 
 
