@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SCENARIO_PATTERN = r"(rand|seq)-bs([0-9]+)k-read([0-9]+)"
 _SCENARIO_FOLDER = r"^((rand|seq)-bs([0-9]+)k-read([0-9]+))([.]([0-9]+))?\z"
 _SCENARIO_EXACT = r"^(rand|seq)-bs[0-9]+k-read[0-9]+\z"
 # Whole run path; \3 requires the run folder to repeat the scenario folder's name.

@@ -9,7 +9,7 @@ from loadcurve.functions import format_run_path as fmt_path
 from loadcurve.functions import parse_scenario as parse_scenario_fields
 from loadcurve.functions import round_load as round_load_expr
 from loadcurve.operators import curves as C
-from loadcurve.schemas import CURVE_KEY, THRESHOLDS_MS, TOTALS_METRICS
+from loadcurve.schemas import CURVE_KEY, MAX_RETRY, THRESHOLDS_MS, TOTALS_METRICS
 from loadcurve.session import read_table
 from loadcurve.sources import runs as R
 
@@ -139,7 +139,7 @@ def failed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per curve and target, attempts, first success and whether the retry budget ran out."""
-    return C.retry_outcomes(run_records(spark, data_dir), max_retry=3)
+    return C.retry_outcomes(run_records(spark, data_dir), max_retry=MAX_RETRY)
 
 
 def merged_generation_runs(run_logs: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from loadcurve.functions import (
     strip_folder_suffixes,
     to_number,
 )
-from loadcurve.schemas import TOTALS_FIELDS, TOTALS_METRICS
+from loadcurve.schemas import TOTALS_FIELDS
 
 _TOKEN = r"\S+"
 
@@ -104,13 +104,6 @@ def discover_runs(run_logs: DataFrame) -> DataFrame:
                     "totals_line"))
 
 
-RUN_RECORD_COLUMNS = [
-    "run_id", "system", "dedup_ratio", "compression_ratio", "scenario_name",
-    "random_sequential", "block_size_kb", "read_ratio", "target_iops", "is_max", "run_ts",
-    *TOTALS_METRICS,
-]
-
-
 def run_records(run_logs: DataFrame) -> DataFrame:
     """One record per run of the current report.
 

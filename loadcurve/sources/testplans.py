@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 from loadcurve.functions import is_scenario_name
 from loadcurve.operators.ordering import number_within
 
-PLAN_FIELDS = ["dedup_ratio", "compression_ratio", "scenario", "iops"]
-
-
 def to_integer(token: Column) -> Column:
     """An optionally signed run of digits as BIGINT; anything else NULL."""
     return F.when(token.rlike(r"^[+-]?[0-9]+\z"), token.try_cast("bigint"))
