@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import re
+from array import array
 
 import numpy as np
 import tiktoken
@@ -24,6 +25,10 @@ BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
 # A blank after white space and before white space or the end sits inside one run of white space,
 # which the space-keeping vocabularies encode as a whole.
 _INNER_BLANK = re.compile(r" (?<=\s )(?=\s|\Z)")
+# A line break that doesn't stand alone between two other characters.
+_ODD_BREAK = re.compile(r"\n(?:(?<=\s\n)|(?=\s|\Z))")
+# Letters always end where ASCII punctuation begins, so both parts have ids of their own.
+_WORD_AND_MARKS = re.compile(r"(\n?[A-Za-zÀ-ÖØ-öø-įı-ʯ]+)([!-/:-@\[-`{-~]+)")
 
 
 class PieceEncoder:
@@ -59,6 +64,7 @@ class PieceEncoder:
         self.merger = self._rank_merger(rules["model"]) if self.keeps_blanks else None
         self.recent: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
+        self.marks: dict[str, bytes] = {}
 
     @staticmethod
     def _drops_white_space(rules: dict) -> bool:
@@ -86,18 +92,24 @@ class PieceEncoder:
 
     def encode(self, text: str) -> bytes:
         """The ids of a whole text, without special tokens added, as little-endian 32-bit integers."""
+        if any(t in text for t in self.special):
+            return self._whole(text)
         if self.drops_blanks:
-            pieces = text.replace("\n", " ").split(" ")
-        elif self.keeps_blanks and not _INNER_BLANK.search(text):
-            # The blank in front belongs to its piece; only the first piece has none.
+            return self._join(text.replace("\n", " ").split(" "))
+        if self.keeps_blanks and " \n" not in text and not _INNER_BLANK.search(text):
+            if "\n" in text and not _ODD_BREAK.search(text):
+                text = text.replace("\n", " \n")
+            # The blank in front belongs to its piece, but for the first piece and those that begin
+            # with a line break, which have none.
             first, *pieces = text.split(" ")
-            return self._whole(first) + self._join(pieces) if pieces else self._whole(text)
-        else:
-            return self._whole(text)
-        return self._join(pieces)
+            return self._merged(first) + self._join(pieces)
+        return self._whole(text)
 
     def _whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _merged(self, text: str) -> bytes:
+        return array("I", self.merger.encode_ordinary(text)).tobytes() if self.merger else self._whole(text)
 
     def _join(self, pieces: list[str]) -> bytes:
         try:
@@ -108,25 +120,39 @@ class PieceEncoder:
 
     def _learn(self, pieces: list[str]) -> None:
         if len(self.recent) > PIECES_KEPT:
-            self.older, self.recent = self.recent, {}
-        new = []
-        for p in set(pieces).difference(self.recent):
-            if (known := self.older.get(p)) is not None:
-                self.recent[p] = known
+            self.older, self.recent, self.marks = self.recent, {}, {}
+        recent, older = self.recent, self.older
+        new, split = [], []
+        for p in set(pieces).difference(recent):
+            if p in older:
+                recent[p] = older[p]
+            elif found := _WORD_AND_MARKS.fullmatch(p):
+                word, marks = found.groups()
+                split.append((p, word, marks))
+                if word in older:
+                    recent[word] = older[word]
+                elif word not in recent:
+                    new.append(word)
+                if marks not in self.marks:
+                    self.marks[marks] = self._merged(marks)
             else:
                 new.append(p)
-        if not new:
-            return
-        before = " " if self.keeps_blanks else ""
-        if self.merger:
-            for p in new:
-                self.recent[p] = (self._whole(before + p) if any(t in p for t in self.special) else
-                                  np.array(self.merger.encode_ordinary(before + p), "<u4").tobytes())
+        if new:
+            self._encode_pieces(new)
+        recent.update((p, recent[word] + self.marks[marks]) for p, word, marks in split)
+
+    def _encode_pieces(self, new: list[str]) -> None:
+        if self.keeps_blanks:
+            texts = [p if p[0:1] == "\n" else " " + p for p in new]
+            if self.merger:
+                merge = self.merger.encode_ordinary
+                self.recent.update((p, array("I", merge(t)).tobytes()) for p, t in zip(new, texts))
+            else:
+                self.recent.update(zip(new, map(self._whole, texts)))
             return
-        done = self.tokenizer.encode([before + p for p in new], is_pretokenized=True, add_special_tokens=False)
-        ids, owner = np.array(done.ids, "<u4"), np.array(done.word_ids, "f8")
-        ends = np.searchsorted(owner, np.arange(len(new)), "right").tolist()
-        raw, start = ids.tobytes(), 0
+        done = self.tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
+        ends = np.searchsorted(np.array(done.word_ids, "f8"), np.arange(len(new)), "right").tolist()
+        raw, start = array("I", done.ids).tobytes(), 0
         for p, end in zip(new, ends):
             self.recent[p] = raw[4 * start:4 * end]
             start = end
