@@ -116,5 +116,6 @@ def format_run_path(dedup_ratio: Column | str, compression_ratio: Column | str,
         F.lit("dedup"), _col(dedup_ratio).cast("string"),
         F.lit("_comp"), _col(compression_ratio).cast("string"),
         F.lit("/"), s, F.lit("/"), s, F.lit("-iops"), target, F.lit("_"),
-        F.date_format(_col(run_ts), "yyyyMMdd-HHmmss"),
+        # The zoneless time's own text: formatting it as a date would pass through the session's zone.
+        F.translate(F.substring(_col(run_ts).cast("string"), 1, 19), " -:", "-"),
     )

@@ -32,7 +32,8 @@ def common_triples(points: DataFrame, systems: DataFrame) -> DataFrame:
     have = (points.join(systems, "system", "left_semi")
             .select("system", *TRIPLE_KEY).distinct()
             .groupBy(*TRIPLE_KEY).agg(F.count(F.lit(1)).alias("have")))
-    return (have.join(wanted, have["have"] == wanted["wanted"])
+    # One row with one number, so the broadcast is bounded and no task gets all counts of one value.
+    return (have.join(F.broadcast(wanted), have["have"] == wanted["wanted"])
             .select(*TRIPLE_KEY))
 
 
@@ -42,10 +43,18 @@ def common_points(points: DataFrame, systems: DataFrame) -> DataFrame:
     return chosen.join(common_triples(chosen, systems), list(TRIPLE_KEY), "left_semi")
 
 
+def all_cutoffs(common: DataFrame, thresholds: Sequence[float]) -> DataFrame:
+    """One row per curve and threshold, NULL where never met, also for curves without a latency."""
+    met = latency_cutoffs(common, thresholds).select(*CURVE_KEY, "threshold_ms", "cutoff_iops")
+    return (common.select(*CURVE_KEY).distinct()
+            .withColumn("threshold_ms", F.explode(F.array(*[F.lit(float(t)) for t in thresholds])))
+            .join(met, [*CURVE_KEY, "threshold_ms"], "left"))
+
+
 def cutoff_matrix(points: DataFrame, systems: DataFrame,
                   thresholds: Sequence[float] = THRESHOLDS_MS) -> DataFrame:
     """Per common triple and threshold: a map from each chosen system to its cutoff."""
-    cut = latency_cutoffs(common_points(points, systems), thresholds)
+    cut = all_cutoffs(common_points(points, systems), thresholds)
     return (cut.groupBy(*TRIPLE_KEY, "threshold_ms")
             .agg(F.map_from_entries(F.array_sort(F.collect_list(
                 F.struct("system", "cutoff_iops")))).alias("cutoffs")))
@@ -58,7 +67,7 @@ def comparison_rows(points: DataFrame, systems: DataFrame,
     actual = common.select(*CURVE_KEY, F.lit("actual").alias("kind"),
                            F.lit(None).cast("double").alias("threshold_ms"),
                            "target_iops", "iops", "resp_time")
-    cutoffs = latency_cutoffs(common, thresholds).select(
+    cutoffs = all_cutoffs(common, thresholds).select(
         *CURVE_KEY, F.lit("cutoff").alias("kind"), "threshold_ms",
         F.lit(None).cast("bigint").alias("target_iops"),
         F.col("cutoff_iops").alias("iops"), F.col("threshold_ms").alias("resp_time"))

@@ -312,3 +312,30 @@ def retry_outcomes(runs: DataFrame, max_retry: int = 3,
             .select(*group, "attempts", "first_success",
                     (~F.coalesce(F.col("first_success") <= max_retry, F.lit(False))).alias("exhausted"),
                     "last_ok"))
+
+
+def sweep_changes(runs: DataFrame, thresholds: Sequence[float] = THRESHOLDS_MS,
+                  keys: Sequence[str] = CURVE_KEY) -> DataFrame:
+    """Each curve's cutoffs and peak load in its current sweep beside those of the sweep before.
+
+    `runs` carry the generation of their sweep: 0 is the current one, and of the others the highest
+    is the latest. Curves without clean points in both give no row.
+    """
+    sweep = [*keys, "generation"]
+    points = clean_curves(runs, sweep)
+    previous = (points.where("generation >= 1").groupBy(*keys)
+                .agg(F.max("generation").cast("int").alias("previous_generation")))
+    both = points.join(previous, list(keys)).where("generation IN (0, previous_generation)")
+    wide = (both.groupBy(*sweep, "previous_generation").agg(F.max("iops").alias("max_iops"))
+            .join(pivot_cutoffs(both, thresholds, sweep), sweep, "left"))
+    names = [c for c in wide.columns if c.endswith("ms_cutoff")] + ["max_iops"]
+    measures = F.inline(F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).alias("value")) for c in names]))
+    change = 100 * (F.col("current_iops") - F.col("previous_iops"))
+    return (wide.select(*sweep, "previous_generation", measures)
+            .groupBy(*keys, "measure", "previous_generation")
+            .agg(F.max(F.when(F.col("generation") > 0, F.col("value"))).alias("previous_iops"),
+                 F.max(F.when(F.col("generation") == 0, F.col("value"))).alias("current_iops"),
+                 F.count("*").alias("sweeps"))
+            .where("sweeps = 2")
+            .select(*keys, "measure", "previous_generation", "previous_iops", "current_iops",
+                    F.when(F.col("previous_iops") != 0, change / F.nullif("previous_iops", F.lit(0.0))).alias("change_pct")))

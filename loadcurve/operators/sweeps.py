@@ -256,10 +256,19 @@ def spread_matrix(df: DataFrame, dedup_ratios: Sequence[int] = DEDUP_RATIOS,
             .select(*df.columns, "dedup_ratio", "compression_ratio", "_scenario.*"))
 
 
-def scenario_matrix(spark: SparkSession, **params) -> DataFrame:
-    """Every planned (profile, scenario): name, pattern, block size, read ratio and seekpct
-    (100 for random access, 0 for sequential)."""
-    return spread_matrix(spark.range(1).select(), **params)
+def planned_workloads(systems: DataFrame, scenario_list: Sequence[str] = (), **params) -> DataFrame:
+    """Every workload each system is to measure, with the load tool's access settings, in order.
+
+    The plan has a fixed size, so numbering it per system needs no large group.
+    """
+    plan = spread_matrix(systems.select("system").distinct(), **params)
+    if scenario_list:
+        plan = plan.where(F.col("scenario_name").isin(*scenario_list))
+    order = Window.partitionBy("system").orderBy(
+        "dedup_ratio", "compression_ratio", "random_sequential", "block_size_kb", F.desc("read_ratio"))
+    return plan.select("system", "dedup_ratio", "compression_ratio", "scenario_name", "seekpct",
+                       F.col("block_size_kb").alias("xfersize_kb"), F.col("read_ratio").alias("rdpct"),
+                       F.row_number().over(order).alias("plan_no"))
 
 
 def campaign_progress(systems: DataFrame, runs: DataFrame, points: DataFrame,
@@ -289,7 +298,7 @@ def sweep_status(runs: DataFrame, extra_pct: float = 5, threshold_pct: float = 5
     reached a positive load), 'saturation' (a saturation load untried), 'floor'
     (the halving chain names its next load), 'latency_gap' and 'load_gap' (a
     proposed bisection), else 'done'.  Flags: low_range_unexplored when the
-    halving walk stopped on the point budget, budget_exhausted when the curve
+    halving walk ended with min_count points or more, even on a plateau, budget_exhausted when the curve
     has max_count points.  Every rule yields at most one row per curve, so the
     rules meet in left joins on the curve key.
     """
@@ -298,7 +307,7 @@ def sweep_status(runs: DataFrame, extra_pct: float = 5, threshold_pct: float = 5
                   .groupBy(*keys).agg(F.min_by("target_iops", "step").alias("saturation_next")))
     floor = (latency_floor_search(runs, peaks, threshold_pct, min_iops, min_count, keys)
              .select(*keys, F.col("status").alias("floor_status"),
-                     F.col("target_iops").alias("floor_target")))
+                     F.col("target_iops").alias("floor_target"), "chain_points"))
     latency = (bisect_latency_gap(runs, latency_gap_ms, min_count, max_count, keys)
                .select(*keys, F.col("proposed").alias("latency_proposed"),
                        F.col("midpoint_iops").alias("latency_midpoint")))
@@ -314,6 +323,8 @@ def sweep_status(runs: DataFrame, extra_pct: float = 5, threshold_pct: float = 5
               .join(saturation, k, "left").join(floor, k, "left")
               .join(latency, k, "left").join(widest, k, "left").join(counts, k, "left")
               .withColumn("point_count", F.coalesce("point_count", F.lit(0))))
+    # The max probe, the peak and, if wanted, the load beyond it are measured before the walk.
+    before_chain = 3 if extra_pct else 2
     no_load = F.lit(None).cast("bigint")
     rules = [  # (condition, phase, next load), in sweep order
         (F.col("no_peak").isNull(), "probe", no_load),
@@ -332,6 +343,8 @@ def sweep_status(runs: DataFrame, extra_pct: float = 5, threshold_pct: float = 5
         *keys, phase.alias("phase"), target.alias("next_target_iops"),
         F.col("point_count").cast("bigint").alias("point_count"),
         F.coalesce("no_peak", F.lit(False)).alias("no_peak"),
-        F.coalesce(F.col("floor_status") == "count_reached", F.lit(False))
+        F.coalesce((F.col("floor_status") == "count_reached")
+                   | (F.col("floor_status").isin("plateau", "floor")
+                      & (F.col("chain_points") + before_chain >= min_count)), F.lit(False))
         .alias("low_range_unexplored"),
         (F.col("point_count") >= max_count).alias("budget_exhausted"))

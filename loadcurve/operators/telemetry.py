@@ -18,16 +18,6 @@ def is_active(gate: str) -> Column:
     return ~F.col(gate).eqNullSafe(0)
 
 
-def active_samples(samples: DataFrame, gate: str) -> DataFrame:
-    """Samples whose gate (storage_iops or storage_latency) is not exactly 0; a missing gate stays."""
-    return samples.where(is_active(gate))
-
-
-def metric_columns(samples: DataFrame) -> DataFrame:
-    """Drop the fields that are not metrics (time, interval, cache_age, cp_type, cp_ph, qos_policy)."""
-    return samples.drop("time", "interval", "cache_age", "cp_type", "cp_ph", "qos_policy")
-
-
 def node_means_wide(samples: DataFrame) -> DataFrame:
     """Per (run_id, node): the mean of each of the 27 metrics over active samples, and their count."""
     active = is_active("storage_iops")
@@ -110,3 +100,22 @@ def latency_quantiles(qos_samples: DataFrame, accuracy: int = 10000) -> DataFram
                  F.min("storage_latency").alias("min_ms"), F.max("storage_latency").alias("max_ms"))
             .select("run_id", "samples", F.col("_q")[0].alias("p50_ms"),
                     F.col("_q")[1].alias("p99_ms"), "min_ms", "max_ms"))
+
+
+def load_bottlenecks(points: DataFrame, node_samples: DataFrame, qos_samples: DataFrame) -> DataFrame:
+    """Each curve point with its largest latency component and its busiest node.
+
+    Ties go to the component named first and to the smallest node id. Samples are reduced to one
+    row per run before they meet the points.
+    """
+    parts = [m for m in QOS_METRICS if m != "storage_latency"]
+    largest = F.array_max(F.array(*[
+        F.when(F.col(m) > 0, F.struct(F.col(m).alias("ms"), F.lit(-i).alias("place"), F.lit(m).alias("name")))
+        for i, m in enumerate(parts)]))
+    qos = (qos_means_wide(qos_samples).select("run_id", "storage_latency", largest.alias("top")))
+    nodes = (node_means_wide(node_samples).where(F.col("CPU").isNotNull()).groupBy("run_id")
+             .agg(F.min(F.struct((-F.col("CPU")).alias("idle"), "node")).alias("busiest")))
+    return (points.join(qos, "run_id", "left").join(nodes, "run_id", "left")
+            .select(*points.columns, "storage_latency", F.col("top.name").alias("top_component"),
+                    F.col("top.ms").alias("top_ms"), F.col("busiest.node").alias("busiest_node"),
+                    (-F.col("busiest.idle")).alias("busiest_cpu")))

@@ -166,6 +166,11 @@ def merged_generations(spark: SparkSession, data_dir: str) -> DataFrame:
                     "generation"))
 
 
+def sweep_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each scenario's current sweep compares with the sweep before it, to see drift of a system."""
+    return C.sweep_changes(merged_generation_runs(read_table(spark, data_dir, "run_logs")))
+
+
 # Reference SQL (DuckDB, over the landed tables registered as views under their
 # names).  Each statement restates a job's result independently of the Spark
 # plan; tests compare the two.

@@ -63,15 +63,15 @@ def all_system_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
         *[c for c in archived.columns if c != "source"], "peak_run_id", "source")
 
 
-def system_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def system_points(spark: SparkSession, data_dir: str, measured_only: bool = True) -> DataFrame:
     """Every system's curve points: clean curves of live systems, finished curves of the others.
 
     A system found in run_logs is live; a system only in the archived files
-    contributes its read_curves points with a measured load.
+    contributes its read_curves points, with `measured_only` those that have a load.
     """
     live = PC.clean_curves(spark, data_dir).select(*CURVE_KEY, "target_iops", "iops", "resp_time")
     live_systems = read_table(spark, data_dir, "run_logs").select("system").distinct()
-    archived = (read_curves(spark, data_dir).where(F.col("iops").isNotNull())
+    archived = (read_curves(spark, data_dir).where(F.col("iops").isNotNull() | F.lit(not measured_only))
                 .join(live_systems, "system", "left_anti")
                 .select(*CURVE_KEY, "target_iops", "iops", "resp_time"))
     return live.unionByName(archived)
@@ -104,7 +104,7 @@ def cutoff_comparison_matrix(spark: SparkSession, data_dir: str,
 def comparison_report(spark: SparkSession, data_dir: str,
                       systems: Sequence[str] | None = None) -> DataFrame:
     """Chosen systems' curves and cutoffs overlaid on every common scenario."""
-    return CMP.comparison_rows(system_points(spark, data_dir),
+    return CMP.comparison_rows(system_points(spark, data_dir, measured_only=False),
                                chosen_systems(spark, data_dir, systems), THRESHOLDS_MS)
 
 
@@ -143,14 +143,15 @@ def bad_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
     landed = run_logs.select("run_id").distinct().withColumn("landed", F.lit(True))
     found = R.discover_runs(run_logs)
     totals = R.parse_totals(run_logs).select("run_id", "iops")
+    blank = F.coalesce(F.col("totals_line").rlike(r"^\s*\z"), F.lit(True))
     runs = (found.join(totals, "run_id", "left")
             .agg(F.count(F.when(F.col("status") == "set_aside", 1)).alias("set_aside"),
                  F.count(F.when(F.col("status") == "malformed", 1)).alias("malformed"),
                  F.count(F.when((F.col("status") == "current")
-                                & F.coalesce(F.trim("totals_line") == "", F.lit(True)), 1))
+                                & blank, 1))
                  .alias("no_totals"),
                  F.count(F.when((F.col("status") == "current")
-                                & ~F.coalesce(F.trim("totals_line") == "", F.lit(True))
+                                & ~blank
                                 & F.col("iops").isNull(), 1)).alias("bad_totals")))
     relanded = run_logs.agg((F.count(F.lit(1)) - F.count_distinct("run_id")).alias("relanded"))
     run_reasons = runs.select(F.inline(F.array(*[

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from loadcurve.operators import sweeps as S
@@ -71,6 +73,11 @@ def sweep_status(spark: SparkSession, data_dir: str) -> DataFrame:
                           LATENCY_GAP_MS, MIN_COUNT, MAX_COUNT)
 
 
+def planned_workloads(spark: SparkSession, data_dir: str, scenario_list: Sequence[str] = ()) -> DataFrame:
+    """Every planned workload of each live system in measuring order; a scenario list keeps only its names."""
+    return S.planned_workloads(read_table(spark, data_dir, "run_logs"), scenario_list)
+
+
 def campaign_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per system and planned curve of the default campaign: measured, failed only or not started."""
     return S.campaign_progress(read_table(spark, data_dir, "run_logs"),

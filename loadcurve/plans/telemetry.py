@@ -20,7 +20,7 @@ from loadcurve.schemas import (
 from loadcurve.session import data_key, read_table, work_dir
 from loadcurve.sources import runs as R
 from loadcurve.sources import telemetry as ST
-from loadcurve.sources.sinks import write_runs
+from loadcurve.sources.sinks import latest_version, new_version, publish, write_runs
 from loadcurve.sources.runs import tokens
 
 
@@ -63,8 +63,9 @@ def parse_percent(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lines = (read_table(spark, data_dir, "node_lines")
              .where(F.col("line").contains("%") & F.col("file_name").rlike(ST.NODE_FILE_PATTERN)))
-    toks = tokens("line")
-    picked = F.array(*[F.get(toks, i) for i in (0, 12, 13, 16)])
+    # The line is split once: the lambda's argument stands for the finished token array.
+    picked = F.flatten(F.transform(F.array(tokens("line")),
+                                   lambda t: F.array(*[F.get(t, i) for i in (0, 12, 13, 16)])))
     return (lines.select(F.explode(picked).alias("token")).where(F.col("token").isNotNull())
             .distinct().select("token", FN.parse_percent("token").alias("value")))
 
@@ -132,6 +133,12 @@ def peak_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
     return peaks.join(metrics, "peak_run_id").select(*CURVE_KEY, "peak_run_id", "metric", "value")
 
 
+def load_bottlenecks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What holds the storage back at every measured load of every curve."""
+    points = PC.clean_points(spark, data_dir).select(*CURVE_KEY, "target_iops", "run_id", "iops", "resp_time")
+    return TM.load_bottlenecks(points, parse_node_samples(spark, data_dir), parse_qos_samples(spark, data_dir))
+
+
 INGEST_COLUMNS = [
     "run_id", "system", "dedup_ratio", "compression_ratio", "scenario_name",
     "random_sequential", "block_size_kb", "read_ratio", "target_iops", "is_max", "run_ts",
@@ -162,19 +169,26 @@ def set_aside_runs(run_logs: DataFrame) -> DataFrame:
 def ingest(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Build run records with telemetry and persist them under out_dir.
 
-    'runs' is written partitioned by system and profile with dynamic partition
-    overwrite, so a rerun or a restart after a failed write replaces the same
-    partitions and never duplicates a run; 'set_aside' lists the run folders
-    left out and why.  Returns the persisted run table.
+    Each ingest writes a whole new version: 'runs', partitioned by system and
+    profile, and 'set_aside', the run folders left out and why.  It is published
+    when complete, so a rerun or a restart never returns a run twice.  Returns
+    the persisted run table.
     """
     run_logs = read_table(spark, data_dir, "run_logs")
     records = run_records_with_telemetry(run_logs, read_table(spark, data_dir, "node_lines"),
                                          read_table(spark, data_dir, "qos_lines"))
-    profile = ["system", "dedup_ratio", "compression_ratio"]
-    write_runs(records.repartition(*profile), f"{out_dir}/runs", profile)
-    set_aside_runs(run_logs).write.mode("overwrite").parquet(f"{out_dir}/set_aside")
-    stored = spark.read.parquet(f"{out_dir}/runs")
-    return stored.select(*[F.col(c).cast(t) for c, t in INGEST_TYPES])
+    version = new_version()
+    write_runs(records, f"{out_dir}/{version}/runs")
+    set_aside_runs(run_logs).write.parquet(f"{out_dir}/{version}/set_aside")
+    publish(spark, out_dir, version)
+    return read_ingested(spark, out_dir)
+
+
+def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The run table of the newest complete ingest, with declared types: names like '007' stay text."""
+    schema = ", ".join(f"{c} {t}" for c, t in INGEST_TYPES)
+    return (spark.read.schema(schema).parquet(f"{latest_version(spark, out_dir)}/runs")
+            .select(*[c for c, _ in INGEST_TYPES]))
 
 
 INGEST_TYPES = [

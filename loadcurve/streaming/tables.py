@@ -61,7 +61,9 @@ def read_latest(spark: SparkSession, path: str, keys: Sequence[str],
     names = [f.name for f in schema.fields if f.name != "live"]
     try:
         deltas = spark.read.schema(full).option("basePath", path).parquet(path)
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema).select(*names)
     w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
     return (deltas.withColumn("_newest", F.row_number().over(w))

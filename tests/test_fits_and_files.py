@@ -10,6 +10,9 @@ import tempfile
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -20,6 +23,7 @@ from loadcurve.plans import fitting as PF
 from loadcurve.plans import reports as PR
 from loadcurve.plans import telemetry as PT
 from loadcurve.schemas import CURVE_KEY
+from loadcurve.sources.sinks import latest_version
 from tests.helpers import data_root
 
 
@@ -104,15 +108,83 @@ def test_formatted_path_equals_the_landed_path(spark):
     assert joined.where(F.col("formatted_path") != F.col("run_path")).count() == 0
 
 
+def test_formatted_path_ignores_the_session_time_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    path = "dedup1_comp3/rand-bs4k-read100/rand-bs4k-read100-iops5000_20240310-023000"
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")  # skips this hour of that day
+        p = spark.createDataFrame([(path,)], "p string").select(parse_run_path("p").alias("r")).select("r.*")
+        made = p.select(format_run_path("dedup_ratio", "compression_ratio", "scenario_name", "target_iops",
+                                        "is_max", "run_ts")).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert made == path
+
+
+def landings(folder, rows):
+    """Write made-up landings of (run_id, system, profile, iops, latency, day) as a data folder."""
+    line = "12:00:00.000 avg_31-330 {} 19.5 4096 100.00 {} 0.5 0.0 1.0 0.0 0.1 1.0 1.0 1.0"
+    run = "{}/rand-bs4k-read100/rand-bs4k-read100-iops5000_20240101-1200{:02d}"
+    tables = {
+        "run_logs": pa.table({
+            "run_id": pa.array([r[0] for r in rows], pa.int64()), "system": [r[1] for r in rows],
+            "run_path": [run.format(r[2], r[0]) for r in rows], "totals_line": [line.format(r[3], r[4]) for r in rows],
+            "landed_at": pa.array([dt.datetime(2024, 1, r[5]) for r in rows], pa.timestamp("us"))}),
+        "node_lines": pa.table({"run_id": pa.array([], pa.int64()), "file_name": pa.array([], pa.string()),
+                                "line_no": pa.array([], pa.int32()), "line": pa.array([], pa.string())}),
+        "qos_lines": pa.table({"run_id": pa.array([], pa.int64()), "line_no": pa.array([], pa.int32()),
+                               "line": pa.array([], pa.string())}),
+        "result_files": pa.table({"file_path": pa.array([], pa.string()), "line_no": pa.array([], pa.int32()),
+                                  "line": pa.array([], pa.string())})}
+    folder.mkdir()
+    for name, table in tables.items():
+        pq.write_table(table, str(folder / f"{name}.parquet"))
+    return str(folder)
+
+
+def test_outputs_forget_the_profile_a_run_has_left(spark, tmp_path):
+    first = landings(tmp_path / "a", [(1, "007", "dedup1_comp1", 5000.0, 0.5, 1)])
+    later = landings(tmp_path / "b", [(1, "007", "dedup1_comp1", 5000.0, 0.5, 1), (1, "007", "dedup3_comp1", 5000.0, 0.5, 2)])
+    out = str(tmp_path / "out")
+    PT.ingest(spark, first, f"{out}/runs")
+    rows = PT.ingest(spark, later, f"{out}/runs").collect()
+    assert [(r.run_id, r.system, r.dedup_ratio) for r in rows] == [(1, "007", 3)]
+    PR.create_report(spark, first, f"{out}/report")
+    PR.create_report(spark, later, f"{out}/report")
+    report = latest_version(spark, f"{out}/report")
+    for part in ("by_profile", "by_scenario", "curves"):
+        assert [f.name for f in os.scandir(f"{report}/{part}/system=007") if f.is_dir()] == ["dedup_ratio=3"]
+
+
+def test_comparison_keeps_systems_without_a_latency(spark, tmp_path):
+    data_dir = landings(tmp_path / "c", [(1, "a", "dedup1_comp1", 5000.0, 0.5, 1), (2, "b", "dedup1_comp1", 5000.0, "-", 1)])
+    row = PR.cutoff_comparison_matrix(spark, data_dir, ["a", "b"]).where("threshold_ms = 1").first()
+    assert row.cutoffs == {"a": None, "b": None}
+    kinds = PR.comparison_report(spark, data_dir, ["a", "b"]).groupBy("system", "kind").count().collect()
+    assert {(r.system, r.kind): r["count"] for r in kinds} == {
+        ("a", "actual"): 1, ("a", "cutoff"): 4, ("b", "actual"): 1, ("b", "cutoff"): 4}
+
+
+@pytest.mark.parametrize("systems", [["nas00-legacy", "nas00-pilot"], ["nas00-legacy", "nas00-west"]])
+def test_archived_systems_are_compared(spark, systems):
+    data_dir = f"{data_root()}/sf0.1"
+    common = PR.common_scenarios(spark, data_dir, systems).count()
+    rows = PR.comparison_report(spark, data_dir, systems)
+    assert common > 0
+    assert {r.system for r in rows.select("system").distinct().collect()} == set(systems)
+    assert rows.where("kind = 'cutoff'").count() >= common * 2 * 4
+
+
 def test_report_files_are_written_per_scenario_profile_and_overall(spark):
     data_dir = f"{data_root()}/sf0.01"
     out = tempfile.mkdtemp(prefix="report-")
     summaries = PR.create_report(spark, data_dir, out).toPandas()
+    out = latest_version(spark, out)
     overall = pd.concat(pd.read_csv(os.path.join(out, "overall", f)) for f in
-                        os.listdir(os.path.join(out, "overall")) if f.endswith(".csv"))
-    assert len(overall) == len(summaries)
-    assert (overall.groupby(["system", "dedup_ratio", "compression_ratio"])["report_rank"]
-            .apply(lambda s: list(s) == sorted(s)).all())
+                        sorted(os.listdir(os.path.join(out, "overall"))) if f.endswith(".csv"))
+    # Whole profiles one after another, each by rank.
+    order = ["system", "dedup_ratio", "compression_ratio", "report_rank"]
+    assert overall[order].values.tolist() == summaries[order].sort_values(order).values.tolist()
     by_scenario = spark.read.option("header", True).csv(os.path.join(out, "by_scenario"))
     assert by_scenario.count() == len(summaries)
     curves = spark.read.parquet(os.path.join(out, "curves"))
@@ -126,7 +198,7 @@ def test_no_overall_summary_when_no_curve_has_points(spark):
     out = tempfile.mkdtemp(prefix="empty-report-")
     stored = write_report(spark, empty, report_order(PC.summarise(empty)), out)
     assert stored.count() == 0
-    assert not os.path.exists(os.path.join(out, "overall"))
+    assert not os.path.exists(os.path.join(latest_version(spark, out), "overall"))
 
 
 def test_ingest_twice_stores_each_run_once(spark):

@@ -180,6 +180,27 @@ def test_sweep_status_follows_the_sweep_order(spark):
     assert status_of(spark, after_saturation)[:2] == ("floor", 125000)
 
 
+def test_a_plateau_found_by_the_tenth_point_leaves_the_low_range_unexplored(spark):
+    # Max probe, peak, the load beyond it, then halvings whose latency falls until the last.
+    rows = [(1, None, 250000, 9.0), (2, 250000, 249000, 8.0), (3, 262000, 250500, 9.0)]
+    halvings = [125000, 62000, 31000, 16000, 8000, 4000, 2000]
+    latency = [4.0, 3.0, 2.0, 1.0, 0.5, 0.25, 0.25]
+    rows += [(4 + i, t, t - 10, latency[i]) for i, t in enumerate(halvings)]
+    chain = S.latency_floor_search(runs_df(spark, rows), S.probe_peaks(runs_df(spark, rows))).first()
+    assert (chain.status, chain.target_iops, chain.chain_points) == ("plateau", 2000, 7), chain
+    assert status_of(spark, rows)[3]
+    # One halving fewer: the plateau is the ninth point.
+    assert not status_of(spark, rows[:8] + [(9, 4000, 3990, 0.5)])[3]
+
+
+def test_sweep_changes_compare_with_the_latest_earlier_sweep(spark):
+    rows = [(1, 1000, 1000.0, 0.5), (2, 1000, 800.0, 0.5), (3, 1000, 500.0, 0.5), (4, 2000, 2000.0, 1.5)]
+    runs = runs_df(spark, rows).withColumn("generation", F.when(F.col("run_id") == 2, 2).when(F.col("run_id") == 3, 1).otherwise(0))
+    got = {r.measure: (r.previous_generation, r.previous_iops, r.current_iops, r.change_pct) for r in C.sweep_changes(runs).collect()}
+    assert got["max_iops"] == (2, 800.0, 2000.0, 150.0) and got["1ms_cutoff"] == (2, None, 1500.0, None)
+    assert len(got) == 5
+
+
 def test_sweep_status_flags_the_budget(spark):
     # Twenty measured loads with small latency steps: the gap rules stop, the budget is spent.
     rows = [(1, None, 200000, 9.0), (2, 200000, 199000, 1.0), (3, 210000, 200100, 1.01)]
