@@ -24,6 +24,9 @@ LONGEST = 4096
 # they stand, so the bound costs time at most, never a result.
 DICTIONARY_CHUNKS = 8192
 
+# Texts whose ids a task returns at once.
+OUTPUT_ROWS = 500
+
 # One random number per byte value for the rolling hash, the same on every machine.
 _GEAR = np.random.default_rng(11).integers(0, 1 << 32, 256, np.uint32)
 _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
@@ -146,7 +149,8 @@ def coded(docs: DataFrame, tokenizer: str, schema: str, emit: Callable[[PieceEnc
         encoder = PieceEncoder.from_text(config.value)
         reuse = ChunkEncoder(encoder, known.value)
         for texts in batches:
-            yield pd.DataFrame([emit(encoder, reuse.encode(t)) for t in texts], columns=names)
+            for i in range(0, len(texts), OUTPUT_ROWS):  # ids of few texts at a time are held here
+                yield pd.DataFrame([emit(encoder, reuse.encode(t)) for t in texts[i:i + OUTPUT_ROWS]], columns=names)
 
     return docs.withColumn("_tokens", run(text_col))
 

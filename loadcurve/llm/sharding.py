@@ -22,17 +22,19 @@ def interleaved_shards(docs: DataFrame, shards: int = SHARDS, seed: int = 0, id_
     proportion. Cutting it evenly makes the shards; slots count from 0 in each. A null source is a
     source of its own, and repeated rows each get a slot.
     """
-    keyed = docs.withColumn("_key", F.xxhash64(F.lit(seed), F.col(id_col))).withColumn("_one", F.lit(1))
-    ranked = running_totals(keyed, [source_col], ["_key", id_col], {"_rank": "_one"})
-    sizes = ranked.groupBy(F.col(source_col).alias("_of")).agg(F.count("*").alias("_n"))
-    placed = (ranked.join(sizes, F.col(source_col).eqNullSafe(F.col("_of")))
-              .withColumn("_place", (F.col("_rank") + 0.5) / F.col("_n")).drop("_of", "_n", "_rank"))
-    ordered = stored(running_totals(placed, [], ["_place", "_key", id_col], {"_at": "_one"}), "order")
+    # The documents' own columns travel in one struct, so that their names can't clash with these.
+    keyed = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.col(source_col).alias("source"),
+                        F.xxhash64(F.lit(seed), F.col(id_col)).alias("key"), F.lit(1).alias("one"))
+    ranked = running_totals(keyed, ["source"], ["key", "id"], {"rank": "one"})
+    sizes = ranked.groupBy(F.col("source").alias("of")).agg(F.count("*").alias("n"))
+    placed = (ranked.join(sizes, F.col("source").eqNullSafe(F.col("of")))
+              .select("row", "id", "key", "one", ((F.col("rank") + 0.5) / F.col("n")).alias("place")))
+    ordered = stored(running_totals(placed, [], ["place", "key", "id"], {"at": "one"}), "order")
     n = ordered.count()
     # Whole-number division, as doubles would misplace rows at the cuts of very long tables.
-    return (ordered.withColumn("shard", F.expr(f"int(_at * {shards} div {max(n, 1)})"))
-            .withColumn("slot", F.expr(f"_at - (shard * {n}L + {shards - 1}) div {shards}"))
-            .drop("_key", "_one", "_place", "_at"))
+    return (ordered.withColumn("shard", F.expr(f"int(at * {shards} div {max(n, 1)})"))
+            .withColumn("slot", F.expr(f"at - (shard * {n}L + {shards - 1}) div {shards}"))
+            .select(*(F.col("row")[c].alias(c) for c in docs.columns if c not in ("shard", "slot")), "shard", "slot"))
 
 
 def document_shards(spark: SparkSession, data_dir: str, shards: int = SHARDS) -> DataFrame:
