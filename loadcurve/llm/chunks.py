@@ -13,6 +13,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadcurve.llm.tables import stored
 from loadcurve.llm.tokens import PieceEncoder
 from loadcurve.session import read_table
 
@@ -80,8 +81,11 @@ def shared_chunks(texts: DataFrame, most: int = DICTIONARY_CHUNKS) -> DataFrame:
                     once.add(code)
         yield pd.DataFrame({"chunk": list(again), "n": np.array(list(again.values()), np.int64)})
 
-    return (texts.mapInPandas(run, "chunk binary, n long").groupBy("chunk").agg(F.sum("n").alias("n"))
-            .orderBy(F.desc("n"), "chunk").limit(most))
+    counted = stored(texts.mapInPandas(run, "chunk binary, n long").groupBy("chunk").agg(F.sum("n").alias("n"))
+                     .withColumn("code", F.xxhash64("chunk")), "chunks")
+    # Every task offers its best to the one that picks, so these are codes of 8 bytes, not chunks.
+    best = counted.select("n", "code").orderBy(F.desc("n"), "code").limit(most).select("code")
+    return counted.join(F.broadcast(best), "code", "left_semi").select("chunk", "n")
 
 
 class ChunkEncoder:
