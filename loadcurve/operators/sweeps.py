@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadcurve.functions import round_load
@@ -28,201 +28,193 @@ from loadcurve.schemas import (
 CHAIN_LINKS = 64
 
 
-def tried_targets(runs: DataFrame, keys: Sequence[str] = CURVE_KEY) -> DataFrame:
-    """Distinct (curve, target_iops) with any attempt, whatever its outcome."""
-    return runs.where(F.col("target_iops").isNotNull()).select(*keys, "target_iops").distinct()
+def curve_sweeps(runs: DataFrame, keys: Sequence[str] = CURVE_KEY) -> DataFrame:
+    """One row per curve with all that the sweep rules look at.
 
+    `loads` holds the latest attempt (latest run_ts, then greatest run_id) at each target load
+    tried, whatever its outcome: a sweep has tens of them. Attempts are reduced per load before
+    curves are gathered, so a load retried very often costs no more than any other.
+    `probe_attempts` is NULL without a max probe; `probe` is the latest with a positive load.
+    """
+    newest = F.struct("run_ts", "run_id")
+    tries = (runs.groupBy(*keys, "is_max", "target_iops")
+             .agg(F.count(F.lit(1)).alias("attempts"),
+                  F.max_by(F.struct("iops", "resp_time"), newest).alias("last"),
+                  F.max_by(F.struct("run_id", "iops"), F.when(F.col("iops") > 0, newest)).alias("best")))
+    load = F.struct("target_iops", "last.iops", "last.resp_time")
+    return (tries.groupBy(*keys)
+            .agg(F.sum(F.when(F.col("is_max"), F.col("attempts"))).alias("probe_attempts"),
+                 F.max(F.when(F.col("is_max"), F.col("best"))).alias("probe"),
+                 F.collect_list(F.when(~F.col("is_max"), load)).alias("loads"))
+            .withColumn("peak_iops", round_load(F.col("probe.iops"))))
 
-def with_tried_flag(df: DataFrame, runs: DataFrame, target: str, flag: str,
-                    keys: Sequence[str] = CURVE_KEY) -> DataFrame:
-    """Add `flag`: whether the curve already has an attempt at load `target`."""
-    tried = (tried_targets(runs, keys).withColumnRenamed("target_iops", target)
-             .withColumn(flag, F.lit(True)))
-    return (df.join(tried, [*keys, target], "left")
-            .withColumn(flag, F.coalesce(F.col(flag), F.lit(False))))
 
+def is_tried(target: Column) -> Column:
+    """Whether a curve of `curve_sweeps` has an attempt at load `target`."""
+    return F.coalesce(F.array_contains(F.col("loads.target_iops"), target), F.lit(False))
 
-def unmeasured_targets(candidates: DataFrame, runs: DataFrame,
-                       keys: Sequence[str] = CURVE_KEY) -> DataFrame:
-    """Drop proposed loads (target_iops) that the curve has already tried, whatever the outcome."""
-    return candidates.join(tried_targets(runs, keys), [*keys, "target_iops"], "left_anti")
+
+def probe_peaks(runs: DataFrame, keys: Sequence[str] = CURVE_KEY) -> DataFrame:
+    """Per curve with a max probe: attempts, the latest successful probe and its rounded peak."""
+    return (curve_sweeps(runs.where(F.col("is_max")), keys)
+            .select(*keys, "probe_attempts", F.col("probe.run_id").alias("probe_run_id"),
+                    F.col("probe.iops").alias("probe_iops"), "peak_iops",
+                    F.col("probe").isNull().alias("no_peak")))
 
 
-def latest_attempts(runs: DataFrame, keys: Sequence[str] = CURVE_KEY) -> DataFrame:
-    """Each curve's latest attempt per non-max target (latest run_ts, then greatest run_id)."""
-    w = Window.partitionBy(*keys, "target_iops").orderBy(F.col("run_ts").desc(),
-                                                         F.col("run_id").desc())
-    return (runs.where(~F.col("is_max"))
-            .withColumn("_latest", F.row_number().over(w))
-            .where(F.col("_latest") == 1).drop("_latest"))
+def _saturation_steps(extra_pct: float) -> Column:
+    """The steps of `saturation_targets` as an array; a step left out has a NULL load."""
+    peak = F.col("peak_iops")
+    beyond = round_load(peak * (1 + extra_pct / 100))
+    loads = [peak, F.when(beyond != peak, beyond)] if extra_pct else [peak]
+    return F.array(*[F.struct(F.lit(i).alias("step"), load.alias("target_iops"))
+                     for i, load in enumerate(loads, start=1)])
 
 
-def probe_peaks(runs: DataFrame, keys: Sequence[str] = CURVE_KEY) -> DataFrame:
-    """Per curve with a max probe: attempts, the latest successful probe and its rounded peak."""
-    ok_newest = F.when(F.col("iops") > 0, F.struct("run_ts", "run_id"))
-    return (runs.where(F.col("is_max")).groupBy(*keys)
-            .agg(F.count(F.lit(1)).alias("probe_attempts"),
-                 F.max_by(F.struct("run_id", "iops"), ok_newest).alias("_probe"))
-            .select(*keys, "probe_attempts",
-                    F.col("_probe.run_id").alias("probe_run_id"),
-                    F.col("_probe.iops").alias("probe_iops"),
-                    round_load(F.col("_probe.iops")).alias("peak_iops"),
-                    F.col("_probe").isNull().alias("no_peak")))
-
-
-def saturation_targets(peaks: DataFrame, runs: DataFrame, extra_pct: float = 5,
+def saturation_targets(runs: DataFrame, extra_pct: float = 5,
                        keys: Sequence[str] = CURVE_KEY) -> DataFrame:
     """Step 1: the rounded peak; step 2: the peak plus extra_pct percent, rounded again.
 
     Step 2 is omitted when extra_pct is 0 or when it rounds back to the peak.
     """
-    steps = [F.struct(F.lit(1).alias("step"), F.col("peak_iops").alias("target_iops"))]
-    if extra_pct != 0:
-        beyond = round_load(F.col("peak_iops") * (1 + extra_pct / 100))
-        steps.append(F.struct(F.lit(2).alias("step"),
-                              F.when(beyond != F.col("peak_iops"), beyond).alias("target_iops")))
-    targets = (peaks.where(~F.col("no_peak")).select(*keys, F.inline(F.array(*steps)))
-               .where(F.col("target_iops").isNotNull()))
-    return (with_tried_flag(targets, runs, "target_iops", "measured", keys)
-            .select(*keys, "step", "target_iops", "measured"))
+    return (curve_sweeps(runs, keys).select(*keys, "loads", F.inline(_saturation_steps(extra_pct)))
+            .where(F.col("target_iops").isNotNull())
+            .select(*keys, "step", "target_iops", is_tried(F.col("target_iops")).alias("measured")))
 
 
 def halving_chain(peak: Column, min_iops: int, links: int = CHAIN_LINKS) -> Column:
-    """[c0, c1, ...]: c0 = peak, c(k+1) = max(round_load(c(k) / 2), min_iops).
+    """[c0, c1, ...]: c0 = peak, c(k+1) = max(round_load(c(k) / 2), min_iops), up to its first repeat.
 
     Each link halves the previous rounded link, so the chain is not peak / 2^k.
     """
     def step(acc, _):
-        nxt = F.greatest(round_load(F.element_at(acc, -1) / 2), F.lit(min_iops).cast("bigint"))
-        return F.concat(acc, F.array(nxt))
+        last = F.element_at(acc, -1)
+        nxt = F.greatest(round_load(last / 2), F.lit(min_iops).cast("bigint"))
+        return F.when(F.get(acc, F.size(acc) - 2) == last, acc).otherwise(F.concat(acc, F.array(nxt)))
     return F.aggregate(F.sequence(F.lit(1), F.lit(links)), F.array(peak.cast("bigint")), step)
 
 
-def latency_floor_search(runs: DataFrame, peaks: DataFrame, threshold_pct: float = 5,
-                         min_iops: int = 100, min_count: int = 10,
-                         keys: Sequence[str] = CURVE_KEY) -> DataFrame:
+def _with_floor(sweeps: DataFrame, threshold_pct: float, min_iops: int, min_count: int) -> DataFrame:
+    """Add `point_count` and `floor`, the end of the walk down the halving chain.
+
+    `floor` is NULL where the peak itself isn't measured yet.
+    """
+    measured = F.filter("loads", lambda t: (t["iops"] > 0) & t["resp_time"].isNotNull())
+    latency_at = F.map_from_entries(F.transform(measured, lambda t: F.struct(t["target_iops"], t["resp_time"])))
+
+    def state(load: Column, latency: Column, points: Column, end: Column) -> Column:
+        return F.struct(load.alias("target_iops"), latency.alias("latency"), points.alias("chain_points"),
+                        end.alias("status"))
+
+    def step(at: Column, load: Column) -> Column:
+        latency = F.try_element_at(F.col("latency_at"), load)
+        falls = at["latency"] - latency > threshold_pct / 100.0 * at["latency"]
+        end = (F.when(load == at["target_iops"], "floor").when(latency.isNull(), "unmeasured")
+               .when(falls, F.lit(None)).otherwise("plateau"))
+        return F.when(at["status"].isNotNull(), at).otherwise(
+            state(load, latency, at["chain_points"] + latency.isNotNull().cast("int"), end))
+
+    at_peak = F.try_element_at(F.col("latency_at"), F.col("peak_iops"))
+    start = state(F.col("peak_iops"), at_peak, F.lit(0), F.lit(None).cast("string"))
+    status = (F.when(F.col("walk.status") != "unmeasured", F.col("walk.status"))
+              .when(F.col("point_count") < min_count, "next").otherwise("count_reached"))
+    return (sweeps.withColumn("latency_at", latency_at).withColumn("point_count", F.size("latency_at").cast("bigint"))
+            .withColumn("chain", halving_chain(F.col("peak_iops"), min_iops))
+            .withColumn("walk", F.when(at_peak.isNotNull(), F.aggregate(
+                F.slice("chain", 2, F.greatest(F.size("chain"), F.lit(0))), start, step)))
+            .withColumn("floor", F.when(F.col("walk").isNotNull(), F.struct(
+                status.alias("status"), F.col("walk.target_iops"), F.col("walk.chain_points"))))
+            .drop("latency_at", "chain", "walk"))
+
+
+def latency_floor_search(runs: DataFrame, threshold_pct: float = 5, min_iops: int = 100,
+                         min_count: int = 10, keys: Sequence[str] = CURVE_KEY) -> DataFrame:
     """Walk each curve's halving chain down from the peak.
 
     Status per curve: 'plateau' where latency stopped falling by more than
     threshold_pct percent, 'floor' where the chain repeats at min_iops, 'next'
     naming the next halving to measure, or 'count_reached' when that halving is
-    unmeasured but the curve already has min_count points.  The chain (at most
-    CHAIN_LINKS links per curve) is exploded and joined to the latest attempts;
-    the walk itself is a running window along the chain.
+    unmeasured but the curve already has min_count points.
+    """
+    return (_with_floor(curve_sweeps(runs, keys), threshold_pct, min_iops, min_count)
+            .where(F.col("floor").isNotNull()).select(*keys, "floor.*"))
+
+
+def _with_gaps(sweeps: DataFrame, threshold_ms: float, min_count: int, max_count: int) -> DataFrame:
+    """Add `gap_points`, the number of points with a latency, and the rules `latency_gap` and `load_gap`.
+
+    Each rule holds the widest gap between neighbours in load order (the first of equals), the
+    rounded load in its middle and whether to measure that. Both are NULL with under two points.
     """
-    latest = latest_attempts(runs, keys)
-    measured = (F.col("iops") > 0) & F.col("resp_time").isNotNull()
-    targets = latest.select(*keys, "target_iops", F.coalesce(measured, F.lit(False)).alias("ok"),
-                            "resp_time")
-    count = targets.groupBy(*keys).agg(F.count(F.when(F.col("ok"), F.lit(1))).alias("point_count"))
-    chain = (peaks.where(~F.col("no_peak"))
-             .select(*keys, halving_chain(F.col("peak_iops"), min_iops).alias("chain"))
-             .select(*keys, "chain", F.posexplode("chain").alias("k", "target_iops")))
-    links = (chain.join(targets, [*keys, "target_iops"], "left")
-             .withColumn("ok", F.coalesce(F.col("ok"), F.lit(False))))
-    w = Window.partitionBy(*keys).orderBy("k")
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    prev_lat = F.lag(F.when(F.col("ok"), F.col("resp_time"))).over(w)
-    repeat = F.array_contains(F.slice("chain", 1, F.col("k")), F.col("target_iops"))
-    falling = (prev_lat - F.col("resp_time")) > (threshold_pct / 100.0) * prev_lat
-    walked = (links
-              .withColumn("c0_ok", F.first(F.col("ok")).over(
-                  w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
-              .withColumn("prev_target", F.lag("target_iops").over(w))
-              .withColumn("repeat", F.when(F.col("k") >= 1, repeat))
-              .withColumn("stop", F.col("repeat") | ~F.col("ok")
-                          | ~F.coalesce(falling, F.lit(False)))
-              .withColumn("stopped_before", F.coalesce(
-                  F.max(F.when(F.col("k") >= 1, F.col("stop"))).over(before), F.lit(False)))
-              .where(F.col("c0_ok") & (F.col("k") >= 1) & ~F.col("stopped_before")))
-    ends = walked.groupBy(*keys).agg(
-        F.min_by(F.struct("k", "target_iops", "prev_target", "repeat", "ok"),
-                 F.when(F.col("stop"), F.col("k"))).alias("_end"),
-        F.count(F.when(F.col("ok"), F.lit(1))).alias("chain_points"))
-    e = F.col("_end")
-    return (ends.join(count, list(keys), "left")
-            .select(*keys,
-                    F.when(e.getField("repeat"), F.lit("floor"))
-                    .when(~e.getField("ok"),
-                          F.when(F.coalesce(F.col("point_count"), F.lit(0)) < min_count,
-                                 F.lit("next")).otherwise(F.lit("count_reached")))
-                    .otherwise(F.lit("plateau")).alias("status"),
-                    F.when(e.getField("repeat"), e.getField("prev_target"))
-                    .otherwise(e.getField("target_iops")).alias("target_iops"),
-                    F.col("chain_points").cast("int").alias("chain_points")))
-
-
-def _bisect(runs: DataFrame, gap: Column, gap_name: str, keys: Sequence[str]) -> DataFrame:
-    latest = latest_attempts(runs, keys).where(F.col("iops").isNotNull()
-                                               & F.col("resp_time").isNotNull())
-    w = Window.partitionBy(*keys).orderBy("iops", "target_iops")
-    pairs = (latest.select(*keys, "iops", "resp_time",
-                           F.row_number().over(w).alias("pos"),
-                           F.lag("iops").over(w).alias("prev_iops"),
-                           F.lag("resp_time").over(w).alias("prev_resp"))
-             .withColumn(gap_name, gap))
-    widest = F.when(F.col("pos") >= 2, F.struct((-F.col(gap_name)).alias("neg_gap"), "pos"))
-    return (pairs.groupBy(*keys)
-            .agg(F.count(F.lit(1)).alias("point_count"),
-                 F.min_by(F.struct(gap_name, "iops", "prev_iops"), widest).alias("_pair"))
-            .where(F.col("point_count") >= 2)
-            .select(*keys, "point_count", F.col(f"_pair.{gap_name}").alias(gap_name),
-                    round_load((F.col("_pair.iops") + F.col("_pair.prev_iops")) / 2)
-                    .alias("midpoint_iops")))
+    timed = F.filter("loads", lambda t: t["iops"].isNotNull() & t["resp_time"].isNotNull())
+    ordered = F.array_sort(F.transform(timed, lambda t: F.struct(t["iops"], t["target_iops"], t["resp_time"])))
+    n = F.col("gap_points")
+    pairs = F.zip_with(F.slice("points", 1, F.greatest(n - 1, F.lit(0))), F.slice("points", 2, F.greatest(n - 1, F.lit(0))),
+                       lambda a, b: F.struct(F.abs(b["resp_time"] - a["resp_time"]).alias("latency"),
+                                             (b["iops"] - a["iops"]).alias("load"),
+                                             ((b["iops"] + a["iops"]) / 2).alias("middle")))
+
+    def widest(gap: str) -> Column:
+        return F.array_min(F.transform("pairs", lambda p, i: F.struct((-p[gap]).alias("below"), i.alias("at"), p["middle"])))
+
+    def rule(gap: str, wanted: Column) -> Column:
+        middle = F.col(f"{gap}_middle")
+        return F.when(n >= 2, F.struct((-F.col(f"{gap}_widest.below")).alias("gap"), middle.alias("midpoint_iops"),
+                                       (wanted & ~is_tried(middle)).alias("proposed")))
+
+    slow = ~((n > min_count) & (-F.col("latency_widest.below") < threshold_ms))
+    return (sweeps.withColumn("points", ordered).withColumn("gap_points", F.size("points"))
+            .withColumn("pairs", pairs)
+            .withColumns({"latency_widest": widest("latency"), "load_widest": widest("load")})
+            .withColumns({f"{g}_middle": round_load(F.col(f"{g}_widest.middle")) for g in ("latency", "load")})
+            .withColumns({"latency_gap": rule("latency", (n < max_count) & slow), "load_gap": rule("load", n < min_count)})
+            .drop("points", "pairs", *(f"{g}_{c}" for g in ("latency", "load") for c in ("widest", "middle"))))
 
 
 def bisect_latency_gap(runs: DataFrame, threshold_ms: float = 20, min_count: int = 10,
                        max_count: int = 20, keys: Sequence[str] = CURVE_KEY) -> DataFrame:
     """Rounded midpoint of the neighbours with the largest latency jump, and whether to measure it."""
-    gap = F.abs(F.col("resp_time") - F.col("prev_resp"))
-    best = with_tried_flag(_bisect(runs, gap, "latency_gap", keys), runs, "midpoint_iops",
-                           "_tried", keys)
-    n = F.col("point_count")
-    proposed = ((n < max_count) & ~((n > min_count) & (F.col("latency_gap") < threshold_ms))
-                & ~F.col("_tried"))
-    return best.select(*keys, "point_count", "latency_gap", "midpoint_iops",
-                       proposed.alias("proposed"))
+    return (_with_gaps(curve_sweeps(runs, keys), threshold_ms, min_count, max_count)
+            .where(F.col("latency_gap").isNotNull())
+            .select(*keys, F.col("gap_points").cast("bigint").alias("point_count"),
+                    F.col("latency_gap.gap").alias("latency_gap"), "latency_gap.midpoint_iops", "latency_gap.proposed"))
 
 
 def bisect_load_gap(runs: DataFrame, min_count: int = 10,
                     keys: Sequence[str] = CURVE_KEY) -> DataFrame:
     """Rounded midpoint of the widest load gap, proposed while the curve has too few points."""
-    gap = F.col("iops") - F.col("prev_iops")
-    best = with_tried_flag(_bisect(runs, gap, "iops_gap", keys), runs, "midpoint_iops",
-                           "_tried", keys)
-    proposed = (F.col("point_count") < min_count) & ~F.col("_tried")
-    return best.select(*keys, "point_count", "iops_gap", "midpoint_iops",
-                       proposed.alias("proposed"))
+    return (_with_gaps(curve_sweeps(runs, keys), 0, min_count, 0).where(F.col("load_gap").isNotNull())
+            .select(*keys, F.col("gap_points").cast("bigint").alias("point_count"),
+                    F.col("load_gap.gap").alias("iops_gap"), "load_gap.midpoint_iops", "load_gap.proposed"))
 
 
-def untried_candidates(runs: DataFrame, saturation: DataFrame, floor: DataFrame,
-                       latency_gap: DataFrame, load_gap: DataFrame,
-                       keys: Sequence[str] = CURVE_KEY) -> DataFrame:
+def untried_candidates(runs: DataFrame, extra_pct: float = 5, threshold_pct: float = 5,
+                       min_iops: int = 100, latency_gap_ms: float = 20, min_count: int = 10,
+                       max_count: int = 20, keys: Sequence[str] = CURVE_KEY) -> DataFrame:
     """Loads proposed by any sweep rule and not yet tried on that curve, with the rules proposing them."""
-    def tagged(df, target, source):
-        return df.select(*keys, F.col(target).alias("target_iops"), F.lit(source).alias("source"))
-    proposals = (tagged(saturation, "target_iops", "saturation")
-                 .unionByName(tagged(floor.where(F.col("status") == "next"), "target_iops", "floor"))
-                 .unionByName(tagged(latency_gap.where(F.col("proposed")), "midpoint_iops",
-                                     "latency_gap"))
-                 .unionByName(tagged(load_gap.where(F.col("proposed")), "midpoint_iops", "load_gap"))
-                 .where(F.col("target_iops").isNotNull()))
-    return (unmeasured_targets(proposals, runs, keys)
-            .groupBy(*keys, "target_iops")
-            .agg(F.array_sort(F.collect_set("source")).alias("source")))
-
-
-def incremental_targets(peaks: DataFrame, runs: DataFrame, start: int = 10000,
-                        step: int = 10000, keys: Sequence[str] = CURVE_KEY) -> DataFrame:
+    sweeps = _with_gaps(_with_floor(curve_sweeps(runs, keys), threshold_pct, min_iops, min_count),
+                        latency_gap_ms, min_count, max_count)
+    def proposal(source: str, load: Column) -> Column:
+        return F.struct(load.alias("target_iops"), F.lit(source).alias("source"))
+    proposals = F.concat(
+        F.transform(_saturation_steps(extra_pct), lambda s: proposal("saturation", s["target_iops"])),
+        F.array(proposal("floor", F.when(F.col("floor.status") == "next", F.col("floor.target_iops"))),
+                *(proposal(gap, F.when(F.col(f"{gap}.proposed"), F.col(f"{gap}.midpoint_iops")))
+                  for gap in ("latency_gap", "load_gap"))))
+    return (sweeps.select(*keys, "loads", F.inline(proposals))
+            .where(F.col("target_iops").isNotNull() & ~is_tried(F.col("target_iops")))
+            .groupBy(*keys, "target_iops").agg(F.array_sort(F.collect_set("source")).alias("source")))
+
+
+def incremental_targets(runs: DataFrame, start: int = 10000, step: int = 10000,
+                        keys: Sequence[str] = CURVE_KEY) -> DataFrame:
     """The incremental ladder start, start + step, ... up to (floor(peak / step) + 2) * step."""
-    stop = ((F.floor(F.col("probe_iops") / step) + 2) * step).cast("bigint")
+    stop = ((F.floor(F.col("probe.iops") / step) + 2) * step).cast("bigint")
     ladder = F.when(F.lit(start) <= stop,
                     F.sequence(F.lit(start).cast("bigint"), stop, F.lit(step).cast("bigint")))
-    loads = (peaks.where(~F.col("no_peak"))
-             .select(*keys, F.col("probe_iops").alias("peak_iops"),
-                     F.explode(ladder).alias("target_iops")))
-    return (with_tried_flag(loads, runs, "target_iops", "measured", keys)
-            .select(*keys, "target_iops", "peak_iops", "measured"))
+    return (curve_sweeps(runs, keys)
+            .select(*keys, "loads", F.col("probe.iops").alias("peak_iops"), F.explode(ladder).alias("target_iops"))
+            .select(*keys, "target_iops", "peak_iops", is_tried(F.col("target_iops")).alias("measured")))
 
 
 def _scenarios(random_block_sizes: Sequence[int], sequential_block_sizes: Sequence[int],
@@ -298,53 +290,38 @@ def sweep_status(runs: DataFrame, extra_pct: float = 5, threshold_pct: float = 5
     reached a positive load), 'saturation' (a saturation load untried), 'floor'
     (the halving chain names its next load), 'latency_gap' and 'load_gap' (a
     proposed bisection), else 'done'.  Flags: low_range_unexplored when the
-    halving walk ended with min_count points or more, even on a plateau, budget_exhausted when the curve
-    has max_count points.  Every rule yields at most one row per curve, so the
-    rules meet in left joins on the curve key.
+    halving walk ended with min_count points or more, even on a plateau,
+    budget_exhausted when the curve has max_count points.  All rules read one row
+    per curve, so the runs are scanned and shuffled once.
     """
-    peaks = probe_peaks(runs, keys)
-    saturation = (saturation_targets(peaks, runs, extra_pct, keys).where(~F.col("measured"))
-                  .groupBy(*keys).agg(F.min_by("target_iops", "step").alias("saturation_next")))
-    floor = (latency_floor_search(runs, peaks, threshold_pct, min_iops, min_count, keys)
-             .select(*keys, F.col("status").alias("floor_status"),
-                     F.col("target_iops").alias("floor_target"), "chain_points"))
-    latency = (bisect_latency_gap(runs, latency_gap_ms, min_count, max_count, keys)
-               .select(*keys, F.col("proposed").alias("latency_proposed"),
-                       F.col("midpoint_iops").alias("latency_midpoint")))
-    widest = (bisect_load_gap(runs, min_count, keys)
-              .select(*keys, F.col("proposed").alias("load_proposed"),
-                      F.col("midpoint_iops").alias("load_midpoint")))
-    measured = (F.col("iops") > 0) & F.col("resp_time").isNotNull()
-    counts = (latest_attempts(runs, keys).groupBy(*keys)
-              .agg(F.count(F.when(measured, F.lit(1))).alias("point_count")))
-    curves = runs.select(*keys).distinct()
-    k = list(keys)
-    joined = (curves.join(peaks.select(*keys, "no_peak"), k, "left")
-              .join(saturation, k, "left").join(floor, k, "left")
-              .join(latency, k, "left").join(widest, k, "left").join(counts, k, "left")
-              .withColumn("point_count", F.coalesce("point_count", F.lit(0))))
+    sweeps = _with_gaps(_with_floor(curve_sweeps(runs, keys), threshold_pct, min_iops, min_count),
+                        latency_gap_ms, min_count, max_count)
+    untried = F.filter(_saturation_steps(extra_pct),
+                       lambda s: s["target_iops"].isNotNull() & ~is_tried(s["target_iops"]))
+    no_peak = F.col("probe_attempts").isNotNull() & F.col("probe").isNull()
+    sweeps = sweeps.withColumn("saturation_next", F.get(untried, F.lit(0))["target_iops"])
     # The max probe, the peak and, if wanted, the load beyond it are measured before the walk.
     before_chain = 3 if extra_pct else 2
     no_load = F.lit(None).cast("bigint")
     rules = [  # (condition, phase, next load), in sweep order
-        (F.col("no_peak").isNull(), "probe", no_load),
-        (F.col("no_peak"), "no_peak", no_load),
+        (F.col("probe_attempts").isNull(), "probe", no_load),
+        (no_peak, "no_peak", no_load),
         (F.col("saturation_next").isNotNull(), "saturation", F.col("saturation_next")),
-        (F.col("floor_status") == "next", "floor", F.col("floor_target")),
-        (F.coalesce("latency_proposed", F.lit(False)), "latency_gap", F.col("latency_midpoint")),
-        (F.coalesce("load_proposed", F.lit(False)), "load_gap", F.col("load_midpoint")),
+        (F.col("floor.status") == "next", "floor", F.col("floor.target_iops")),
+        (F.col("latency_gap.proposed"), "latency_gap", F.col("latency_gap.midpoint_iops")),
+        (F.col("load_gap.proposed"), "load_gap", F.col("load_gap.midpoint_iops")),
     ]
     cond, name, value = rules[0]
     phase, target = F.when(cond, F.lit(name)), F.when(cond, value)
     for cond, name, value in rules[1:]:
         phase, target = phase.when(cond, F.lit(name)), target.when(cond, value)
     phase = phase.otherwise(F.lit("done"))
-    return joined.select(
+    return sweeps.select(
         *keys, phase.alias("phase"), target.alias("next_target_iops"),
         F.col("point_count").cast("bigint").alias("point_count"),
-        F.coalesce("no_peak", F.lit(False)).alias("no_peak"),
-        F.coalesce((F.col("floor_status") == "count_reached")
-                   | (F.col("floor_status").isin("plateau", "floor")
-                      & (F.col("chain_points") + before_chain >= min_count)), F.lit(False))
+        no_peak.alias("no_peak"),
+        F.coalesce((F.col("floor.status") == "count_reached")
+                   | (F.col("floor.status").isin("plateau", "floor")
+                      & (F.col("floor.chain_points") + before_chain >= min_count)), F.lit(False))
         .alias("low_range_unexplored"),
         (F.col("point_count") >= max_count).alias("budget_exhausted"))

@@ -28,15 +28,12 @@ def probe_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def saturation_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rounded peak and a load a few percent beyond it, per curve with a peak."""
-    runs = run_records(spark, data_dir)
-    return S.saturation_targets(S.probe_peaks(runs), runs, EXTRA_PCT)
+    return S.saturation_targets(run_records(spark, data_dir), EXTRA_PCT)
 
 
 def latency_floor_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each curve's halving-chain walk: plateau, floor, next halving or count reached."""
-    runs = run_records(spark, data_dir)
-    return S.latency_floor_search(runs, S.probe_peaks(runs), FLOOR_THRESHOLD_PCT, MIN_IOPS,
-                                  MIN_COUNT)
+    return S.latency_floor_search(run_records(spark, data_dir), FLOOR_THRESHOLD_PCT, MIN_IOPS, MIN_COUNT)
 
 
 def bisect_latency_gap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,20 +48,13 @@ def bisect_load_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def untried_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sweep rule's proposals that have not been tried on their curve."""
-    runs = run_records(spark, data_dir)
-    peaks = S.probe_peaks(runs)
-    return S.untried_candidates(
-        runs,
-        S.saturation_targets(peaks, runs, EXTRA_PCT),
-        S.latency_floor_search(runs, peaks, FLOOR_THRESHOLD_PCT, MIN_IOPS, MIN_COUNT),
-        S.bisect_latency_gap(runs, LATENCY_GAP_MS, MIN_COUNT, MAX_COUNT),
-        S.bisect_load_gap(runs, MIN_COUNT))
+    return S.untried_candidates(run_records(spark, data_dir), EXTRA_PCT, FLOOR_THRESHOLD_PCT, MIN_IOPS,
+                                LATENCY_GAP_MS, MIN_COUNT, MAX_COUNT)
 
 
 def incremental_sweep_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The incremental-mode load ladder of each curve with a peak, marking loads tried."""
-    runs = run_records(spark, data_dir)
-    return S.incremental_targets(S.probe_peaks(runs), runs, INCREMENTAL_START, INCREMENTAL_STEP)
+    return S.incremental_targets(run_records(spark, data_dir), INCREMENTAL_START, INCREMENTAL_STEP)
 
 
 def sweep_status(spark: SparkSession, data_dir: str) -> DataFrame:

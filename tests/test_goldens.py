@@ -96,15 +96,15 @@ def probe_runs(spark, peak, rest):
 
 def test_incremental_ladder(spark):
     runs = probe_runs(spark, 52340, [])
-    loads = S.incremental_targets(S.probe_peaks(runs), runs).orderBy("target_iops").collect()
+    loads = S.incremental_targets(runs).orderBy("target_iops").collect()
     assert [r.target_iops for r in loads] == list(range(10000, 70001, 10000))
 
 
 def test_saturation_targets(spark):
     runs = probe_runs(spark, 250000, [])
-    got = S.saturation_targets(S.probe_peaks(runs), runs).orderBy("step").collect()
+    got = S.saturation_targets(runs).orderBy("step").collect()
     assert [r.target_iops for r in got] == [250000, 262000]
-    assert S.saturation_targets(S.probe_peaks(runs), runs, extra_pct=0).count() == 1
+    assert S.saturation_targets(runs, extra_pct=0).count() == 1
 
 
 def test_halving_chain(spark):
@@ -115,19 +115,31 @@ def test_halving_chain(spark):
 def test_floor_search_stops_at_the_plateau(spark):
     runs = probe_runs(spark, 250000, [(250000, 249000, 8.0), (125000, 124000, 2.0),
                                       (62000, 61900, 1.0), (31000, 30900, 0.97)])
-    row = S.latency_floor_search(runs, S.probe_peaks(runs)).first()
+    row = S.latency_floor_search(runs).first()
     assert (row.status, row.target_iops, row.chain_points) == ("plateau", 31000, 3)
 
 
 def test_floor_search_names_the_next_halving(spark):
     runs = probe_runs(spark, 250000, [(250000, 249000, 8.0), (125000, 124000, 2.0)])
-    row = S.latency_floor_search(runs, S.probe_peaks(runs)).first()
+    row = S.latency_floor_search(runs).first()
     assert (row.status, row.target_iops) == ("next", 62000)
 
 
 def test_floor_search_without_measured_peak_gives_no_row(spark):
     runs = probe_runs(spark, 250000, [(125000, 124000, 2.0)])
-    assert S.latency_floor_search(runs, S.probe_peaks(runs)).count() == 0
+    assert S.latency_floor_search(runs).count() == 0
+
+
+def test_floor_search_ends_where_the_chain_repeats(spark):
+    runs = probe_runs(spark, 250000, [(250000, 249000, 8.0), (125000, 124000, 2.0), (62000, 61900, 1.0)])
+    row = S.latency_floor_search(runs, min_iops=62000).first()
+    assert (row.status, row.target_iops, row.chain_points) == ("floor", 62000, 3)
+
+
+def test_floor_search_stops_when_the_curve_has_enough_points(spark):
+    runs = probe_runs(spark, 250000, [(250000, 249000, 8.0), (125000, 124000, 2.0)])
+    row = S.latency_floor_search(runs, min_count=2).first()
+    assert (row.status, row.target_iops, row.chain_points) == ("count_reached", 62000, 1)
 
 
 def rising_runs(spark):
@@ -180,13 +192,23 @@ def test_sweep_status_follows_the_sweep_order(spark):
     assert status_of(spark, after_saturation)[:2] == ("floor", 125000)
 
 
+def test_sweep_status_bisects_after_the_plateau(spark):
+    measured = [(1, None, 250000, 9.0), (2, 250000, 249000, 8.0)]
+    # The largest latency jump lies between the two lower loads.
+    assert status_of(spark, measured + [(3, 262000, 250500, 7.9), (4, 125000, 124000, 7.7)])[:2] == \
+        ("latency_gap", 186000)
+    # The largest jump lies at the top, where its middle rounds to a load already tried.
+    assert status_of(spark, measured + [(3, 262000, 250500, 9.0), (4, 125000, 124000, 7.9)])[:2] == \
+        ("load_gap", 186000)
+
+
 def test_a_plateau_found_by_the_tenth_point_leaves_the_low_range_unexplored(spark):
     # Max probe, peak, the load beyond it, then halvings whose latency falls until the last.
     rows = [(1, None, 250000, 9.0), (2, 250000, 249000, 8.0), (3, 262000, 250500, 9.0)]
     halvings = [125000, 62000, 31000, 16000, 8000, 4000, 2000]
     latency = [4.0, 3.0, 2.0, 1.0, 0.5, 0.25, 0.25]
     rows += [(4 + i, t, t - 10, latency[i]) for i, t in enumerate(halvings)]
-    chain = S.latency_floor_search(runs_df(spark, rows), S.probe_peaks(runs_df(spark, rows))).first()
+    chain = S.latency_floor_search(runs_df(spark, rows)).first()
     assert (chain.status, chain.target_iops, chain.chain_points) == ("plateau", 2000, 7), chain
     assert status_of(spark, rows)[3]
     # One halving fewer: the plateau is the ninth point.
