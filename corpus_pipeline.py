@@ -33,10 +33,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document of smallest id from each group of near copies; one row of it if it repeats."""
+    """The document of smallest id from each group of near copies; one row of it if it repeats.
+
+    Documents without an id can't stand for a group, so they stay, but for exact repeats of a text.
+    """
     groups = simhash.near_duplicates(docs)
     kept = groups.where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    unnamed = docs.where("doc_id IS NULL").dropDuplicates(["text"])
+    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns).unionAll(unnamed)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -142,8 +142,10 @@ def fit_languages(docs: DataFrame, vocabulary: str, rows: int = TRAINING_ROWS) -
         return None
     languages = sorted(sizes)
     share = F.create_map(*(F.lit(v) for k in languages for v in (k, min(1.0, rows / len(sizes) / sizes[k]))))
-    # A hash of the text picks the sample, so that reruns learn the same.
-    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20)).select("lang", "text")
+    # A hash of the text picks the sample, so that reruns learn the same. Copies share that hash, so a
+    # text counts once: many copies of one neither outgrow the sample nor outweigh the others.
+    chosen = (labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
+              .select("lang", "text").distinct())
 
     def words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in batches:
