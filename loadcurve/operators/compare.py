@@ -7,10 +7,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadcurve.operators.curves import latency_cutoffs
+from loadcurve.operators.curves import latency_cutoffs, scenario_summary, unpivot_cutoffs
 from loadcurve.schemas import CURVE_KEY, THRESHOLDS_MS, TRIPLE_KEY
 
 
@@ -72,3 +72,45 @@ def comparison_rows(points: DataFrame, systems: DataFrame,
         F.lit(None).cast("bigint").alias("target_iops"),
         F.col("cutoff_iops").alias("iops"), F.col("threshold_ms").alias("resp_time"))
     return actual.unionByName(cutoffs)
+
+
+def rank_systems(points: DataFrame, thresholds: Sequence[float] = THRESHOLDS_MS) -> DataFrame:
+    """Systems ranked by the load they carry at each latency, wherever two or more have points.
+
+    Rank 1 carries the most. A system that never meets a latency has no rank; `always_below` tells
+    whether that is because all its latencies lie below. `line_no` orders points of equal loads.
+    """
+    curves = scenario_summary(points, thresholds, tiebreak=("line_no",), peak_fields=(),
+                              along=("iops", "target_iops", "line_no"))
+    measured = curves.withColumn("systems", F.count("*").over(Window.partitionBy(*TRIPLE_KEY))).where("systems > 1")
+    cutoffs = unpivot_cutoffs(measured, thresholds, [*CURVE_KEY, "systems", "max_iops", "max_latency"])
+    most_first = Window.partitionBy(*TRIPLE_KEY, "threshold_ms").orderBy(F.desc_nulls_last("cutoff_iops"))
+    return cutoffs.select(
+        *TRIPLE_KEY, "threshold_ms", "system", "systems", "cutoff_iops",
+        F.when(F.col("cutoff_iops").isNotNull(), F.rank().over(most_first)).alias("load_rank"),
+        F.coalesce(F.col("max_latency") < F.col("threshold_ms"), F.lit(False)).alias("always_below"), "max_iops")
+
+
+def check_curves(expected: DataFrame, found: DataFrame) -> DataFrame:
+    """Finished curves held against the runs they should show: one row per curve with its status.
+
+    'missing' curves have no finished points and 'orphan' ones no runs; 'current' ones show exactly
+    the expected points, metrics within a relative 1e-9, and all others are 'stale'.
+    """
+    metrics = ("iops", "throughput", "resp_time")
+    point = [*CURVE_KEY, "target_iops", "run_ts"]
+    same = F.lit(True)
+    for m in metrics:
+        a, b = F.col(m), F.col(f"found_{m}")
+        close = F.abs(a - b) <= 1e-9 * F.greatest(F.abs(a), F.abs(b))
+        same = same & (a.eqNullSafe(b) | F.coalesce(close, F.lit(False)))
+    shown = found.select(*point, *(F.col(m).alias(f"found_{m}") for m in metrics), F.lit(True).alias("found"))
+    matched = (expected.select(*point, *metrics).join(shown, point, "left")
+               .groupBy(*point).agg(F.max(F.col("found").isNotNull() & same).alias("matched"))
+               .groupBy(*CURVE_KEY).agg(F.count("*").alias("expected_points"), F.count_if("matched").alias("matched_points")))
+    finished = found.groupBy(*CURVE_KEY).agg(F.count("*").alias("file_points"))
+    n, files, hits = (F.coalesce(c, F.lit(0)) for c in ("expected_points", "file_points", "matched_points"))
+    return matched.join(finished, list(CURVE_KEY), "full").select(
+        *CURVE_KEY, n.alias("expected_points"), files.alias("file_points"), hits.alias("matched_points"),
+        F.when(files == 0, "missing").when(n == 0, "orphan").when((n == files) & (n == hits), "current")
+        .otherwise("stale").alias("status"))

@@ -228,15 +228,16 @@ def scenario_summary(points: DataFrame, thresholds: Sequence[float] = THRESHOLDS
                      keys: Sequence[str] = CURVE_KEY,
                      tiebreak: Sequence[str] = ("run_ts", "run_id"),
                      peak_fields: Sequence[str] = ("run_id", "target_iops", "run_ts", "throughput"),
-                     ) -> DataFrame:
+                     along: Sequence[str] = ("iops", "target_iops")) -> DataFrame:
     """One row per curve with at least one point: cutoffs, peaks and the peak run's fields.
 
     A single pass: one shuffle on the curve key feeds a window that pairs each
     point of measured latency with the next such point, and one aggregate that
     computes every cutoff and peak together.  Points without a latency sort
-    last in the window, so they never pair with a measured point.
+    last in the window, so they never pair with a measured point.  `along` orders
+    the points of a curve.
     """
-    w = Window.partitionBy(*keys).orderBy("_no_latency", "iops", "target_iops")
+    w = Window.partitionBy(*keys).orderBy("_no_latency", *along)
     seg = (points.withColumn("_no_latency", F.col("resp_time").isNull())
            .select("*", F.lead("iops").over(w).alias("next_iops"),
                    F.lead("resp_time").over(w).alias("next_resp")))

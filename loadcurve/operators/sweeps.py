@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadcurve.functions import round_load
+from loadcurve.functions import parse_scenario, round_load
 from loadcurve.schemas import (
     COMPRESSION_RATIOS,
     CURVE_KEY,
@@ -263,6 +263,35 @@ def planned_workloads(systems: DataFrame, scenario_list: Sequence[str] = (), **p
                        F.row_number().over(order).alias("plan_no"))
 
 
+def next_measurements(systems: DataFrame, runs: DataFrame, keys: Sequence[str] = CURVE_KEY, **params) -> DataFrame:
+    """What each system should measure next, as the rows of a test plan in order.
+
+    A curve without a successful max probe owes that first, written as load 0. Every other curve gives
+    the loads that never succeeded and those that the sweep rules propose. `seq` runs through a
+    system's plan, one data profile after another; a plan holds what one system can measure serially.
+    """
+    probed = runs.where(F.col("is_max") & (F.col("iops") > 0)).select(*keys).distinct()
+    curves = spread_matrix(systems.select("system").distinct()).select(*keys).union(runs.select(*keys)).distinct()
+    owed = curves.join(probed, list(keys), "left_anti").select(*keys, F.lit(0).cast("bigint").alias("iops"))
+    failed = (runs.where(~F.col("is_max")).groupBy(*keys, "target_iops")
+              .agg(F.count_if(F.col("iops") > 0).alias("successes")).where("successes = 0").select(*keys, "target_iops"))
+    loads = (untried_candidates(runs, **params).select(*keys, "target_iops").union(failed).distinct()
+             .where("target_iops > 0").join(probed, list(keys), "left_semi"))
+    s = parse_scenario("scenario_name")
+    order = Window.partitionBy("system").orderBy(
+        "dedup_ratio", "compression_ratio", s["random_sequential"], s["block_size_kb"], s["read_ratio"].desc(),
+        "scenario_name", "iops")
+    return owed.union(loads).select("system", F.row_number().over(order).alias("seq"), "dedup_ratio", "compression_ratio",
+                                    F.col("scenario_name").alias("scenario"), "iops")
+
+
+def scenario_names() -> list[str]:
+    """The scenarios that the load tool has definitions for."""
+    return [f"{pattern}-bs{size}k-read{ratio}"
+            for pattern, sizes in (("rand", RANDOM_BLOCK_SIZES_KB), ("seq", SEQUENTIAL_BLOCK_SIZES_KB))
+            for size in sizes for ratio in READ_RATIOS]
+
+
 def campaign_progress(systems: DataFrame, runs: DataFrame, points: DataFrame,
                       keys: Sequence[str] = CURVE_KEY, **params) -> DataFrame:
     """Per system and planned curve: runs, clean points and status (not_started, failed_only, measured).

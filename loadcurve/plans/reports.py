@@ -27,7 +27,7 @@ from loadcurve.sources import archives as A
 from loadcurve.sources import runs as R
 from loadcurve.sources import telemetry as ST
 from loadcurve.sources.runs import tokens
-from loadcurve.sources.sinks import write_report
+from loadcurve.sources.sinks import new_version, publish, write_curves, write_report
 
 
 def read_curves(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,11 +69,12 @@ def system_points(spark: SparkSession, data_dir: str, measured_only: bool = True
     A system found in run_logs is live; a system only in the archived files
     contributes its read_curves points, with `measured_only` those that have a load.
     """
-    live = PC.clean_curves(spark, data_dir).select(*CURVE_KEY, "target_iops", "iops", "resp_time")
+    live = (PC.clean_curves(spark, data_dir)
+            .select(*CURVE_KEY, F.lit(None).cast("int").alias("line_no"), "target_iops", "iops", "resp_time"))
     live_systems = read_table(spark, data_dir, "run_logs").select("system").distinct()
     archived = (read_curves(spark, data_dir).where(F.col("iops").isNotNull() | F.lit(not measured_only))
                 .join(live_systems, "system", "left_anti")
-                .select(*CURVE_KEY, "target_iops", "iops", "resp_time"))
+                .select(*CURVE_KEY, "line_no", "target_iops", "iops", "resp_time"))
     return live.unionByName(archived)
 
 
@@ -108,6 +109,36 @@ def comparison_report(spark: SparkSession, data_dir: str,
                                chosen_systems(spark, data_dir, systems), THRESHOLDS_MS)
 
 
+def system_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All systems, live and archived, ranked by load at each latency on every scenario they share."""
+    return CMP.rank_systems(system_points(spark, data_dir), THRESHOLDS_MS)
+
+
+def write_repaired_curves(spark: SparkSession, runs: DataFrame, found: DataFrame, out_dir: str) -> DataFrame:
+    """Check finished curves against archived runs and write anew those missing or stale.
+
+    Each call writes a new version below `out_dir`: 'status', which is returned, and 'curves' with the
+    points of repaired curves, oldest run first. The archived files themselves are left alone.
+    """
+    points = C.clean_curves(runs, newest_first=[F.col("run_ts").desc()])
+    version = new_version()
+    checked = CMP.check_curves(points, found)
+    checked.write.parquet(f"{out_dir}/{version}/status")
+    status = spark.read.schema(checked.schema).parquet(f"{out_dir}/{version}/status")
+    broken = status.where("status IN ('missing', 'stale')")
+    write_curves(points.join(broken, list(CURVE_KEY), "left_semi")
+                 .select(*CURVE_KEY, "target_iops", "run_ts", "iops", "throughput", "resp_time"),
+                 f"{out_dir}/{version}/curves")
+    publish(spark, out_dir, version)
+    return status
+
+
+def repair_archived_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status of every archived system's finished curves; those missing or stale are written anew."""
+    return write_repaired_curves(spark, import_archived_runs(spark, data_dir), read_curves(spark, data_dir),
+                                 f"{work_dir(spark)}/repaired_curves/{data_key(data_dir)}")
+
+
 def chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data behind each curve's chart: actual points, cutoffs, guide lines and the fit."""
     points = PC.clean_curves(spark, data_dir)

@@ -7,10 +7,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadcurve.functions import parse_scenario
 from loadcurve.operators.ordering import previous_within
-
+from loadcurve.operators.sweeps import next_measurements, scenario_names
 from loadcurve.plans.curves import CURVE_CTES, run_records
-from loadcurve.session import read_table
+from loadcurve.session import data_key, read_table, work_dir
+from loadcurve.sources.sinks import new_version, publish
 from loadcurve.sources.testplans import read_test_plan as parse_plan
 
 PLAN_COLUMNS = ["plan_file", "system", "seq", "dedup_ratio", "compression_ratio",
@@ -60,6 +62,63 @@ def resume_test_plan(spark: SparkSession, data_dir: str,
                         since).select(*PLAN_COLUMNS)
 
 
+def run_definitions(plan: DataFrame) -> DataFrame:
+    """Plan rows as the load tool's run definitions, with a status that says which can run.
+
+    Rows without a data profile, a scenario the tool knows, or a load are set aside in that order of
+    reasons and carry no settings.
+    """
+    s = parse_scenario("scenario_name")
+    status = (F.when(F.col("dedup_ratio").isNull() | F.col("compression_ratio").isNull(), "no_profile")
+              .when(~F.coalesce(F.col("scenario_name").isin(scenario_names()), F.lit(False)), "undefined_scenario")
+              .when(F.col("is_max").isNull(), "no_load").otherwise("ready"))
+    settings = {"iorate": F.when(F.col("is_max"), "max").otherwise(F.col("target_iops").cast("string")),
+                "seekpct": F.when(s["random_sequential"] == "rand", 100).otherwise(0),
+                "xfersize_kb": s["block_size_kb"], "rdpct": s["read_ratio"]}
+    return (plan.withColumn("status", status)
+            .select("plan_file", "seq", "dedup_ratio", "compression_ratio", "scenario_name", "status",
+                    *(F.when(F.col("status") == "ready", c).alias(name) for name, c in settings.items())))
+
+
+def write_run_definitions(spark: SparkSession, plan: DataFrame, out_dir: str) -> DataFrame:
+    """Write run definitions as a new version below `out_dir`, and return them with the rows set aside.
+
+    'ready' has one folder of CSV files per plan file; taken in order of name, they hold the plan's
+    order, which is sorted in ranges as one plan may hold most rows. 'set_aside' has the other rows.
+    """
+    version, runs = new_version(), run_definitions(plan)
+    runs.write.parquet(f"{out_dir}/{version}/definitions")
+    stored = spark.read.schema(runs.schema).parquet(f"{out_dir}/{version}/definitions")
+    (stored.where("status = 'ready'").drop("status").orderBy("plan_file", "seq")
+     .write.partitionBy("plan_file").option("header", True).csv(f"{out_dir}/{version}/ready"))
+    (stored.where("status <> 'ready'").select("plan_file", "seq", "dedup_ratio", "compression_ratio", "scenario_name", "status")
+     .write.option("header", True).csv(f"{out_dir}/{version}/set_aside"))
+    publish(spark, out_dir, version)
+    return stored
+
+
+def compile_test_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run definitions of all landed test plans, written per plan file."""
+    return write_run_definitions(spark, read_test_plan(spark, data_dir),
+                                 f"{work_dir(spark)}/run_definitions/{data_key(data_dir)}")
+
+
+def write_plans(spark: SparkSession, plan: DataFrame, out_dir: str) -> DataFrame:
+    """Write one plan CSV per system as a new version below `out_dir`, and return all plans' rows."""
+    version = new_version()
+    plan.write.parquet(f"{out_dir}/{version}/rows")
+    stored = spark.read.schema(plan.schema).parquet(f"{out_dir}/{version}/rows")
+    (stored.repartition("system").sortWithinPartitions("system", "seq").drop("seq")
+     .write.partitionBy("system").option("header", True).csv(f"{out_dir}/{version}/plans"))
+    publish(spark, out_dir, version)
+    return stored
+
+
+def next_test_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each live system's next test plan: probes owed, loads that never succeeded and loads the sweep proposes."""
+    plan = next_measurements(read_table(spark, data_dir, "run_logs"), run_records(spark, data_dir))
+    return write_plans(spark, plan, f"{work_dir(spark)}/next_plans/{data_key(data_dir)}")
+
 
 # Reference SQL (DuckDB) for the test-plan jobs; see loadcurve.plans.curves.
 def _int_sql(v: str) -> str:
