@@ -18,7 +18,7 @@ from loadcurve.plans.curves import CURVE_CTES
 from loadcurve.schemas import RUN_LOGS
 from loadcurve.session import data_key, work_dir
 from loadcurve.sources import runs as R
-from loadcurve.streaming.tables import file_stream, read_latest, run_until_caught_up, write_delta
+from loadcurve.streaming.tables import LAYOUT, UpsertTable, file_stream, run_until_caught_up, stored_batch
 
 STREAM_RUN_COLUMNS = [
     ("run_id", T.LongType()), ("system", T.StringType()), ("dedup_ratio", T.IntegerType()),
@@ -44,8 +44,17 @@ def latest_landing_stream(landings: DataFrame) -> DataFrame:
             .select("run_id", "_l.*"))
 
 
-def upsert_runs(latest: DataFrame, out_dir: str, batch_id: int) -> None:
+def run_table(out_dir: str) -> UpsertTable:
+    return UpsertTable(f"{out_dir}/runs", ["run_id"], RUN_TABLE)
+
+
+def set_aside_table(out_dir: str) -> UpsertTable:
+    return UpsertTable(f"{out_dir}/set_aside", ["run_id"], SET_ASIDE)
+
+
+def upsert_runs(spark: SparkSession, latest: DataFrame, out_dir: str, batch_id: int) -> None:
     """Write the new state of the runs in `latest` to the run and set-aside tables."""
+    latest = stored_batch(spark, latest, f"{out_dir}/landings", batch_id)
     found = R.discover_runs(latest)
     records = R.run_records(latest)
     runs = (found.select("run_id", (F.col("status") == "current").alias("live"))
@@ -53,8 +62,8 @@ def upsert_runs(latest: DataFrame, out_dir: str, batch_id: int) -> None:
             .select(*[n for n, _ in STREAM_RUN_COLUMNS], "live"))
     aside = found.select("run_id", "system", "run_path", F.col("status").alias("reason"),
                          (F.col("status") != "current").alias("live"))
-    write_delta(runs, f"{out_dir}/runs", batch_id)
-    write_delta(aside, f"{out_dir}/set_aside", batch_id)
+    run_table(out_dir).upsert(spark, runs, batch_id)
+    set_aside_table(out_dir).upsert(spark, aside, batch_id)
 
 
 def start_run_records_stream(spark: SparkSession, source: str, out_dir: str,
@@ -63,7 +72,7 @@ def start_run_records_stream(spark: SparkSession, source: str, out_dir: str,
     landings = file_stream(spark, source, RUN_LOGS, max_files_per_trigger)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert_runs(batch, out_dir, batch_id)
+        upsert_runs(spark, batch, out_dir, batch_id)
 
     return (latest_landing_stream(landings).writeStream.outputMode("update")
             .foreachBatch(each_batch)
@@ -73,17 +82,17 @@ def start_run_records_stream(spark: SparkSession, source: str, out_dir: str,
 
 def read_run_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """The run table as of the last completed batch."""
-    return read_latest(spark, f"{out_dir}/runs", ["run_id"], RUN_TABLE)
+    return run_table(out_dir).read(spark)
 
 
 def read_set_aside(spark: SparkSession, out_dir: str) -> DataFrame:
     """Run folders whose latest landing breaks the layout, with the reason."""
-    return read_latest(spark, f"{out_dir}/set_aside", ["run_id"], SET_ASIDE)
+    return set_aside_table(out_dir).read(spark)
 
 
 def run_records_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run records built by the stream over the landed run_logs, resumed from its checkpoint."""
-    out_dir = f"{work_dir(spark)}/streams/run_records/{data_key(data_dir)}"
+    out_dir = f"{work_dir(spark)}/streams/run_records/{LAYOUT}/{data_key(data_dir)}"
     run_until_caught_up(start_run_records_stream(spark, f"{data_dir}/run_logs.parquet", out_dir))
     return read_run_table(spark, out_dir)
 

@@ -1,25 +1,24 @@
 """Curve summaries kept current as run directories land.
 
-Each micro-batch goes through four steps:
-
-1. Store the batch in a landing table before anything is summarised. The table is partitioned
-   by a hash bucket of run_id, one folder per batch, overwritten on replay.
-2. Read every stored landing of the batch's runs, pruning the table to the touched run buckets.
-   From these, derive each run's new record and every curve the run ever belonged to, which
-   includes a curve that a re-landed run has left.
-3. Upsert the runs' membership in those curves into a run-state table partitioned by a hash
-   bucket of the curve. A row leaving a curve becomes a deletion row.
-4. Recompute only the touched curves from the run-state rows of their curve buckets, and
-   upsert them into the summary table. A curve left without points gets a deletion row.
-
-The touched-bucket lists hold at most BUCKETS small integers, a proven bound, so they are
-fetched and used as partition filters that Spark prunes at planning time. There is no
-watermark: a late retest or re-landing simply touches its curve again.
+The stream's state holds each run's latest landing and every curve the run ever
+belonged to, so a batch brings only the runs it changed and no earlier landing is
+read again.  Each micro-batch then goes through three steps:
+
+1. Store the changed runs before anything is summarised.
+2. Upsert each run's record into the run table, once for every curve it ever
+   belonged to.  In a curve that a re-landed run has left, its row is a deletion.
+3. Recompute only the touched curves from the run table and upsert their
+   summaries.  A curve left without points gets a deletion row.
+
+The run table is split by a hash bucket of the curve.  The touched buckets are at
+most BUCKETS small integers, a proven bound, so they are fetched and used as a
+partition filter that Spark prunes at planning time.  There is no watermark: a late
+retest or re-landing simply touches its curve again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,12 +28,10 @@ from loadcurve.plans.curves import CURVE_CTES, summarise
 from loadcurve.schemas import CURVE_KEY, RUN_LOGS
 from loadcurve.session import data_key, work_dir
 from loadcurve.sources import runs as R
-from loadcurve.streaming.tables import file_stream, read_latest, run_until_caught_up, write_delta
+from loadcurve.streaming.tables import LAYOUT, UpsertTable, file_stream, run_until_caught_up, stored_batch
 
-# Hash buckets of the landing and run-state tables.
+# Hash buckets of the run table.
 BUCKETS = 64
-# Version of the table layout under the working folder; state of another layout is not reused.
-LAYOUT = "bucketed-v2"
 
 SUMMARY_COLUMNS = [
     ("system", T.StringType()), ("dedup_ratio", T.IntegerType()),
@@ -50,54 +47,45 @@ SUMMARY_TABLE = T.StructType([T.StructField(n, t) for n, t in SUMMARY_COLUMNS]
 KEY_FIELDS = [T.StructField("dedup_ratio", T.IntegerType()),
               T.StructField("compression_ratio", T.IntegerType()),
               T.StructField("scenario_name", T.StringType())]
-LANDING = T.StructType([*RUN_LOGS.fields, *KEY_FIELDS,
-                        T.StructField("batch_id", T.LongType()),
-                        T.StructField("run_bucket", T.IntegerType())])
 RECORD_FIELDS = ["target_iops", "is_max", "run_ts", "iops", "throughput", "resp_time"]
 RUN_STATE = T.StructType([
     T.StructField("run_id", T.LongType()), T.StructField("system", T.StringType()), *KEY_FIELDS,
     T.StructField("target_iops", T.LongType()), T.StructField("is_max", T.BooleanType()),
     T.StructField("run_ts", T.TimestampNTZType()), T.StructField("iops", T.DoubleType()),
     T.StructField("throughput", T.DoubleType()), T.StructField("resp_time", T.DoubleType()),
-    T.StructField("live", T.BooleanType()), T.StructField("batch_id", T.LongType()),
-    T.StructField("curve_bucket", T.IntegerType())])
-
-
-def run_bucket(run_id: str = "run_id") -> F.Column:
-    return F.pmod(F.xxhash64(run_id), F.lit(BUCKETS)).cast("int")
+    T.StructField("live", T.BooleanType()), T.StructField("curve_bucket", T.IntegerType())])
 
 
 def curve_bucket() -> F.Column:
     return F.pmod(F.xxhash64(*CURVE_KEY), F.lit(BUCKETS)).cast("int")
 
 
-def keyed_landings(batch: DataFrame) -> DataFrame:
-    """Landings with their curve key decoded once (NULL when the path breaks the layout)."""
-    p = parse_run_path("run_path")
-    return batch.select(*[f.name for f in RUN_LOGS.fields],
-                        p.getField("dedup_ratio").alias("dedup_ratio"),
-                        p.getField("compression_ratio").alias("compression_ratio"),
-                        p.getField("scenario_name").alias("scenario_name"),
-                        run_bucket().alias("run_bucket"))
-
-
-def run_states(history: DataFrame) -> DataFrame:
-    """For each run in `history` (all its landings) and each curve it ever belonged to:
-    its record, live only in the curve of its latest landing when that landing is valid."""
-    raw = [f.name for f in RUN_LOGS.fields]
-    records = R.run_records(history.select(*raw)).select("run_id", *CURVE_KEY, *RECORD_FIELDS)
-    member_of = (history.where(F.col("scenario_name").isNotNull())
-                 .select("run_id", *CURVE_KEY).distinct())
-    return (member_of.join(records, ["run_id", *CURVE_KEY], "left")
-            .withColumn("live", F.col("run_ts").isNotNull()))
+def run_table(out_dir: str) -> UpsertTable:
+    return UpsertTable(f"{out_dir}/runs", ["run_id", *CURVE_KEY], RUN_STATE, partition_by=["curve_bucket"])
 
 
-def live_runs(run_state: DataFrame) -> DataFrame:
-    """Resolve the run-state table: each (run, curve)'s newest row, live rows only."""
-    w = Window.partitionBy("run_id", *CURVE_KEY).orderBy(F.col("batch_id").desc())
-    return (run_state.withColumn("_newest", F.row_number().over(w))
-            .where((F.col("_newest") == 1) & F.col("live"))
-            .drop("_newest", "live", "batch_id", "curve_bucket"))
+def summary_table(out_dir: str) -> UpsertTable:
+    return UpsertTable(f"{out_dir}/summaries", CURVE_KEY, SUMMARY_TABLE)
+
+
+def changed_runs(landings: DataFrame) -> DataFrame:
+    """Aggregate of a stream of landings: each run's latest landing, and the `curves` it ever belonged to."""
+    p = parse_run_path("run_path")
+    curve = F.struct("system", *(p.getField(c).alias(c) for c in CURVE_KEY if c != "system"))
+    latest = F.struct(*(c for c in landings.columns if c != "run_id"))
+    return (landings.groupBy("run_id")
+            .agg(F.max_by(latest, "landed_at").alias("_l"),
+                 F.collect_set(F.when(p.getField("valid"), curve)).alias("curves"))
+            .select("run_id", "_l.*", "curves"))
+
+
+def run_states(changed: DataFrame) -> DataFrame:
+    """For each changed run and each curve it ever belonged to: its record, live only in the curve
+    of its latest landing when that landing is valid."""
+    records = R.run_records(changed.drop("curves")).select("run_id", *CURVE_KEY, *RECORD_FIELDS)
+    member_of = changed.select("run_id", F.inline("curves"))
+    return (member_of.join(records, ["run_id", *CURVE_KEY], "left")
+            .withColumn("live", F.col("run_ts").isNotNull()).withColumn("curve_bucket", curve_bucket()))
 
 
 def summaries_for(curves: DataFrame, runs: DataFrame) -> DataFrame:
@@ -109,34 +97,16 @@ def summaries_for(curves: DataFrame, runs: DataFrame) -> DataFrame:
                     F.col("max_iops").isNotNull().alias("live")))
 
 
-def _buckets(df: DataFrame, column: str) -> list[int]:
-    """The distinct bucket numbers in `column`: at most BUCKETS values, used as a partition filter."""
-    return sorted(r[0] for r in df.select(column).distinct().collect())
-
-
-def refresh_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_dir: str) -> None:
-    """Store one landed batch and upsert the run states and summaries it touches."""
-    landings_path, states_path = f"{out_dir}/landings", f"{out_dir}/run_state"
-    keyed = keyed_landings(batch).persist()
-    try:
-        write_delta(keyed, landings_path, batch_id, ["run_bucket"])
-        store = (spark.read.schema(LANDING).option("basePath", landings_path)
-                 .parquet(f"{landings_path}/batch_id=*"))
-        history = (store.where(F.col("run_bucket").isin(_buckets(keyed, "run_bucket")))
-                   .join(keyed.select("run_id").distinct(), "run_id", "left_semi"))
-        states = run_states(history).withColumn("curve_bucket", curve_bucket()).persist()
-        try:
-            write_delta(states, states_path, batch_id, ["curve_bucket"])
-            curves = states.select(*CURVE_KEY).distinct()
-            stored_states = (spark.read.schema(RUN_STATE).option("basePath", states_path)
-                             .parquet(f"{states_path}/batch_id=*")
-                             .where(F.col("curve_bucket").isin(_buckets(states, "curve_bucket"))))
-            write_delta(summaries_for(curves, live_runs(stored_states)),
-                        f"{out_dir}/summaries", batch_id)
-        finally:
-            states.unpersist()
-    finally:
-        keyed.unpersist()
+def refresh_batch(spark: SparkSession, changed: DataFrame, batch_id: int, out_dir: str) -> None:
+    """Store the runs that a batch changed, then upsert their records and the summaries they touch."""
+    states = run_states(stored_batch(spark, changed, f"{out_dir}/landings", batch_id))
+    runs = run_table(out_dir)
+    runs.upsert(spark, states, batch_id)
+    stored = runs.rows(spark)
+    curves = stored.where(F.col("batch_id") == batch_id).select(*CURVE_KEY, "curve_bucket").distinct()
+    touched = sorted(r[0] for r in curves.select("curve_bucket").distinct().collect())
+    current = runs.resolve(stored.where(F.col("curve_bucket").isin(touched)))
+    summary_table(out_dir).upsert(spark, summaries_for(curves.drop("curve_bucket"), current), batch_id)
 
 
 def start_refresh_summaries(spark: SparkSession, source: str, out_dir: str,
@@ -147,14 +117,14 @@ def start_refresh_summaries(spark: SparkSession, source: str, out_dir: str,
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         refresh_batch(spark, batch, batch_id, out_dir)
 
-    return (landings.writeStream.foreachBatch(each_batch)
+    return (changed_runs(landings).writeStream.outputMode("update").foreachBatch(each_batch)
             .option("checkpointLocation", f"{out_dir}/checkpoint")
             .trigger(availableNow=True).start())
 
 
 def read_summaries(spark: SparkSession, out_dir: str) -> DataFrame:
     """The summary table as of the last completed batch."""
-    return read_latest(spark, f"{out_dir}/summaries", CURVE_KEY, SUMMARY_TABLE)
+    return summary_table(out_dir).read(spark)
 
 
 def refresh_summaries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,22 +1,36 @@
 """Stream plumbing: file-stream sources and replay-safe keyed upsert tables.
 
-An upsert table is a folder of per-batch deltas, '<path>/batch_id=<n>/'.  Each
-micro-batch writes the new state of every key it touched into its own batch
-folder, overwriting that folder, so replaying a batch after a failure rewrites
-the same rows and changes nothing.  Reading resolves each key to its row from
-the highest batch (merge on read); a row whose `live` flag is false is a
-deletion.
+An upsert table is a folder with one generation of rows in use.  A generation
+holds 'folded', each key's newest row when the generation began, and
+'batches/batch_id=<n>', the rows of each micro-batch since.  A micro-batch
+writes the new state of every key it touched into its own folder, overwriting
+that folder, so replaying a batch after a failure changes nothing.  Reading
+resolves each key to its newest row (merge on read); a row whose `live` flag is
+false is a deletion.
+
+Every FOLD_EVERY batches the table is folded into a new generation, which
+readers see once it is complete.  They therefore never read more than that many
+batches, however many have come.  Old generations are not deleted here.  Only
+the job that writes a table may fold it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
-from pyspark.errors import AnalysisException
+
+from loadcurve.sources.sinks import latest_version, new_version, publish
+
+# Batches after which a table is folded.
+FOLD_EVERY = 16
+# Version of the tables' layout under the working folder; state of another layout is not reused.
+LAYOUT = "folded-v3"
 
 
 def file_stream(spark: SparkSession, path: str, schema: T.StructType,
@@ -41,34 +55,82 @@ def _is_single_file(spark: SparkSession, path: str, schema: T.StructType) -> boo
     return len(files) == 1 and files[0].rstrip("/").endswith(path)
 
 
-def write_delta(df: DataFrame, path: str, batch_id: int,
-                partition_by: Sequence[str] = ()) -> None:
-    """Write one batch's rows as '<path>/batch_id=<batch_id>', replacing a previous attempt."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{path}/batch_id={batch_id}")
+def stored_batch(spark: SparkSession, batch: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """Write a micro-batch to a folder of its own and read it back.
+
+    What is derived from the batch then reads those rows, however often it needs
+    them, and the stream's own plan runs once.
+    """
+    target = f"{path}/batch_id={batch_id}"
+    batch.write.mode("overwrite").parquet(target)
+    return spark.read.schema(batch.schema).parquet(target)
 
 
-def read_latest(spark: SparkSession, path: str, keys: Sequence[str],
-                schema: T.StructType) -> DataFrame:
-    """Resolve an upsert table: each key's row from its highest batch, live rows only.
+@dataclass(frozen=True)
+class UpsertTable:
+    """A keyed table below `path` whose rows are replaced batch by batch.
 
-    Before the first batch lands the table is empty with the given schema.
+    `schema` includes the boolean `live`.  A key's newest row is the one with the
+    greatest `newest_by` columns, then of the latest batch.  `partition_by`
+    splits the files, so that readers filtering on it skip the others.
     """
-    fields = [*schema.fields, T.StructField("batch_id", T.LongType())]
-    full = T.StructType(fields)
-    names = [f.name for f in schema.fields if f.name != "live"]
-    try:
-        deltas = spark.read.schema(full).option("basePath", path).parquet(path)
-    except AnalysisException as e:
-        if e.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema).select(*names)
-    w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return (deltas.withColumn("_newest", F.row_number().over(w))
-            .where((F.col("_newest") == 1) & F.col("live"))
-            .select(*names))
+
+    path: str
+    keys: Sequence[str]
+    schema: T.StructType
+    newest_by: Sequence[str] = ()
+    partition_by: Sequence[str] = field(default=())
+
+    def rows(self, spark: SparkSession) -> DataFrame:
+        """Every row of the generation in use, with its batch_id (-1 for folded rows)."""
+        generation = latest_version(spark, self.path)
+        since = self._read(spark, f"{generation or f'{self.path}/first'}/batches",
+                           T.StructType([*self.schema.fields, T.StructField("batch_id", T.LongType())]))
+        if generation is None:
+            return since
+        folded = self._read(spark, f"{generation}/folded", self.schema)
+        return folded.withColumn("batch_id", F.lit(-1).cast("bigint")).unionByName(since)
+
+    @staticmethod
+    def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+        try:
+            return spark.read.schema(schema).parquet(path).select(*schema.names)
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return spark.createDataFrame([], schema)
+
+    def resolve(self, rows: DataFrame) -> DataFrame:
+        """Each key's newest row, deleted keys left out."""
+        w = Window.partitionBy(*self.keys).orderBy(*(F.desc(c) for c in [*self.newest_by, "batch_id"]))
+        return (rows.withColumn("_newest", F.row_number().over(w))
+                .where((F.col("_newest") == 1) & F.col("live"))
+                .select(*self.schema.names))
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The table as of the last completed batch; empty before the first."""
+        return self.resolve(self.rows(spark)).drop("live", *self.partition_by)
+
+    def upsert(self, spark: SparkSession, rows: DataFrame, batch_id: int) -> None:
+        """Write one batch's rows, replacing a previous attempt at the same batch."""
+        if batch_id and batch_id % FOLD_EVERY == 0:
+            self.fold(spark)
+        generation = latest_version(spark, self.path) or f"{self.path}/first"
+        self._write(rows, f"{generation}/batches/batch_id={batch_id}")
+
+    def fold(self, spark: SparkSession) -> None:
+        """Begin a new generation from each key's newest row."""
+        version = new_version()
+        self._write(self.resolve(self.rows(spark)), f"{self.path}/{version}/folded")
+        publish(spark, self.path, version)
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        rows = rows.select(*self.schema.names)
+        if self.partition_by:
+            # One file a part, and several for a part too large for one task.
+            rows = rows.hint("rebalance", *self.partition_by)
+        writer = rows.write.mode("overwrite")
+        (writer.partitionBy(*self.partition_by) if self.partition_by else writer).parquet(path)
 
 
 def run_until_caught_up(query: StreamingQuery) -> None:

@@ -19,7 +19,7 @@ from loadcurve.schemas import NODE_LINES, NODE_METRICS
 from loadcurve.plans.telemetry import NODE_AVERAGES_SQL
 from loadcurve.session import data_key, work_dir
 from loadcurve.sources.telemetry import node_columns, node_id
-from loadcurve.streaming.tables import file_stream, read_latest, run_until_caught_up, write_delta
+from loadcurve.streaming.tables import LAYOUT, UpsertTable, file_stream, run_until_caught_up
 
 MEANS_TABLE = T.StructType(
     [T.StructField("run_id", T.LongType()), T.StructField("node", T.StringType())]
@@ -37,13 +37,17 @@ def node_means_stream(lines: DataFrame) -> DataFrame:
     return node_means_wide(samples)
 
 
+def means_table(out_dir: str) -> UpsertTable:
+    return UpsertTable(f"{out_dir}/means", ["run_id", "node"], MEANS_TABLE)
+
+
 def start_node_averages_stream(spark: SparkSession, source: str, out_dir: str,
                                max_files_per_trigger: int | None = None):
     """Start the stream over node_lines files under `source`; state and table under out_dir."""
     lines = file_stream(spark, source, NODE_LINES, max_files_per_trigger)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        write_delta(batch.withColumn("live", F.lit(True)), f"{out_dir}/means", batch_id)
+        means_table(out_dir).upsert(spark, batch.withColumn("live", F.lit(True)), batch_id)
 
     return (node_means_stream(lines).writeStream.outputMode("update")
             .foreachBatch(each_batch)
@@ -53,7 +57,7 @@ def start_node_averages_stream(spark: SparkSession, source: str, out_dir: str,
 
 def read_node_averages(spark: SparkSession, out_dir: str) -> DataFrame:
     """Long form (run_id, node, metric, mean_value, active_samples) as of the last batch."""
-    wide = read_latest(spark, f"{out_dir}/means", ["run_id", "node"], MEANS_TABLE)
+    wide = means_table(out_dir).read(spark)
     pairs = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("mean_value"))
                       for m in NODE_METRICS])
     return wide.select("run_id", "node", F.inline(pairs), "active_samples")
@@ -61,7 +65,7 @@ def read_node_averages(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def node_averages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-node means maintained by the stream over the landed node_lines."""
-    out_dir = f"{work_dir(spark)}/streams/node_averages/{data_key(data_dir)}"
+    out_dir = f"{work_dir(spark)}/streams/node_averages/{LAYOUT}/{data_key(data_dir)}"
     run_until_caught_up(start_node_averages_stream(spark, f"{data_dir}/node_lines.parquet",
                                                    out_dir))
     return read_node_averages(spark, out_dir)

@@ -5,14 +5,15 @@ from __future__ import annotations
 import pytest
 
 from loadcurve.plans import curves, fitting, reports, sweeps, telemetry, testplans
+from loadcurve.streaming import landings
 from loadcurve.streaming import runs as run_stream
 from loadcurve.streaming import summaries as summary_stream
 from loadcurve.streaming import telemetry as telemetry_stream
 from tests.helpers import assert_same_rows, data_dirs, duck
 
 JOBS = {name: (getattr(module, name), sql)
-        for module in (curves, telemetry, sweeps, testplans, reports, fitting, run_stream,
-                       summary_stream, telemetry_stream)
+        for module in (curves, telemetry, sweeps, testplans, reports, fitting, landings,
+                       run_stream, summary_stream, telemetry_stream)
         for name, sql in module.REFERENCE_SQL.items()}
 
 

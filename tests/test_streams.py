@@ -13,10 +13,12 @@ import pyarrow.parquet as pq
 from loadcurve.operators.curves import clean_curves
 from loadcurve.operators.telemetry import node_averages
 from loadcurve.plans.curves import summarise
-from loadcurve.sources.runs import run_records
+from loadcurve.sources.runs import latest_landings, run_records
 from loadcurve.sources.telemetry import parse_node_samples
+from loadcurve.streaming import landings as LS
 from loadcurve.streaming import runs as RS
 from loadcurve.streaming import summaries as SS
+from loadcurve.streaming import tables
 from loadcurve.streaming import telemetry as TS
 from tests.helpers import assert_same_rows, data_root
 
@@ -68,9 +70,9 @@ def test_run_records_stream_equals_batch_after_restart(spark):
     RS.run_until_caught_up(RS.start_run_records_stream(spark, f"{folder}/landing", out, 1))
     land(pieces[2:], folder, 2)
     RS.run_until_caught_up(RS.start_run_records_stream(spark, f"{folder}/landing", out, 1))
-    batches_before = sorted(os.listdir(f"{out}/runs"))
+    batches_before = sorted(os.listdir(f"{out}/landings"))
     RS.run_until_caught_up(RS.start_run_records_stream(spark, f"{folder}/landing", out, 1))
-    assert sorted(os.listdir(f"{out}/runs")) == batches_before
+    assert sorted(os.listdir(f"{out}/landings")) == batches_before
     expected = (run_records(spark.read.parquet(f"{folder}/landing"))
                 .select(*[n for n, _ in RS.STREAM_RUN_COLUMNS]))
     assert_same_rows(RS.read_run_table(spark, out), expected.toPandas())
@@ -112,11 +114,46 @@ def test_replaying_a_batch_changes_nothing(spark):
     sf_dir = f"{data_root()}/sf0.001"
     batch = spark.read.parquet(f"{sf_dir}/run_logs.parquet")
     out = tempfile.mkdtemp(prefix="replay-")
-    SS.refresh_batch(spark, batch, 0, out)
+    SS.refresh_batch(spark, SS.changed_runs(batch), 0, out)
     first = SS.read_summaries(spark, out).toPandas()
-    SS.refresh_batch(spark, batch, 0, out)
+    SS.refresh_batch(spark, SS.changed_runs(batch), 0, out)
     assert_same_rows(SS.read_summaries(spark, out), first)
-    RS.upsert_runs(RS.latest_landing_stream(batch), out, 0)
+    RS.upsert_runs(spark, RS.latest_landing_stream(batch), out, 0)
     runs = RS.read_run_table(spark, out).toPandas()
-    RS.upsert_runs(RS.latest_landing_stream(batch), out, 0)
+    RS.upsert_runs(spark, RS.latest_landing_stream(batch), out, 0)
     assert_same_rows(RS.read_run_table(spark, out), runs)
+
+
+def test_compacted_landings_take_late_batches_in_any_order(spark, monkeypatch):
+    monkeypatch.setattr(tables, "FOLD_EVERY", 2)
+    folder = tempfile.mkdtemp(prefix="landing-store-")
+    out = os.path.join(folder, "out")
+    pieces = chunks(late_run_logs(f"{data_root()}/sf0.01"), 6)[::-1]  # newest landings come first
+    land(pieces[:4], folder, 0)
+    LS.run_until_caught_up(LS.start_landing_store(spark, f"{folder}/landing", out, 1))
+    LS.compact(spark, out)
+    few = len(LS.landing_table(out).rows(spark).inputFiles())
+    stored = LS.landing_table(out).read(spark).toPandas()
+    LS.compact(spark, out)
+    assert_same_rows(LS.landing_table(out).read(spark), stored)
+    land(pieces[4:], folder, 4)
+    LS.run_until_caught_up(LS.start_landing_store(spark, f"{folder}/landing", out, 1))
+    expected = latest_landings(spark.read.parquet(f"{folder}/landing")).toPandas()
+    assert_same_rows(LS.landing_table(out).read(spark), expected)
+    LS.compact(spark, out)
+    assert_same_rows(LS.landing_table(out).read(spark), expected)
+    assert len(LS.landing_table(out).rows(spark).inputFiles()) <= few <= 2
+
+
+def test_summaries_read_few_files_after_many_batches(spark, monkeypatch):
+    monkeypatch.setattr(tables, "FOLD_EVERY", 3)
+    folder = tempfile.mkdtemp(prefix="summary-folds-")
+    out, files = os.path.join(folder, "out"), []
+    table = late_run_logs(f"{data_root()}/sf0.001")
+    for i, piece in enumerate(chunks(table, 8)):
+        land([piece], folder, i)
+        SS.run_until_caught_up(SS.start_refresh_summaries(spark, f"{folder}/landing", out))
+        files.append(len(SS.summary_table(out).rows(spark).inputFiles()))
+    assert max(files[3:]) <= 4 and len(files) == 8  # the folded rows and up to three batches
+    batch = summarise(clean_curves(run_records(spark.read.parquet(f"{folder}/landing"))))
+    assert_same_rows(SS.read_summaries(spark, out), batch.select(*[f"`{n}`" for n, _ in SS.SUMMARY_COLUMNS]).toPandas())
