@@ -1,4 +1,4 @@
-"""Near-duplicate vectors: spherical k-means cells, blocked cosine products within cells."""
+"""Near-duplicate vectors: spherical k-means cells, blocked cosine products between cells in reach."""
 
 from __future__ import annotations
 
@@ -9,20 +9,20 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadcurve.llm.tables import connected_groups, split_large_groups, stored
+from loadcurve.llm.tables import connected_groups, stored
 from loadcurve.session import read_table
 
 THRESHOLD = 0.9
 # Cells follow the number of different vectors up to a bound, as every task holds all centres.
 VECTORS_PER_CELL = 1000
 MAX_CELLS = 4096
-# Nearest cells that each vector is compared in; pairs across a border meet in a second or third.
-REACH = 3
 # Most vectors that centres are fitted on, and rounds of fitting.
 SAMPLE = 50_000
 ROUNDS = 12
-# Most vectors of a cell that one task takes from one block.
+# Vectors of a block, about; larger cells make several blocks. Two blocks are compared at a time.
 BLOCK = 2000
+# Allowance for rounding when cells are ruled out.
+ROUNDING = 1e-9
 
 
 def unit_vector(v) -> bytes | None:
@@ -41,7 +41,7 @@ def fit_centres(vectors: np.ndarray, cells: int, rounds: int = ROUNDS, seed: int
     """Spherical k-means: unit centres that gather the vectors of largest cosine; empty cells stay."""
     centres = vectors[np.random.default_rng(seed).permutation(len(vectors))[:cells]].copy()
     for _ in range(rounds):
-        home = nearest_cells(vectors, centres, 1)[:, 0]
+        home = nearest_cells(vectors, centres)
         sums = np.zeros_like(centres)
         np.add.at(sums, home, vectors)
         size = np.sqrt((sums * sums).sum(axis=1, keepdims=True))
@@ -49,13 +49,25 @@ def fit_centres(vectors: np.ndarray, cells: int, rounds: int = ROUNDS, seed: int
     return centres
 
 
-def nearest_cells(vectors: np.ndarray, centres: np.ndarray, reach: int) -> np.ndarray:
-    """The `reach` cells of largest cosine for each vector, in no order."""
-    reach, found = min(reach, len(centres)), []
+def nearest_cells(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The cell of largest cosine for each vector."""
+    found = [(vectors[i:i + 1024] @ centres.T).argmax(axis=1) for i in range(0, len(vectors), 1024)]
+    return np.concatenate(found) if found else np.zeros(0, np.int64)
+
+
+def cells_in_reach(vectors: np.ndarray, cell: int, centres: np.ndarray, threshold: float) -> np.ndarray:
+    """All cells that can hold a vector linked to one of these unit vectors of `cell`.
+
+    The vectors of another cell lie beyond the plane halfway between both centres. A vector further
+    from that plane than the sine of the linking angle has no link there, so no link is left out.
+    """
+    furthest = np.sqrt(1 - threshold ** 2) if 0 < threshold < 1 else float(threshold <= 0)
+    limits = furthest * np.sqrt(((centres[cell] - centres) ** 2).sum(axis=1)) + ROUNDING
+    near = np.zeros(len(centres), bool)
     for i in range(0, len(vectors), 1024):
         cosines = vectors[i:i + 1024] @ centres.T
-        found.append(np.argpartition(-cosines, reach - 1, axis=1)[:, :reach])
-    return np.concatenate(found) if found else np.zeros((0, reach), np.int64)
+        near |= (cosines[:, [cell]] - cosines <= limits).any(axis=0)
+    return np.flatnonzero(near)
 
 
 def _fitted(vectors: np.ndarray, width: int) -> np.ndarray:
@@ -63,46 +75,58 @@ def _fitted(vectors: np.ndarray, width: int) -> np.ndarray:
     return np.pad(vectors[:, :width], ((0, 0), (0, max(0, width - vectors.shape[1]))))
 
 
-def compare_part(nodes, copies, cells, block, vectors, cell: int, low: int, high: int, threshold: float):
-    """Links and link counts among one part of a cell: (counts by row, link ends a, link ends b).
+def connecting_links(near: np.ndarray) -> tuple[list[int], list[int]]:
+    """Rows and columns of links that join whatever `near` joins, one for each row and column at most.
 
-    A pair that shares several cells counts in the smallest of them only. Links join whatever is
-    connected, one for each vector at most, so a dense group doesn't give all its pairs.
+    So a dense group doesn't give all its pairs.
     """
-    n = len(nodes)
-    linked, counts = np.zeros((n, n), bool), np.zeros(n, np.int64)
-    for i in range(0, n, 256):
-        near = vectors[i:i + 256] @ vectors.T >= threshold
-        near[np.arange(len(near)), np.arange(i, i + len(near))] = False
-        linked[i:i + 256] = near
-        x, y = np.nonzero(near & ((block[i:i + 256, None] != block) | (low == high)))
-        smaller = np.zeros(len(x), bool)
-        for k in range(cells.shape[1]):
-            other = cells[x + i, k]
-            smaller |= (other < cell) & (cells[y] == other[:, None]).any(axis=1)
-        np.add.at(counts, x[~smaller] + i, copies[y[~smaller]])
-    a, b, left = [], [], linked.any(axis=1)
-    for start in np.flatnonzero(left):
-        queue = [start] if left[start] else []
-        left[start] = False
+    rows, columns = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
+    near = near[np.ix_(rows, columns)]
+    sides, left = (near, np.ascontiguousarray(near.T)), (np.ones(len(rows), bool), np.ones(len(columns), bool))
+    ends: tuple[list[int], list[int]] = ([], [])
+    for start in range(len(rows)):
+        queue = [(0, start)] if left[0][start] else []
+        left[0][start] = False
         while queue:
-            at = queue.pop()
-            hit = np.flatnonzero(linked[at] & left)
-            left[hit] = False
-            a += [int(nodes[at])] * len(hit)
-            b += nodes[hit].tolist()
-            queue += hit.tolist()
-    return counts, a, b
+            side, at = queue.pop()
+            hit = np.flatnonzero(sides[side][at] & left[1 - side]).tolist()
+            left[1 - side][hit] = False
+            ends[side].extend([at] * len(hit))
+            ends[1 - side].extend(hit)
+            queue += [(1 - side, k) for k in hit]
+    return rows[ends[0]].tolist(), columns[ends[1]].tolist()
+
+
+def compare_blocks(one: tuple, other: tuple | None, threshold: float) -> pd.DataFrame:
+    """Links between two blocks, or within one if `other` is None. A block is (nodes, copies, vectors).
+
+    Rows with `n` above 0 say how many vectors of the other block node `a` links to; those with 0
+    are links that connect `a` and `b`.
+    """
+    nodes, copies, vectors = one
+    to_nodes, to_copies, to_vectors = other or one
+    near = vectors @ to_vectors.T >= threshold
+    if other is None:
+        near |= near.T
+        np.fill_diagonal(near, False)
+    x, y = np.nonzero(near)
+    ids, counts = nodes, np.bincount(x, to_copies[y], len(nodes))
+    if other is not None:
+        ids, counts = np.concatenate((nodes, to_nodes)), np.concatenate((counts, np.bincount(y, copies[x], len(to_nodes))))
+    some, (a, b) = counts > 0, connecting_links(near)
+    return pd.DataFrame({"a": np.concatenate((ids[some], nodes[a])), "b": np.concatenate((ids[some], to_nodes[b])),
+                         "n": np.concatenate((counts[some].astype(np.int64), np.zeros(len(a), np.int64)))})
 
 
 def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
-                 threshold: float = THRESHOLD, reach: int = REACH) -> DataFrame:
+                 threshold: float = THRESHOLD) -> DataFrame:
     """One row per vector: how many others it links to, its group's smallest id and whether it is kept.
 
-    Equal vectors are one node with a number of copies. Nodes are compared within their `reach`
-    nearest cells; links found have a cosine of `threshold` or more in double precision, and few
-    links are missed (tests hold the recall against all pairs). Null and zero vectors, and those
-    with null or non-finite components, link to nothing; vectors of different lengths never link.
+    Equal vectors are one node with a number of copies. Two vectors link if their cosine in double
+    precision is `threshold` or more, and all links are found: cells only rule out blocks that can't
+    link. Where vectors don't gather around centres few are ruled out, and time grows with the square
+    of their number. Null and zero vectors, and those with null or non-finite components, link to
+    nothing; vectors of different lengths never link.
     """
     spark = vectors.sparkSession
 
@@ -125,32 +149,51 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
               else np.ones((1, width)))
     centres = spark.sparkContext.broadcast(fit_centres(sample, cells))
 
+    def matrix(vectors) -> np.ndarray:
+        return np.concatenate([_fitted(np.frombuffer(v)[None], width) for v in vectors])
+
     def placed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             if len(rows):
-                own = np.concatenate([_fitted(np.frombuffer(v)[None], width) for v in rows["vector"]])
-                yield rows.assign(cells=nearest_cells(own, centres.value, reach).tolist())
+                yield rows.assign(cell=nearest_cells(matrix(rows["vector"]), centres.value))
+
+    def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            yield pd.DataFrame({
+                "cell": rows["cell"],
+                "reach": [cells_in_reach(matrix(v), c, centres.value, threshold) for c, v in zip(rows["cell"], rows["vector"])],
+                "nodes": [np.asarray(ids, np.int64).tobytes() for ids in rows["node"]],
+                "copies": [np.asarray(n, np.int64).tobytes() for n in rows["copies"]],
+                "vectors": [b"".join(v) for v in rows["vector"]]})
 
     def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for parts in batches:
-            for cell, low, high, members in zip(parts["cell"], parts["low"], parts["high"], parts["members"]):
-                ids, copies, block = (np.array([m[k] for m in members], np.int64) for k in ("node", "copies", "block"))
-                own = np.frombuffer(b"".join(m["vector"] for m in members)).reshape(len(members), -1)
-                counts, a, b = compare_part(ids, copies, np.array([m["cells"] for m in members]), block, own,
-                                            cell, low, high, threshold)
-                some = counts > 0
-                yield pd.DataFrame({"a": np.concatenate((ids[some], np.array(a, np.int64))),
-                                    "b": np.concatenate((ids[some], np.array(b, np.int64))),
-                                    "n": np.concatenate((counts[some], np.zeros(len(a), np.int64)))})
-
-    spread = (nodes.select("node", "copies", "vector")
-              .mapInPandas(placed, "node long, copies long, vector binary, cells array<int>")
-              .withColumn("width", F.length("vector")).withColumn("cell", F.explode("cells")))
-    parts = (split_large_groups(stored(spread, "cells"), ["cell", "width"], "node", BLOCK)
-             .groupBy("cell", "width", "low", "high")
-             .agg(F.collect_list(F.struct("node", "copies", "block", "cells", "vector")).alias("members")))
-    # One part holds up to two blocks, so a task takes few parts at a time.
-    found = stored(parts.where(F.size("members") > 1).select("cell", "low", "high", "members")
+        def block(nodes: bytes, copies: bytes, vectors: bytes) -> tuple:
+            ids = np.frombuffer(nodes, np.int64)
+            return ids, np.frombuffer(copies, np.int64), np.frombuffer(vectors).reshape(len(ids), -1)
+
+        for pairs in batches:
+            for same, *parts in pairs.itertuples(index=False):
+                one, other = block(*parts[:3]), None if same else block(*parts[3:])
+                if same or one[2].shape[1] == other[2].shape[1]:
+                    yield compare_blocks(one, other, threshold)
+
+    homes = stored(nodes.select("node", "copies", "vector")
+                   .mapInPandas(placed, "node long, copies long, vector binary, cell int")
+                   .withColumn("width", F.length("vector")), "cells")
+    sizes = (homes.groupBy(F.col("cell").alias("cell_of"), F.col("width").alias("width_of"))
+             .agg(F.ceil(F.count("*") / BLOCK).alias("blocks")))
+    blocks = stored(homes.join(F.broadcast(sizes), (F.col("cell") == F.col("cell_of")) & (F.col("width") == F.col("width_of")))
+                    .groupBy("cell", "width", F.pmod(F.xxhash64("vector"), "blocks").alias("block"))
+                    .agg(F.collect_list(F.struct("node", "copies", "vector")).alias("members"))
+                    .select("cell", "members.node", "members.copies", "members.vector")
+                    .mapInPandas(packed, "cell int, reach array<int>, nodes binary, copies binary, vectors binary")
+                    .withColumn("number", F.monotonically_increasing_id()), "blocks")
+    # Pairs are made where they are compared: a block is read again for each, but never shuffled.
+    others = blocks.select(*(F.col(c).alias(f"to_{c}") for c in blocks.columns))
+    found = stored(blocks.join(others, (F.col("number") <= F.col("to_number")) & F.array_contains("reach", F.col("to_cell"))
+                               & F.array_contains("to_reach", F.col("cell")))
+                   .select((F.col("number") == F.col("to_number")).alias("same"), "nodes", "copies", "vectors",
+                           "to_nodes", "to_copies", "to_vectors")
                    .mapInPandas(compared, "a long, b long, n long"), "found")
     groups = connected_groups(found.where("n = 0"), F.col("a"), F.col("b"))
     counts = found.where("n > 0").groupBy(F.col("a").alias("counted")).agg(F.sum("n").alias("others"))

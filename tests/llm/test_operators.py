@@ -241,6 +241,22 @@ def test_vector_groups_equal_all_pairs(spark, monkeypatch):
         assert all((got[i].n_links, got[i].component_id, got[i].kept) == (0, i, True) for i in (52, 53, 60, 61, 62, 63))
 
 
+def test_vector_links_across_many_cells_equal_all_pairs(spark, monkeypatch):
+    # In four dimensions many of the 60 cells lie within the angle of a link.
+    vectors = np.random.default_rng(2).normal(size=(600, 4))
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    given = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    monkeypatch.setattr(embeddings, "VECTORS_PER_CELL", 10)
+    got = {r.vec_id: r.n_links for r in embeddings.near_vectors(given).collect()}
+    assert [got[i] for i in range(600)] == ((unit @ unit.T >= 0.9).sum(axis=1) - 1).tolist()
+
+
+def test_cells_out_of_reach_are_ruled_out():
+    centres = np.eye(3)
+    assert embeddings.cells_in_reach(np.array([[1.0, 0, 0]]), 0, centres, 0.9).tolist() == [0]
+    assert embeddings.cells_in_reach(np.array([[0.8, 0.6, 0]]), 0, centres, 0.9).tolist() == [0, 1]
+
+
 def test_text_counts():
     assert quality.text_counts(None) == (0,) * 8
     text = "a b c d e\na b c d e\n\n #x! É 12"
