@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable, Iterator
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
 from hashlib import sha256
 
 import numpy as np
@@ -13,7 +14,6 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadcurve.llm.tables import stored
 from loadcurve.llm.tokens import PieceEncoder
 from loadcurve.session import read_table
 
@@ -60,32 +60,37 @@ def chunks(raw: bytes) -> Iterator[bytes]:
             start = end
 
 
+def long_chunks(texts: Iterable[str | None]) -> Iterator[tuple[int, bytes]]:
+    """The chunks long enough to share, each with a code of 8 bytes."""
+    for text in texts:
+        for chunk in chunks((text or "").encode()):
+            if len(chunk) >= SHORTEST:
+                yield xxhash.xxh3_64_intdigest(chunk) - (1 << 63), chunk
+
+
 def shared_chunks(texts: DataFrame, most: int = DICTIONARY_CHUNKS) -> DataFrame:
     """The chunks that repeat most over all texts, `most` at the most: columns `chunk` and `n`.
 
-    A chunk is a candidate once it repeats within the rows of one task; counts are then summed over
-    all tasks. Only those candidates are shuffled.
+    All chunks are counted over all tasks by their codes; a second pass fetches the chosen ones.
     """
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        once: set[int] = set()
-        again: dict[bytes, int] = {}
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen: Counter = Counter()
+        for rows in batches:
+            seen.update(code for code, _ in long_chunks(rows["text"]))
+        yield pd.DataFrame({"code": np.array(list(seen), np.int64), "n": np.array(list(seen.values()), np.int64)})
+
+    best = (texts.mapInPandas(counted, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
+            .where("n > 1").orderBy(F.desc("n"), "code").limit(most).collect())
+    chosen = texts.sparkSession.sparkContext.broadcast({r["code"]: r["n"] for r in best})
+
+    def fetched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found: dict[bytes, int] = {}
         for rows in batches:
-            for text in rows["text"]:
-                for chunk in chunks((text or "").encode()):
-                    if len(chunk) < SHORTEST:
-                        continue
-                    code = xxhash.xxh3_64_intdigest(chunk)
-                    if code in once:
-                        again[chunk] = again.get(chunk, 1) + 1
-                    once.add(code)
-        yield pd.DataFrame({"chunk": list(again), "n": np.array(list(again.values()), np.int64)})
-
-    counted = stored(texts.mapInPandas(run, "chunk binary, n long").groupBy("chunk").agg(F.sum("n").alias("n"))
-                     .withColumn("code", F.xxhash64("chunk")), "chunks")
-    # Every task offers its best to the one that picks, so these are codes of 8 bytes, not chunks.
-    best = counted.select("n", "code").orderBy(F.desc("n"), "code").limit(most).select("code")
-    return counted.join(F.broadcast(best), "code", "left_semi").select("chunk", "n")
+            found.update((chunk, chosen.value[code]) for code, chunk in long_chunks(rows["text"]) if code in chosen.value)
+        yield pd.DataFrame({"chunk": list(found), "n": np.array(list(found.values()), np.int64)})
+
+    return texts.mapInPandas(fetched, "chunk binary, n long").distinct()
 
 
 class ChunkEncoder:

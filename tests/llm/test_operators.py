@@ -100,6 +100,13 @@ def test_shared_chunks_keep_ids_exact(spark, docs):
             assert r.tokens == library.encode(r.text or "", add_special_tokens=False).ids and r.n_tokens == len(r.tokens)
 
 
+def test_chunks_found_once_in_each_task_are_shared(spark):
+    text = " ".join(map(str, range(2000)))
+    found = chunks.shared_chunks(spark.range(0, 4, 1, 4).select(F.lit(text).alias("text"))).collect()
+    assert {bytes(r.chunk) for r in found} == {c for c in chunks.chunks(text.encode()) if len(c) >= chunks.SHORTEST}
+    assert {r.n for r in found} == {4}
+
+
 def test_chunks_join_to_the_text():
     for text in ("", "é" * 9000, prose(3, 4000, "fr"), "x" * 20_000):
         parts = list(chunks.chunks(text.encode()))
