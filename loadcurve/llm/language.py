@@ -18,8 +18,7 @@ from loadcurve.session import read_table
 # Labelled documents that the piece probabilities of all languages together are fitted on.
 TRAINING_ROWS = 3000
 ROUNDS = 3
-# Longest piece taken from the vocabulary, and longest stretch of letters scored in one run.
-PIECE_LETTERS = 8
+# Longest stretch of letters scored in one run.
 WORD_LETTERS = 32
 # Words a worker remembers, and words gathered before new ones are scored together.
 WORDS_KEPT = 300_000
@@ -34,7 +33,7 @@ def vocabulary_pieces(path: str) -> list[str]:
     """The different lower-case pieces of letters in a sentencepiece vocabulary, word-start marks removed."""
     model = SentencePieceProcessor(model_file=path)
     pieces = {model.id_to_piece(i).replace("▁", "").lower() for i in range(model.get_piece_size())}
-    return sorted(p for p in pieces if p.isalpha() and len(p) <= PIECE_LETTERS)
+    return sorted(p for p in pieces if p.isalpha())
 
 
 def letter_runs(text: str | None) -> list[str]:
@@ -58,6 +57,7 @@ class PieceModel:
         codes = np.array([self._code(p) for p in pieces], np.uint64)
         self.codes, first = np.unique(codes, return_index=True)
         self.languages = languages
+        self.longest = max(map(len, pieces), default=1)
         single = np.array([len(pieces[i]) == 1 for i in first], bool)
         # The last two rows stand for an unknown letter and for no piece.
         self.probs = np.full((len(self.codes) + 2, len(languages)), 1.0 / (len(self.codes) + 1))
@@ -66,7 +66,7 @@ class PieceModel:
 
     @staticmethod
     def _code(piece: str) -> int:
-        code = len(piece)
+        code = 1
         for ch in piece:
             code = (code * int(_BASE) + ord(ch)) % 2 ** 64
         return code
@@ -84,10 +84,9 @@ class PieceModel:
         letters[np.arange(width) < lengths[:, None]] = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), "<u4")
         steps = []
         for start in range(width):
-            for size in range(1, min(PIECE_LETTERS, width - start) + 1):
-                code = np.full(len(words), size, np.uint64)
-                for ch in range(start, start + size):
-                    code = code * _BASE + letters[:, ch]
+            code = np.ones(len(words), np.uint64)
+            for size in range(1, min(self.longest, width - start) + 1):
+                code = code * _BASE + letters[:, start + size - 1]
                 at = np.minimum(np.searchsorted(self.codes, code), len(self.codes) - 1)
                 none = len(self.codes) + (0 if size == 1 else 1)
                 row = np.where((self.codes[at] == code) & (start + size <= lengths), at, none)

@@ -228,6 +228,13 @@ def test_forward_algorithm_sums_all_segmentations():
     assert np.exp(model.word_scores(words)[:, 0]) == pytest.approx([ways(w) for w in words])
 
 
+def test_long_pieces_of_the_vocabulary_count():
+    assert max(map(len, language.vocabulary_pieces(tokenizer("piece_bpe_32k.model")))) == 16
+    word = "abcdefghijkl"
+    with_word, without = (language.PieceModel([*word, last], ["x"]) for last in (word, "zz"))
+    assert with_word.word_scores([word])[0, 0] > without.word_scores([word])[0, 0] + 1
+
+
 def test_vector_groups_equal_all_pairs(spark, monkeypatch):
     pick = np.random.default_rng(1)
     base = pick.normal(size=(40, 16))
