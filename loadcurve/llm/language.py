@@ -18,10 +18,11 @@ from loadcurve.session import read_table
 # Labelled documents that the piece probabilities of all languages together are fitted on.
 TRAINING_ROWS = 3000
 ROUNDS = 3
-# Longest stretch of letters scored in one run.
-WORD_LETTERS = 32
-# Words a worker remembers, and words gathered before new ones are scored together.
-WORDS_KEPT = 300_000
+# Letters of the words scored at once, and letters after which their probabilities are scaled.
+BATCH_LETTERS = 1 << 18
+SCALED = 16
+# Letters of all words that a worker remembers, and words gathered before new ones are scored together.
+LETTERS_KEPT = 3_000_000
 GATHERED = 100_000
 UNKNOWN = "und"
 
@@ -37,11 +38,10 @@ def vocabulary_pieces(path: str) -> list[str]:
 
 
 def letter_runs(text: str | None) -> list[str]:
-    """The runs of letters of a whole text in lower case; very long runs are cut every 32 letters."""
+    """The runs of letters of a whole text in lower case, however long."""
     runs = _LETTERS.findall((text or "").lower())
-    if max(map(len, runs), default=0) > WORD_LETTERS or not all(map(str.isalpha, runs)):
-        runs = ["".join(filter(str.isalpha, r)) for r in runs]
-        runs = [r[i:i + WORD_LETTERS] for r in runs for i in range(0, len(r), WORD_LETTERS)]
+    if not all(map(str.isalpha, runs)):
+        runs = [r for run in runs if (r := "".join(filter(str.isalpha, run)))]
     return runs
 
 
@@ -76,56 +76,78 @@ class PieceModel:
         self.probs[-1] = 0
         self.probs[:-2] /= self.probs[:-2].sum(axis=0)
 
-    def _found(self, words: list[str]) -> tuple[np.ndarray, list[tuple[int, int, np.ndarray]]]:
-        """Lengths, and for each start and end the row of the piece between them in every word."""
+    def _found(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Lengths, and the row of the piece of each size at each letter: (letter, size, word)."""
         lengths = np.fromiter(map(len, words), np.int64, len(words))
         width = int(lengths.max(initial=0))
         letters = np.zeros((len(words), width), np.uint64)
         letters[np.arange(width) < lengths[:, None]] = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), "<u4")
-        steps = []
-        for start in range(width):
-            code = np.ones(len(words), np.uint64)
-            for size in range(1, min(self.longest, width - start) + 1):
-                code = code * _BASE + letters[:, start + size - 1]
-                at = np.minimum(np.searchsorted(self.codes, code), len(self.codes) - 1)
-                none = len(self.codes) + (0 if size == 1 else 1)
-                row = np.where((self.codes[at] == code) & (start + size <= lengths), at, none)
-                steps.append((start, start + size, np.where(start + size <= lengths, row, len(self.codes) + 1)))
-        return lengths, steps
-
-    def _forward(self, lengths: np.ndarray, steps) -> np.ndarray:
-        ways = np.zeros((int(lengths.max(initial=0)) + 1, len(lengths), len(self.languages)))
+        letters = np.ascontiguousarray(letters.T)
+        rows = np.full((width, self.longest, len(words)), len(self.codes) + 1, np.int32)
+        code = np.ones_like(letters)
+        for size in range(1, min(self.longest, width) + 1):
+            code = code[:width - size + 1] * _BASE + letters[size - 1:]
+            at = np.minimum(np.searchsorted(self.codes, code), len(self.codes) - 1)
+            none = len(self.codes) + (0 if size == 1 else 1)
+            inside = np.arange(size, width + 1)[:, None] <= lengths
+            rows[:len(code), size - 1] = np.where(inside, np.where(self.codes[at] == code, at, none), len(self.codes) + 1)
+        return lengths, rows
+
+    def _forward(self, rows: np.ndarray) -> np.ndarray:
+        """Log probability of the letters before each place, summed over all ways to cut them.
+
+        Only the places that a piece can reach are still open, so these are scaled up together from
+        time to time, and words of any length keep a probability above 0.
+        """
+        width, longest, n = rows.shape
+        ways = np.zeros((width + 1, n, len(self.languages)))
+        scale = np.zeros_like(ways)
         ways[0] = 1
-        for start, end, row in steps:
-            ways[end] += ways[start] * self.probs[row]
-        return ways
+        for start in range(width):
+            if start and start % SCALED == 0:
+                by = np.where(ways[start] > 0, ways[start], 1)
+                ways[start:start + longest] /= by
+                scale[start] = np.log(by)
+            room = min(longest, width - start)
+            ways[start + 1:start + 1 + room] += ways[start] * self.probs[rows[start, :room]]
+        return np.where(ways > 0, np.log(np.where(ways > 0, ways, 1)) + np.cumsum(scale, axis=0), 0)
+
+    @staticmethod
+    def _batches(words: list[str]) -> Iterator[np.ndarray]:
+        """Places of words of like length, which together waste few steps, up to BATCH_LETTERS at a time."""
+        order = np.array(sorted(range(len(words)), key=lambda i: len(words[i])), np.int64)
+        end = len(order)
+        while end:
+            start = max(0, end - max(1, BATCH_LETTERS // len(words[order[end - 1]])))
+            yield order[start:end]
+            end = start
 
     def word_scores(self, words: list[str]) -> np.ndarray:
         """Log probability of each word in each language."""
         out = np.zeros((len(words), len(self.languages)))
-        order = sorted(range(len(words)), key=lambda i: len(words[i]))
-        for i in range(0, len(order), 8192):  # words of like length together waste few steps
-            part = order[i:i + 8192]
-            lengths, steps = self._found([words[k] for k in part])
-            out[part] = np.log(self._forward(lengths, steps)[lengths, np.arange(len(part))])
+        for part in self._batches(words):
+            lengths, rows = self._found([words[k] for k in part])
+            out[part] = self._forward(rows)[lengths, np.arange(len(part))]
         return out
 
     def fit(self, words: list[str], counts: np.ndarray, rounds: int = ROUNDS) -> None:
         """Expectation-maximisation over word counts per language (one column each)."""
-        order = np.array(sorted(range(len(words)), key=lambda i: len(words[i])), np.int64)
         for _ in range(rounds):
             expected = np.full_like(self.probs, 0.01)
-            for i in range(0, len(order), 8192):
-                part = order[i:i + 8192]
-                lengths, steps = self._found([words[k] for k in part])
-                ways = self._forward(lengths, steps)
-                rest = np.zeros_like(ways)
-                rest[lengths, np.arange(len(part))] = counts[part] / ways[lengths, np.arange(len(part))]
-                for start, end, row in reversed(steps):
-                    share = self.probs[row] * rest[end]
-                    rest[start] += share
+            for part in self._batches(words):
+                lengths, rows = self._found([words[k] for k in part])
+                before = self._forward(rows)
+                # How often a word is cut at each place; it always ends at its length.
+                cut = np.zeros_like(before)
+                cut[lengths, np.arange(len(part))] = counts[part]
+                for start in reversed(range(len(rows))):
+                    ahead = slice(start + 1, start + 1 + self.longest)
+                    size, word = np.nonzero(rows[start, :len(rows) - start] <= len(self.codes))
+                    row = rows[start, size, word]
+                    share = self.probs[row] * np.exp(before[start, word] - before[ahead][size, word]) * cut[ahead][size, word]
                     for k in range(len(self.languages)):
-                        expected[:, k] += np.bincount(row, ways[start][:, k] * share[:, k], len(expected))
+                        cut[start, :, k] += np.bincount(word, share[:, k], len(part))
+                        expected[:, k] += np.bincount(row, share[:, k], len(expected))
             self.probs = expected
             self._scale()
 
@@ -172,6 +194,7 @@ class TextScorer:
 
     def _forget(self) -> None:
         self.rows: dict[str, int] = {}
+        self.letters = 0
         self.scores = np.zeros((0, len(self.model.languages) if self.model else 0))
 
     def predict(self, texts) -> list[tuple[str, float]]:
@@ -186,13 +209,14 @@ class TextScorer:
         return out + self._score(gathered)
 
     def _score(self, texts: list[list[str]]) -> list[tuple[str, float]]:
-        if len(self.rows) > WORDS_KEPT:
+        if self.letters > LETTERS_KEPT:
             self._forget()
         if self.model is None:
             return [(UNKNOWN, 0.0)] * len(texts)
         if new := list(set().union(*texts).difference(self.rows)):
             self.rows.update(zip(new, range(len(self.rows), len(self.rows) + len(new))))
             self.scores = np.concatenate((self.scores, self.model.word_scores(new)))
+            self.letters += sum(map(len, new))
         out = []
         for words in texts:
             if not words:

@@ -228,6 +228,26 @@ def test_forward_algorithm_sums_all_segmentations():
     assert np.exp(model.word_scores(words)[:, 0]) == pytest.approx([ways(w) for w in words])
 
 
+def test_long_words_are_summed_over_all_segmentations():
+    model = language.PieceModel(["a", "b", "ab", "ba", "aba", "bbaab"], ["x", "y"])
+    prob = dict(zip(model.codes.tolist(), model.probs[:-2, 0]))
+
+    def plain(word: str) -> float:
+        logs = [0.0]
+        for end in range(1, len(word) + 1):
+            ways = [logs[-k] + np.log(p) for k in range(1, min(5, end) + 1) if (p := prob.get(model._code(word[end - k:end])))]
+            logs.append(float(np.logaddexp.reduce(ways)))
+        return logs[-1]
+
+    words = ["".join(random.Random(n).choices("ab", k=n)) for n in (1, 15, 16, 17, 33, 40, 5000)]
+    assert language.letter_runs(f"1 {words[-1]}-A") == [words[-1], "a"]
+    assert model.word_scores(words)[:, 0] == pytest.approx([plain(w) for w in words])
+    counts = np.ones((len(words), 2))
+    before = model.word_scores(words).sum()
+    model.fit(words, counts)
+    assert np.isfinite(model.probs).all() and model.word_scores(words).sum() > before
+
+
 def test_long_pieces_of_the_vocabulary_count():
     assert max(map(len, language.vocabulary_pieces(tokenizer("piece_bpe_32k.model")))) == 16
     word = "abcdefghijkl"
