@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loadcurve.schemas import RAW_SCHEMAS
 
@@ -22,6 +23,17 @@ def data_key(data_dir: str) -> str:
     return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
 
 
+def source_key(spark: SparkSession, path: str) -> str:
+    """A name for what has landed at `path`, a file or a folder of files, to keep a stream's state by.
+
+    A folder that grows keeps its name. When its first file is replaced, or a single file is, the name
+    changes, since what was derived from the old rows no longer holds.
+    """
+    first = (spark.read.format("binaryFile").load(path)
+             .agg(F.min(F.struct("modificationTime", "path", "length"))).first()[0])
+    return data_key(f"{path} {first}")
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and materialised tables.
 

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from loadcurve.plans.curves import LATEST_LANDINGS_CTE
 from loadcurve.schemas import RUN_LOGS
-from loadcurve.session import data_key, work_dir
+from loadcurve.session import source_key, work_dir
 from loadcurve.streaming.tables import LAYOUT, UpsertTable, file_stream, run_until_caught_up
 
 LANDINGS = T.StructType([*RUN_LOGS.fields, T.StructField("live", T.BooleanType())])
@@ -38,8 +38,9 @@ def compact(spark: SparkSession, out_dir: str) -> None:
 
 def compact_landings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each landed directory's latest state, from the compacted store of all batches."""
-    out_dir = f"{work_dir(spark)}/streams/landings/{LAYOUT}/{data_key(data_dir)}"
-    run_until_caught_up(start_landing_store(spark, f"{data_dir}/run_logs.parquet", out_dir))
+    source = f"{data_dir}/run_logs.parquet"
+    out_dir = f"{work_dir(spark)}/streams/landings/{LAYOUT}/{source_key(spark, source)}"
+    run_until_caught_up(start_landing_store(spark, source, out_dir))
     compact(spark, out_dir)
     return landing_table(out_dir).read(spark)
 

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from loadcurve.plans.curves import CURVE_CTES
 from loadcurve.schemas import RUN_LOGS
-from loadcurve.session import data_key, work_dir
+from loadcurve.session import source_key, work_dir
 from loadcurve.sources import runs as R
 from loadcurve.streaming.tables import LAYOUT, UpsertTable, file_stream, run_until_caught_up, stored_batch
 
@@ -92,8 +92,9 @@ def read_set_aside(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def run_records_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run records built by the stream over the landed run_logs, resumed from its checkpoint."""
-    out_dir = f"{work_dir(spark)}/streams/run_records/{LAYOUT}/{data_key(data_dir)}"
-    run_until_caught_up(start_run_records_stream(spark, f"{data_dir}/run_logs.parquet", out_dir))
+    source = f"{data_dir}/run_logs.parquet"
+    out_dir = f"{work_dir(spark)}/streams/run_records/{LAYOUT}/{source_key(spark, source)}"
+    run_until_caught_up(start_run_records_stream(spark, source, out_dir))
     return read_run_table(spark, out_dir)
 
 

@@ -26,7 +26,7 @@ from loadcurve.functions import parse_run_path
 from loadcurve.operators.curves import clean_curves
 from loadcurve.plans.curves import CURVE_CTES, summarise
 from loadcurve.schemas import CURVE_KEY, RUN_LOGS
-from loadcurve.session import data_key, work_dir
+from loadcurve.session import source_key, work_dir
 from loadcurve.sources import runs as R
 from loadcurve.streaming.tables import LAYOUT, UpsertTable, file_stream, run_until_caught_up, stored_batch
 
@@ -129,8 +129,9 @@ def read_summaries(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def refresh_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curve summaries maintained by the stream over the landed run_logs."""
-    out_dir = f"{work_dir(spark)}/streams/summaries/{LAYOUT}/{data_key(data_dir)}"
-    run_until_caught_up(start_refresh_summaries(spark, f"{data_dir}/run_logs.parquet", out_dir))
+    source = f"{data_dir}/run_logs.parquet"
+    out_dir = f"{work_dir(spark)}/streams/summaries/{LAYOUT}/{source_key(spark, source)}"
+    run_until_caught_up(start_refresh_summaries(spark, source, out_dir))
     return read_summaries(spark, out_dir)
 
 

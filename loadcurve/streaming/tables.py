@@ -10,8 +10,9 @@ false is a deletion.
 
 Every FOLD_EVERY batches the table is folded into a new generation, which
 readers see once it is complete.  They therefore never read more than that many
-batches, however many have come.  Old generations are not deleted here.  Only
-the job that writes a table may fold it.
+batches, however many have come.  Generations take turns in two folders, so each
+replaces the one before last and files don't pile up.  Only the job that writes a
+table may fold it, and a reader should finish before the table is folded twice.
 """
 
 from __future__ import annotations
@@ -25,12 +26,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from loadcurve.sources.sinks import latest_version, new_version, publish
-
 # Batches after which a table is folded.
 FOLD_EVERY = 16
 # Version of the tables' layout under the working folder; state of another layout is not reused.
-LAYOUT = "folded-v3"
+LAYOUT = "folded-v4"
+TURNS = ("even", "odd")
 
 
 def file_stream(spark: SparkSession, path: str, schema: T.StructType,
@@ -56,12 +56,12 @@ def _is_single_file(spark: SparkSession, path: str, schema: T.StructType) -> boo
 
 
 def stored_batch(spark: SparkSession, batch: DataFrame, path: str, batch_id: int) -> DataFrame:
-    """Write a micro-batch to a folder of its own and read it back.
+    """Write a micro-batch to disk and read it back, in place of the batch before last.
 
     What is derived from the batch then reads those rows, however often it needs
     them, and the stream's own plan runs once.
     """
-    target = f"{path}/batch_id={batch_id}"
+    target = f"{path}/{TURNS[batch_id % 2]}"
     batch.write.mode("overwrite").parquet(target)
     return spark.read.schema(batch.schema).parquet(target)
 
@@ -81,20 +81,29 @@ class UpsertTable:
     newest_by: Sequence[str] = ()
     partition_by: Sequence[str] = field(default=())
 
+    def generation(self, spark: SparkSession) -> int:
+        """Number of the generation in use: how often the table has been folded."""
+        # A number that is being replaced belongs to the generation that isn't in use yet.
+        done = self._read(spark, f"{self.path}/*/done", T.StructType([T.StructField("number", T.LongType())]))
+        return done.agg(F.max("number")).first()[0] or 0
+
+    def _folder(self, number: int) -> str:
+        return f"{self.path}/{TURNS[number % 2]}"
+
     def rows(self, spark: SparkSession) -> DataFrame:
         """Every row of the generation in use, with its batch_id (-1 for folded rows)."""
-        generation = latest_version(spark, self.path)
-        since = self._read(spark, f"{generation or f'{self.path}/first'}/batches",
+        number = self.generation(spark)
+        since = self._read(spark, f"{self._folder(number)}/batches",
                            T.StructType([*self.schema.fields, T.StructField("batch_id", T.LongType())]))
-        if generation is None:
+        if not number:
             return since
-        folded = self._read(spark, f"{generation}/folded", self.schema)
+        folded = self._read(spark, f"{self._folder(number)}/folded", self.schema)
         return folded.withColumn("batch_id", F.lit(-1).cast("bigint")).unionByName(since)
 
     @staticmethod
     def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         try:
-            return spark.read.schema(schema).parquet(path).select(*schema.names)
+            return spark.read.schema(schema).option("ignoreMissingFiles", path.endswith("done")).parquet(path).select(*schema.names)
         except AnalysisException as e:
             if e.getCondition() != "PATH_NOT_FOUND":
                 raise
@@ -115,14 +124,16 @@ class UpsertTable:
         """Write one batch's rows, replacing a previous attempt at the same batch."""
         if batch_id and batch_id % FOLD_EVERY == 0:
             self.fold(spark)
-        generation = latest_version(spark, self.path) or f"{self.path}/first"
-        self._write(rows, f"{generation}/batches/batch_id={batch_id}")
+        self._write(rows, f"{self._folder(self.generation(spark))}/batches/batch_id={batch_id}")
 
     def fold(self, spark: SparkSession) -> None:
-        """Begin a new generation from each key's newest row."""
-        version = new_version()
-        self._write(self.resolve(self.rows(spark)), f"{self.path}/{version}/folded")
-        publish(spark, self.path, version)
+        """Begin a new generation from each key's newest row, in the folder of the one before last."""
+        number = self.generation(spark) + 1
+        folder = self._folder(number)
+        self._write(self.resolve(self.rows(spark)), f"{folder}/folded")
+        none = T.StructType([*self.schema.fields, T.StructField("batch_id", T.LongType())])
+        spark.createDataFrame([], none).write.mode("overwrite").partitionBy("batch_id").parquet(f"{folder}/batches")
+        spark.createDataFrame([(number,)], "number long").coalesce(1).write.mode("overwrite").parquet(f"{folder}/done")
 
     def _write(self, rows: DataFrame, path: str) -> None:
         rows = rows.select(*self.schema.names)

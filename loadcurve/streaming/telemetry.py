@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from loadcurve.operators.telemetry import node_means_wide
 from loadcurve.schemas import NODE_LINES, NODE_METRICS
 from loadcurve.plans.telemetry import NODE_AVERAGES_SQL
-from loadcurve.session import data_key, work_dir
+from loadcurve.session import source_key, work_dir
 from loadcurve.sources.telemetry import node_columns, node_id
 from loadcurve.streaming.tables import LAYOUT, UpsertTable, file_stream, run_until_caught_up
 
@@ -65,9 +65,9 @@ def read_node_averages(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def node_averages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-node means maintained by the stream over the landed node_lines."""
-    out_dir = f"{work_dir(spark)}/streams/node_averages/{LAYOUT}/{data_key(data_dir)}"
-    run_until_caught_up(start_node_averages_stream(spark, f"{data_dir}/node_lines.parquet",
-                                                   out_dir))
+    source = f"{data_dir}/node_lines.parquet"
+    out_dir = f"{work_dir(spark)}/streams/node_averages/{LAYOUT}/{source_key(spark, source)}"
+    run_until_caught_up(start_node_averages_stream(spark, source, out_dir))
     return read_node_averages(spark, out_dir)
 
 

@@ -9,6 +9,7 @@ import tempfile
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from loadcurve.operators.curves import clean_curves
 from loadcurve.operators.telemetry import node_averages
@@ -157,3 +158,29 @@ def test_summaries_read_few_files_after_many_batches(spark, monkeypatch):
     assert max(files[3:]) <= 4 and len(files) == 8  # the folded rows and up to three batches
     batch = summarise(clean_curves(run_records(spark.read.parquet(f"{folder}/landing"))))
     assert_same_rows(SS.read_summaries(spark, out), batch.select(*[f"`{n}`" for n, _ in SS.SUMMARY_COLUMNS]).toPandas())
+
+
+def test_a_replaced_table_gives_its_new_rows(spark, tmp_path):
+    """Every job that reads a table as a stream starts afresh when the table's file is another."""
+    logs = late_run_logs(f"{data_root()}/sf0.001")
+    lines = pq.read_table(f"{data_root()}/sf0.001/node_lines.parquet")
+    for part in (0, 1):
+        pq.write_table(chunks(logs, 2)[part], f"{tmp_path}/run_logs.parquet")
+        pq.write_table(chunks(lines, 2)[part], f"{tmp_path}/node_lines.parquet")
+        runs = run_records(spark.read.parquet(f"{tmp_path}/run_logs.parquet"))
+        for job, expected in [
+                (LS.compact_landings, latest_landings(spark.read.parquet(f"{tmp_path}/run_logs.parquet"))),
+                (RS.run_records_stream, runs.select(*[n for n, _ in RS.STREAM_RUN_COLUMNS])),
+                (SS.refresh_summaries, summarise(clean_curves(runs)).select(*[f"`{n}`" for n, _ in SS.SUMMARY_COLUMNS])),
+                (TS.node_averages_stream, node_averages(parse_node_samples(spark.read.parquet(f"{tmp_path}/node_lines.parquet"))))]:
+            assert_same_rows(job(spark, str(tmp_path)), expected.toPandas())
+
+
+def test_files_do_not_pile_up(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(tables, "FOLD_EVERY", 4)
+    table = LS.landing_table(str(tmp_path / "out"))
+    landings, files = spark.read.parquet(f"{data_root()}/sf0.001/run_logs.parquet").withColumn("live", F.lit(True)).coalesce(1), []
+    for batch in range(40):
+        table.upsert(spark, tables.stored_batch(spark, landings.limit(batch + 1), str(tmp_path / "out/landings"), batch), batch)
+        files.append(sum(f.suffix == ".parquet" for f in tmp_path.rglob("*")))
+    assert max(files[8:]) <= 2 * (4 + 2) + 2 * 2 + 4 and table.read(spark).count() == landings.select("run_id").distinct().count()
