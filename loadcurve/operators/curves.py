@@ -340,3 +340,39 @@ def sweep_changes(runs: DataFrame, thresholds: Sequence[float] = THRESHOLDS_MS,
             .where("sweeps = 2")
             .select(*keys, "measure", "previous_generation", "previous_iops", "current_iops",
                     F.when(F.col("previous_iops") != 0, change / F.nullif("previous_iops", F.lit(0.0))).alias("change_pct")))
+
+
+def curve_knees(points: DataFrame, keys: Sequence[str] = CURVE_KEY, least_ms: float = 1e-9) -> DataFrame:
+    """Per curve, the point from which latency climbs steeply, and how much load lies beyond it.
+
+    It is the point furthest below the straight line from the lowest load to the highest, the lowest
+    load of equals. A curve without a point more than `least_ms` below that line has no knee.
+    """
+    at = Window.partitionBy(*keys)
+    point = F.struct("iops", "resp_time")
+    ends = (latency_points(points).groupBy(*keys, "iops").agg(F.avg("resp_time").alias("resp_time"))
+            .withColumns({"low": F.min(point).over(at), "high": F.max(point).over(at)}))
+    rise = F.try_divide(F.col("high.resp_time") - F.col("low.resp_time"), F.col("high.iops") - F.col("low.iops"))
+    depth = F.col("low.resp_time") + (F.col("iops") - F.col("low.iops")) * rise - F.col("resp_time")
+    deepest = (ends.withColumn("depth", depth).withColumn("most", F.max("depth").over(at)))
+    # Rounding must not decide between points that are equally far below the line.
+    knee = F.min(F.when((F.col("most") > least_ms) & (F.col("depth") >= F.col("most") - least_ms), point))
+    found = deepest.groupBy(*keys).agg(knee.alias("knee"), F.max("iops").alias("max_iops"))
+    return found.select(*keys, F.col("knee.iops").alias("knee_iops"), F.col("knee.resp_time").alias("knee_ms"), "max_iops",
+                        F.try_divide(100 * (F.col("max_iops") - F.col("knee.iops")), F.col("max_iops")).alias("headroom_pct"))
+
+
+WORKLOAD = ("system", "dedup_ratio", "compression_ratio", "random_sequential", "block_size_kb", "read_ratio")
+
+
+def workload_pivot(summaries: DataFrame, means: Sequence[str], dimensions: Sequence[str] = WORKLOAD) -> DataFrame:
+    """Curve summaries totalled by every combination of the dimensions, the grand total included.
+
+    `grouped_by` names the dimensions of a row's combination; the others are NULL in it. `means` are the
+    columns to average, over the summaries that have a value.
+    """
+    names = F.concat_ws(",", *(F.when(F.grouping(d) == 0, F.lit(d)) for d in dimensions))
+    return (summaries.cube(*dimensions)
+            .agg(names.alias("grouped_by"), F.count("*").alias("curves"), F.max("max_iops").alias("best_max_iops"),
+                 *(F.avg(F.col(f"`{m}`")).alias(f"mean_{m}") for m in means))
+            .select("grouped_by", *dimensions, "curves", "best_max_iops", *(f"mean_{m}" for m in means)))

@@ -136,6 +136,39 @@ def fit_polynomial(points: DataFrame, max_degree: int = 10, n: int = 100,
     return usable.groupBy(*keys).applyInPandas(fit, schema)
 
 
+def rising_latency(iops: np.ndarray, latency: np.ndarray) -> np.ndarray:
+    """The series closest to `latency`, by least squares, that never falls as the load rises.
+
+    Points of equal load share one value. Neighbours that break the order are pooled into their mean.
+    """
+    loads, place = np.unique(iops, return_inverse=True)
+    pools: list[list[float]] = []  # sum, points and loads of each pool
+    for total, n in zip(np.bincount(place, latency, len(loads)), np.bincount(place, minlength=len(loads))):
+        pools.append([total, n, 1])
+        while len(pools) > 1 and pools[-2][0] * pools[-1][1] >= pools[-1][0] * pools[-2][1]:
+            last = pools.pop()
+            pools[-1] = [a + b for a, b in zip(pools[-1], last)]
+    return np.repeat([total / n for total, n, _ in pools], [int(width) for *_, width in pools])[place]
+
+
+def review_curves(points: DataFrame, threshold_pct: float = 5, keys: Sequence[str] = CURVE_KEY) -> DataFrame:
+    """Each measured point with the latency that its curve leads to expect, and whether to measure it again.
+
+    A point stands out when its latency is off by more than `threshold_pct` percent either way. Load 0
+    stands for the max probe in test plans, so such a point is never measured again.
+    """
+    given = points.where(F.col("resp_time").isNotNull()).select(*keys, "target_iops", "iops", "resp_time")
+    schema = T.StructType([*given.schema.fields, T.StructField("expected_ms", T.DoubleType())])
+
+    def expect(curve: pd.DataFrame) -> pd.DataFrame:
+        return curve.assign(expected_ms=rising_latency(curve["iops"].to_numpy(float), curve["resp_time"].to_numpy(float)))
+
+    allowed = F.abs("expected_ms") * (threshold_pct / 100) * (1 + DEGREE_MARGIN)
+    stands_out = F.abs(F.col("resp_time") - F.col("expected_ms")) > allowed
+    return (given.groupBy(*keys).applyInPandas(expect, schema)
+            .withColumn("retest", stands_out & ~F.col("target_iops").eqNullSafe(0)))
+
+
 def fitted_curve(fits: DataFrame, max_error: float = 100, n: int = 100,
                  keys: Sequence[str] = CURVE_KEY) -> DataFrame:
     """Accepted fits (error strictly below max_error) sampled at n evenly spaced loads."""

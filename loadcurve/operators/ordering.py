@@ -37,6 +37,18 @@ def number_within(df: DataFrame, group: Sequence[str], order: str, name: str,
             .drop("_bucket", "_offset"))
 
 
+def total_within(df: DataFrame, group: Sequence[str], order: str, column: str, name: str,
+                 width: int = BUCKET_WIDTH) -> DataFrame:
+    """Add `name`: the sum of `column` up to and including each row of its group by `order` (unique per group)."""
+    t = _bucketed(df, order, width)
+    sums = t.groupBy(*group, "_bucket").agg(F.sum(column).alias("_sum"))
+    before = Window.partitionBy(*group).orderBy("_bucket")
+    offsets = sums.select(*group, "_bucket", (F.sum("_sum").over(before) - F.col("_sum")).alias("_offset"))
+    inside = Window.partitionBy(*group, "_bucket").orderBy(order)
+    return (t.join(offsets, [*group, "_bucket"])
+            .withColumn(name, F.sum(column).over(inside) + F.col("_offset")).drop("_bucket", "_offset"))
+
+
 def previous_within(df: DataFrame, group: Sequence[str], order: str, columns: Sequence[str],
                     name: str, width: int = BUCKET_WIDTH) -> DataFrame:
     """Add `name`: struct of `columns` of the previous row in the group by `order`, NULL for the first."""

@@ -277,12 +277,17 @@ def next_measurements(systems: DataFrame, runs: DataFrame, keys: Sequence[str] =
               .agg(F.count_if(F.col("iops") > 0).alias("successes")).where("successes = 0").select(*keys, "target_iops"))
     loads = (untried_candidates(runs, **params).select(*keys, "target_iops").union(failed).distinct()
              .where("target_iops > 0").join(probed, list(keys), "left_semi"))
+    return numbered_plan(owed.union(loads))
+
+
+def numbered_plan(rows: DataFrame) -> DataFrame:
+    """Curves and loads to measure as the rows of one test plan per system: `seq` is the order of measuring."""
     s = parse_scenario("scenario_name")
     order = Window.partitionBy("system").orderBy(
         "dedup_ratio", "compression_ratio", s["random_sequential"], s["block_size_kb"], s["read_ratio"].desc(),
         "scenario_name", "iops")
-    return owed.union(loads).select("system", F.row_number().over(order).alias("seq"), "dedup_ratio", "compression_ratio",
-                                    F.col("scenario_name").alias("scenario"), "iops")
+    return rows.select("system", F.row_number().over(order).alias("seq"), "dedup_ratio", "compression_ratio",
+                       F.col("scenario_name").alias("scenario"), "iops")
 
 
 def scenario_names() -> list[str]:
@@ -319,12 +324,15 @@ def sweep_status(runs: DataFrame, extra_pct: float = 5, threshold_pct: float = 5
     reached a positive load), 'saturation' (a saturation load untried), 'floor'
     (the halving chain names its next load), 'latency_gap' and 'load_gap' (a
     proposed bisection), else 'done'.  Flags: low_range_unexplored when the
-    halving walk ended with min_count points or more, even on a plateau,
-    budget_exhausted when the curve has max_count points.  All rules read one row
-    per curve, so the runs are scanned and shuffled once.
+    halving walk ended with min_count tests or more, even on a plateau,
+    budget_exhausted when the curve has had max_count tests.  The max probe is a
+    test too, although it isn't a point of the curve.  All rules read one row per
+    curve, so the runs are scanned and shuffled once.
     """
-    sweeps = _with_gaps(_with_floor(curve_sweeps(runs, keys), threshold_pct, min_iops, min_count),
-                        latency_gap_ms, min_count, max_count)
+    # What is left for points when the probe has taken its share.
+    min_points, max_points = min_count - 1, max_count - 1
+    sweeps = _with_gaps(_with_floor(curve_sweeps(runs, keys), threshold_pct, min_iops, min_points),
+                        latency_gap_ms, min_points, max_points)
     untried = F.filter(_saturation_steps(extra_pct),
                        lambda s: s["target_iops"].isNotNull() & ~is_tried(s["target_iops"]))
     no_peak = F.col("probe_attempts").isNotNull() & F.col("probe").isNull()
@@ -353,4 +361,4 @@ def sweep_status(runs: DataFrame, extra_pct: float = 5, threshold_pct: float = 5
                    | (F.col("floor.status").isin("plateau", "floor")
                       & (F.col("floor.chain_points") + before_chain >= min_count)), F.lit(False))
         .alias("low_range_unexplored"),
-        (F.col("point_count") >= max_count).alias("budget_exhausted"))
+        (F.col("point_count") >= max_points).alias("budget_exhausted"))

@@ -119,3 +119,27 @@ def load_bottlenecks(points: DataFrame, node_samples: DataFrame, qos_samples: Da
             .select(*points.columns, "storage_latency", F.col("top.name").alias("top_component"),
                     F.col("top.ms").alias("top_ms"), F.col("busiest.node").alias("busiest_node"),
                     (-F.col("busiest.idle")).alias("busiest_cpu")))
+
+
+def run_metrics(node_samples: DataFrame, qos_samples: DataFrame) -> DataFrame:
+    """All telemetry means of each run as rows: the latency components, and '<node>_<metric>' for each node."""
+    qos = qos_averages(qos_samples).select("run_id", "metric", F.col("mean_ms").alias("value"))
+    return qos.unionByName(node_averages(node_samples).select(
+        "run_id", F.concat("node", F.lit("_"), "metric").alias("metric"), F.col("mean_value").alias("value")))
+
+
+def latency_drivers(points: DataFrame, metrics: DataFrame, least: float = 1e-9) -> DataFrame:
+    """How closely each metric follows latency over all of a system's points, by Pearson's coefficient.
+
+    It is NULL where a metric, or latency, is the same on all points but for a share of `least`.
+    """
+    both = (points.where(F.col("resp_time").isNotNull()).select("system", "run_id", "resp_time").join(metrics, "run_id")
+            .withColumn("latency", F.when(F.col("value").isNotNull(), F.col("resp_time"))))
+
+    def varies(c: str) -> Column:
+        return F.max(c) - F.min(c) > least * F.greatest(F.abs(F.max(c)), F.abs(F.min(c)))
+
+    # The built-in coefficient fails on a metric that doesn't vary.
+    correlation = F.try_divide(F.covar_pop("value", "latency"), F.stddev_pop("value") * F.stddev_pop("latency"))
+    return both.groupBy("system", "metric").agg(
+        F.count("value").alias("points"), F.when(varies("value") & varies("latency"), correlation).alias("correlation"))

@@ -9,6 +9,7 @@ from loadcurve.functions import format_run_path as fmt_path
 from loadcurve.functions import parse_scenario as parse_scenario_fields
 from loadcurve.functions import round_load as round_load_expr
 from loadcurve.operators import curves as C
+from loadcurve.operators.campaigns import campaign_sessions as sessions_of
 from loadcurve.schemas import CURVE_KEY, MAX_RETRY, THRESHOLDS_MS, TOTALS_METRICS
 from loadcurve.session import read_table
 from loadcurve.sources import runs as R
@@ -171,6 +172,17 @@ def sweep_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.sweep_changes(merged_generation_runs(read_table(spark, data_dir, "run_logs")))
 
 
+def curve_knees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every curve, the load beyond which latency climbs steeply, and the room left above it."""
+    return C.curve_knees(clean_curves(spark, data_dir))
+
+
+def campaign_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches in which each system was under test, with the time lost between its runs."""
+    found = R.discover_runs(read_table(spark, data_dir, "run_logs"))
+    return sessions_of(found.where("status <> 'malformed'"))
+
+
 # Reference SQL (DuckDB, over the landed tables registered as views under their
 # names).  Each statement restates a job's result independently of the Spark
 # plan; tests compare the two.
@@ -454,7 +466,31 @@ FROM (SELECT *, row_number() OVER (PARTITION BY {KEY}, target_iops
       FROM runs WHERE iops IS NOT NULL AND NOT is_max)
 WHERE rn = 1"""
 
+CURVE_KNEES_SQL = f"""WITH {CURVE_CTES},
+loads AS (SELECT {KEY}, iops, avg(resp_time) AS resp_time FROM clean_points WHERE resp_time IS NOT NULL GROUP BY ALL),
+ends AS (SELECT {KEY}, min(iops) AS x0, max(iops) AS x1, arg_min(resp_time, iops) AS y0, arg_max(resp_time, iops) AS y1
+         FROM loads GROUP BY ALL),
+below AS (SELECT l.*, x1, CASE WHEN x1 > x0 THEN y0 + (iops - x0) * (y1 - y0) / (x1 - x0) - resp_time END AS depth
+          FROM loads l JOIN ends USING ({KEY})),
+deepest AS (SELECT *, max(depth) OVER (PARTITION BY {KEY}) AS most FROM below),
+knees AS (SELECT {KEY}, min(iops) AS knee_iops, arg_min(resp_time, iops) AS knee_ms
+          FROM deepest WHERE most > 1e-9 AND depth >= most - 1e-9 GROUP BY ALL)
+SELECT {KEY}, knee_iops, knee_ms, x1 AS max_iops, 100 * (x1 - knee_iops) / x1 AS headroom_pct
+FROM ends LEFT JOIN knees USING ({KEY})"""
+
+CAMPAIGN_SESSIONS_SQL = f"""WITH found AS ({DISCOVER_RUNS_SQL}),
+starts AS (SELECT system, run_ts, count(*) AS runs FROM found WHERE status <> 'malformed' GROUP BY ALL),
+gaps AS (SELECT *, date_diff('second', lag(run_ts) OVER w, run_ts) AS since FROM starts WINDOW w AS (PARTITION BY system ORDER BY run_ts)),
+numbered AS (SELECT *, sum(CASE WHEN since <= 3990 THEN 0 ELSE 1 END) OVER (PARTITION BY system ORDER BY run_ts) AS session_no FROM gaps),
+sessions AS (SELECT system, CAST(session_no AS INTEGER) AS session_no, min(run_ts) AS started_at,
+                    max(run_ts) + INTERVAL 390 SECOND AS ended_at, CAST(sum(runs) AS BIGINT) AS runs,
+                    CAST(sum(CASE WHEN since <= 3990 THEN least(since, 390) ELSE 390 END) AS BIGINT) AS busy_seconds
+             FROM numbered GROUP BY ALL)
+SELECT *, date_diff('second', started_at, ended_at) - busy_seconds AS idle_seconds FROM sessions"""
+
 REFERENCE_SQL = {
+    "curve_knees": CURVE_KNEES_SQL,
+    "campaign_sessions": CAMPAIGN_SESSIONS_SQL,
     "run_records": RUN_RECORDS_SQL,
     "parse_run_path": PARSE_RUN_PATH_SQL,
     "parse_scenario": PARSE_SCENARIO_SQL,

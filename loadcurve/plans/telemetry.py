@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadcurve import functions as FN
+from loadcurve.operators import curves as C
 from loadcurve.operators import telemetry as TM
+from loadcurve.operators.curves import threshold_name
 from loadcurve.plans import curves as PC
 from loadcurve.plans.curves import NUMBER_RE
 from loadcurve.schemas import (
@@ -16,6 +18,7 @@ from loadcurve.schemas import (
     NODE_METRICS,
     NODE_PERCENT,
     QOS_METRICS,
+    THRESHOLDS_MS,
 )
 from loadcurve.session import data_key, read_table, work_dir
 from loadcurve.sources import runs as R
@@ -114,6 +117,12 @@ def qos_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return TM.latency_quantiles(parse_qos_samples(spark, data_dir))
 
 
+def metrics_of(spark: SparkSession, data_dir: str, ids: DataFrame) -> DataFrame:
+    """Telemetry means of the given runs, one row per metric; other runs' lines are dropped unparsed."""
+    node_lines, qos_lines = (read_table(spark, data_dir, name).join(ids, "run_id", "left_semi") for name in ("node_lines", "qos_lines"))
+    return TM.run_metrics(ST.parse_node_samples(node_lines), ST.parse_qos_samples(qos_lines))
+
+
 def peak_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latency-breakdown and per-node means of each curve's peak run, one row per metric.
 
@@ -121,15 +130,7 @@ def peak_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
     averaged, so only the peak runs' lines are aggregated.
     """
     peaks = (PC.peak_run(spark, data_dir).select(*CURVE_KEY, F.col("run_id").alias("peak_run_id")))
-    ids = peaks.select(F.col("peak_run_id").alias("run_id"))
-    node_lines = read_table(spark, data_dir, "node_lines").join(ids, "run_id", "left_semi")
-    qos_lines = read_table(spark, data_dir, "qos_lines").join(ids, "run_id", "left_semi")
-    qos = (TM.qos_averages(ST.parse_qos_samples(qos_lines))
-           .select("run_id", "metric", F.col("mean_ms").alias("value")))
-    node = (TM.node_averages(ST.parse_node_samples(node_lines))
-            .select("run_id", F.concat("node", F.lit("_"), "metric").alias("metric"),
-                    F.col("mean_value").alias("value")))
-    metrics = qos.unionByName(node).withColumnRenamed("run_id", "peak_run_id")
+    metrics = metrics_of(spark, data_dir, peaks.select(F.col("peak_run_id").alias("run_id"))).withColumnRenamed("run_id", "peak_run_id")
     return peaks.join(metrics, "peak_run_id").select(*CURVE_KEY, "peak_run_id", "metric", "value")
 
 
@@ -139,6 +140,22 @@ def load_bottlenecks(spark: SparkSession, data_dir: str) -> DataFrame:
     return TM.load_bottlenecks(points, parse_node_samples(spark, data_dir), parse_qos_samples(spark, data_dir))
 
 
+def latency_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every system, how closely each storage metric follows latency over all measured loads."""
+    points = PC.clean_points(spark, data_dir)
+    return TM.latency_drivers(points, metrics_of(spark, data_dir, points.select("run_id")))
+
+
+def workload_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curve summaries totalled by every combination of system, data profile and workload setting."""
+    summaries = PC.scenario_summary(spark, data_dir)
+    lines = read_table(spark, data_dir, "node_lines").join(summaries.select(F.col("peak_run_id").alias("run_id")), "run_id", "left_semi")
+    cpu = (TM.node_means_wide(ST.parse_node_samples(lines)).groupBy(F.col("run_id").alias("peak_run_id"))
+           .agg(F.avg("CPU").alias("peak_cpu")))
+    means = ["max_iops", "latency_at_max_iops", *map(threshold_name, THRESHOLDS_MS), "peak_cpu"]
+    return C.workload_pivot(summaries.join(cpu, "peak_run_id", "left"), means)
+
+
 INGEST_COLUMNS = [
     "run_id", "system", "dedup_ratio", "compression_ratio", "scenario_name",
     "random_sequential", "block_size_kb", "read_ratio", "target_iops", "is_max", "run_ts",
@@ -349,7 +366,34 @@ SELECT r.run_id, r.system, r.dedup_ratio, r.compression_ratio, r.scenario_name,
        r.iops, r.throughput, r.resp_time, q.qos_means, n.node_means
 FROM run_records r LEFT JOIN qos_maps q USING (run_id) LEFT JOIN node_maps n USING (run_id)"""
 
+LATENCY_DRIVERS_SQL = f"""WITH {TELEMETRY_CTES},
+{CURVE_CTES_FOR_TELEMETRY},
+node_long AS ({_long("node_wide", "run_id, node", NODE_METRICS, "mean_value")}),
+qos_long AS ({_long("qos_wide", "run_id", QOS_METRICS, "mean_ms")}),
+metrics AS (SELECT run_id, metric, mean_ms AS value FROM qos_long
+            UNION ALL SELECT run_id, node || '_' || metric, mean_value FROM node_long),
+both_values AS (SELECT system, metric, value, CASE WHEN value IS NOT NULL THEN resp_time END AS latency
+                FROM clean_points JOIN metrics USING (run_id) WHERE resp_time IS NOT NULL)
+SELECT system, metric, count(value) AS points,
+       CASE WHEN max(value) - min(value) > 1e-9 * greatest(abs(max(value)), abs(min(value)))
+             AND max(latency) - min(latency) > 1e-9 * greatest(abs(max(latency)), abs(min(latency)))
+            THEN corr(value, latency) END AS correlation
+FROM both_values GROUP BY ALL"""
+
+WORKLOAD_PIVOT_SQL = f"""WITH {TELEMETRY_CTES},
+{CURVE_CTES_FOR_TELEMETRY},
+summaries AS (SELECT s.*, c.peak_cpu FROM scenario_summary s LEFT JOIN
+  (SELECT run_id, avg("CPU") AS peak_cpu FROM node_wide GROUP BY run_id) c ON c.run_id = s.peak_run_id)
+SELECT concat_ws(',', {", ".join(f"CASE WHEN grouping({d}) = 0 THEN '{d}' END" for d in C.WORKLOAD)}) AS grouped_by,
+       {", ".join(C.WORKLOAD)}, count(*) AS curves, max(max_iops) AS best_max_iops, avg(max_iops) AS mean_max_iops,
+       avg(latency_at_max_iops) AS mean_latency_at_max_iops, avg("1ms_cutoff") AS mean_1ms_cutoff,
+       avg("2ms_cutoff") AS mean_2ms_cutoff, avg("3ms_cutoff") AS mean_3ms_cutoff, avg("4ms_cutoff") AS mean_4ms_cutoff,
+       avg(peak_cpu) AS mean_peak_cpu
+FROM summaries GROUP BY CUBE ({", ".join(C.WORKLOAD)})"""
+
 REFERENCE_SQL = {
+    "latency_drivers": LATENCY_DRIVERS_SQL,
+    "workload_pivot": WORKLOAD_PIVOT_SQL,
     "peak_telemetry": PEAK_TELEMETRY_SQL,
     "ingest_run_records": INGEST_RUN_RECORDS_SQL,
     "parse_node_samples": PARSE_NODE_SAMPLES_SQL,

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadcurve.functions import parse_scenario
+from loadcurve.operators import fitting
 from loadcurve.operators.ordering import previous_within
-from loadcurve.operators.sweeps import next_measurements, scenario_names
-from loadcurve.plans.curves import CURVE_CTES, run_records
+from loadcurve.operators.sweeps import next_measurements, numbered_plan, scenario_names
+from loadcurve.plans.curves import CURVE_CTES, KEY, clean_curves, run_records
+from loadcurve.schemas import CURVE_KEY
 from loadcurve.session import data_key, read_table, work_dir
 from loadcurve.sources.sinks import new_version, publish
 from loadcurve.sources.testplans import read_test_plan as parse_plan
@@ -120,6 +122,24 @@ def next_test_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_plans(spark, plan, f"{work_dir(spark)}/next_plans/{data_key(data_dir)}")
 
 
+def plan_retests(spark: SparkSession, reviewed: DataFrame, out_dir: str) -> DataFrame:
+    """Write the reviewed points to measure again as one test plan per system, and return all reviewed points.
+
+    Each call writes a new version below `out_dir`, so plans of earlier reviews no longer count.
+    """
+    path = f"{out_dir}/reviews/{new_version()}"
+    reviewed.write.parquet(path)
+    stored = spark.read.schema(reviewed.schema).parquet(path)
+    write_plans(spark, numbered_plan(stored.where("retest").select(*CURVE_KEY, F.col("target_iops").alias("iops"))), out_dir)
+    return stored
+
+
+def review_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every measured point against the latency that its curve leads to expect; outliers go into retest plans."""
+    return plan_retests(spark, fitting.review_curves(clean_curves(spark, data_dir)),
+                        f"{work_dir(spark)}/retests/{data_key(data_dir)}")
+
+
 # Reference SQL (DuckDB) for the test-plan jobs; see loadcurve.plans.curves.
 def _int_sql(v: str) -> str:
     return f"CASE WHEN regexp_full_match({v}, '[+-]?[0-9]+') THEN TRY_CAST({v} AS BIGINT) END"
@@ -168,7 +188,26 @@ WHERE NOT EXISTS (
     AND r.compression_ratio = p.compression_ratio AND r.scenario_name = p.scenario_name
     AND r.is_max = p.is_max AND (p.is_max OR r.target_iops = p.target_iops))"""
 
+# The least-squares series that never falls, by its closed form: at each load the largest, over all
+# starts up to it, of the smallest mean from that start to any end from it on.
+REVIEW_CURVES_SQL = f"""WITH {CURVE_CTES},
+points AS (SELECT * FROM clean_points WHERE resp_time IS NOT NULL),
+loads AS (SELECT {KEY}, iops, sum(resp_time) AS total, count(*) AS n FROM points GROUP BY ALL),
+ranges AS (SELECT a.system, a.dedup_ratio, a.compression_ratio, a.scenario_name, a.iops AS first_iops, b.iops AS last_iops,
+                  (SELECT sum(total) / sum(n) FROM loads c WHERE c.system = a.system AND c.dedup_ratio = a.dedup_ratio
+                   AND c.compression_ratio = a.compression_ratio AND c.scenario_name = a.scenario_name
+                   AND c.iops BETWEEN a.iops AND b.iops) AS mean
+           FROM loads a JOIN loads b USING ({KEY}) WHERE a.iops <= b.iops),
+expected AS (SELECT {KEY}, iops, max(least_mean) AS expected_ms
+             FROM (SELECT {KEY}, l.iops, r.first_iops, min(r.mean) AS least_mean
+                   FROM loads l JOIN ranges r USING ({KEY}) WHERE l.iops BETWEEN r.first_iops AND r.last_iops GROUP BY ALL)
+             GROUP BY ALL)
+SELECT {KEY}, target_iops, iops, resp_time, expected_ms,
+       target_iops <> 0 AND abs(resp_time - expected_ms) > 0.05 * expected_ms * (1 + 1e-9) AS retest
+FROM points JOIN expected USING ({KEY}, iops)"""
+
 REFERENCE_SQL = {
+    "review_curves": REVIEW_CURVES_SQL,
     "read_test_plan": READ_TEST_PLAN_SQL,
     "profile_changes": PROFILE_CHANGES_SQL,
     "resume_test_plan": RESUME_TEST_PLAN_SQL,

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +15,9 @@ from loadcurve.functions import round_load
 from loadcurve.operators import curves as C
 from loadcurve.operators import sweeps as S
 from loadcurve.operators import telemetry as TM
+from loadcurve.operators.campaigns import campaign_sessions
 from loadcurve.operators.curves import crossing
+from loadcurve.operators.fitting import review_curves, rising_latency
 from loadcurve.sources import telemetry as ST
 
 T0 = dt.datetime(2024, 1, 1, 12, 0, 0)
@@ -231,6 +234,87 @@ def test_sweep_status_flags_the_budget(spark):
     assert phase == "done" and not no_peak and exhausted and low
 
 
+def test_the_max_probe_counts_as_a_test(spark):
+    # Ten tests with the probe, latency falling all the way: the walk ends there.
+    rows = [(1, None, 250000, 9.0), (2, 250000, 249000, 8.0), (3, 262000, 250500, 9.0)]
+    rows += [(4 + i, t, t - 10, 4.0 / 2 ** i) for i, t in enumerate([125000, 62000, 31000, 16000, 8000, 4000, 2000])]
+    assert status_of(spark, rows[:-1])[0] == "floor" and not status_of(spark, rows[:-1])[3]
+    assert status_of(spark, rows)[0] != "floor" and status_of(spark, rows)[3]
+    # Twenty tests with the probe spend the budget, nineteen don't.
+    rows = [(1, None, 200000, 9.0), (2, 200000, 199000, 1.0), (3, 210000, 200100, 1.01)]
+    rows += [(4 + i, 100000 + 5000 * i, 100000 + 5000 * i - 10, 0.5 + 0.001 * i) for i in range(17)]
+    assert status_of(spark, rows)[4] and not status_of(spark, rows[:-1])[4]
+
+
+def knee(spark, points):
+    r = C.curve_knees(curve(spark, points)).first()
+    return r.knee_iops, r.knee_ms, r.max_iops, r.headroom_pct
+
+
+def test_knees_lie_furthest_below_the_line(spark):
+    assert knee(spark, [(0, 0), (60, 0.5), (80, 1), (100, 10)]) == (80, 1, 100, 20)
+    assert knee(spark, [(0, 1), (10, 0.9), (20, 0.9), (30, 1)]) == (10, 0.9, 30, pytest.approx(200 / 3))
+    assert knee(spark, [(100, 1), (100, 5)]) == knee(spark, [(100, 1)]) == (None, None, 100, None)
+    assert knee(spark, [(1, 1), (2, 2), (3, 3)])[:2] == (None, None)
+    assert knee(spark, [(0, 0), (50, 1), (50, 3), (100, 10)])[:2] == (50, 2)
+    assert C.curve_knees(curve(spark, [(1, None)])).count() == 0
+
+
+def test_expected_latency_is_the_best_series_that_never_falls():
+    pick = np.random.default_rng(3)
+    for n in range(1, 12):
+        loads, latency = pick.integers(0, 6, n).astype(float), pick.integers(0, 5, n).astype(float)
+        mean = lambda a, b: latency[(loads >= a) & (loads <= b)].mean()
+        best = [max(min(mean(a, b) for b in loads if b >= x) for a in loads if a <= x) for x in loads]
+        assert rising_latency(loads, latency) == pytest.approx(best)
+
+
+def test_points_off_their_curve_are_measured_again(spark):
+    got = {r.target_iops: (r.expected_ms, r.retest) for r in review_curves(
+        runs_df(spark, [(1, 0, 10, 9.0), (2, 100, 100, 1.0), (3, 200, 200, 2.0), (4, 300, 300, None)])).collect()}
+    assert got == {0: (4.0, False), 100: (4.0, True), 200: (4.0, True)}
+    exact = runs_df(spark, [(1, 100, 100, 1.05), (2, 200, 200, 0.95)])  # 5 percent off is still within bounds
+    assert not any(r.retest for r in review_curves(exact).collect())
+
+
+def sessions(spark, starts):
+    """Sessions of one system whose runs start at these seconds."""
+    df = spark.createDataFrame([("s", T0 + dt.timedelta(seconds=s)) for s in starts], "system string, run_ts timestamp_ntz")
+    return [((r.started_at - T0).total_seconds(), (r.ended_at - T0).total_seconds(), r.runs, r.busy_seconds, r.idle_seconds)
+            for r in campaign_sessions(df).orderBy("session_no").collect()]
+
+
+def test_sessions_end_after_an_idle_hour(spark):
+    starts = [0, 0, 100, 490, 490 + 390 + 3600, 490 + 2 * (390 + 3600) + 1]
+    expected = [(0, 4870, 5, 490 + 390 + 390, 3600), (8471, 8861, 1, 390, 0)]
+    assert sessions(spark, starts) == expected
+    long = sessions(spark, range(0, 390 * 1000, 390))
+    assert long == [(0, 390_000, 1000, 390_000, 0)]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")  # a change of clocks costs no time
+    try:
+        spring = dt.datetime(2024, 3, 31, 1, 30)
+        df = spark.createDataFrame([("s", spring), ("s", spring + dt.timedelta(hours=2))], "system string, run_ts timestamp_ntz")
+        assert [r.runs for r in campaign_sessions(df).collect()] == [1, 1]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_drivers_need_values_that_vary(spark):
+    rows = [(1, "a", 1.0), (1, "flat", 5.0), (1, "none", None), (2, "a", 3.0), (2, "flat", 5.0), (3, "a", None), (9, "a", 7.0)]
+    points = runs_df(spark, [(1, 1, 1, 1.0), (2, 2, 2, 2.0), (3, 3, 3, 9.0)])
+    got = {r.metric: (r.points, r.correlation) for r in
+           TM.latency_drivers(points, spark.createDataFrame(rows, "run_id long, metric string, value double")).collect()}
+    assert got == {"a": (2, pytest.approx(1.0)), "flat": (2, None), "none": (0, None)}
+
+
+def test_running_totals_cross_bucket_edges(spark):
+    from loadcurve.operators.ordering import total_within
+    df = spark.createDataFrame([("g", o, o) for o in (1, 2, 5, 9, 30)] + [("h", 7, 1)], "g string, o int, v int")
+    got = total_within(df, ["g"], "o", "v", "t", width=4).orderBy("g", "o").collect()
+    assert [r.t for r in got] == [1, 3, 8, 17, 47, 1]
+
+
 def test_positions_and_previous_rows_cross_bucket_edges(spark):
     from loadcurve.operators.ordering import number_within, previous_within
     # Made-up rows: one group spread over several tiny buckets, with gaps in the order values.
