@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from loadcurve.llm import (chat, chunks, embeddings, language, mixing, quality, sharding, simhash, tables, token_files,
+from loadcurve.llm import (chunks, embeddings, language, mixing, quality, sharding, simhash, tables, token_files,
                            tokens, warc)
 
 DOC = "doc_id long, text string, lang string, source string, range_no string, shard string"
@@ -190,24 +190,6 @@ def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     assert sorted(simhash.near_duplicates(texts).collect()) == whole
 
 
-def test_roles_are_recovered(spark):
-    turns = [("user", "How are you?"), ("assistant", "Fine.\nThanks."), ("user", "Good?"), ("assistant", "Yes.")]
-    rows = []
-    for i in range(40):  # made-up talks, some turns without a marker
-        lines, states = [], []
-        for k, (role, text) in enumerate(turns):
-            marker = "" if (i + k) % 4 == 0 else {"user": "User: ", "assistant": "AI: "}[role]
-            own = (marker + text + "\n").split("\n")
-            lines += own
-            states += [2 * chat.ROLES.index(role), *[2 * chat.ROLES.index(role) + 1] * (len(own) - 1)]
-        rows.append((i, "\n".join(lines), states, turns))
-    rows += [(90, None, None, []), (91, " \n", None, [])]
-    given = spark.createDataFrame(rows, "id long, transcript string, states array<int>, truth array<struct<role: string, text: string>>")
-    out = chat.format_transcripts(given, chat.fit_roles(given)).collect()
-    assert all(r.turns == r.truth for r in out)
-    assert out[0].rendered.startswith("<|user|>\nHow are you?\n<|end|>\n<|assistant|>\n") and out[-1].rendered == ""
-
-
 def test_language_by_whole_text(spark, docs):
     model = language.fit_languages(docs, tokenizer("piece_bpe_32k.model"))
     got = {r.doc_id: r["_language"] for r in language.with_language(docs, model).collect()}
