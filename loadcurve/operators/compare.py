@@ -7,10 +7,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadcurve.operators.curves import latency_cutoffs, scenario_summary, unpivot_cutoffs
+from loadcurve.operators.curves import cutoff_aggs, scenario_summary, threshold_name, unpivot_cutoffs, with_next_measured
 from loadcurve.schemas import CURVE_KEY, THRESHOLDS_MS, TRIPLE_KEY
 
 
@@ -37,25 +37,27 @@ def common_triples(points: DataFrame, systems: DataFrame) -> DataFrame:
             .select(*TRIPLE_KEY))
 
 
-def common_points(points: DataFrame, systems: DataFrame) -> DataFrame:
-    """Chosen systems' points restricted to the triples all of them measured."""
-    chosen = points.join(systems, "system", "left_semi")
-    return chosen.join(common_triples(chosen, systems), list(TRIPLE_KEY), "left_semi")
+def common_curves(points: DataFrame, systems: DataFrame, thresholds: Sequence[float]) -> DataFrame:
+    """Chosen systems' curves on the triples that all of them measured, each with its points and cutoffs.
 
-
-def all_cutoffs(common: DataFrame, thresholds: Sequence[float]) -> DataFrame:
-    """One row per curve and threshold, NULL where never met, also for curves without a latency."""
-    met = latency_cutoffs(common, thresholds).select(*CURVE_KEY, "threshold_ms", "cutoff_iops")
-    return (common.select(*CURVE_KEY).distinct()
-            .withColumn("threshold_ms", F.explode(F.array(*[F.lit(float(t)) for t in thresholds])))
-            .join(met, [*CURVE_KEY, "threshold_ms"], "left"))
+    A curve is reduced to one row first: what systems have in common is then found among few rows.
+    `line_no` orders points of equal loads.
+    """
+    pairs = with_next_measured(points.join(systems, "system", "left_semi"), along=("iops", "target_iops", "line_no"))
+    curves = pairs.groupBy(*CURVE_KEY).agg(
+        F.collect_list(F.struct("target_iops", "iops", "resp_time")).alias("points"),
+        *cutoff_aggs(thresholds, F.col("iops"), F.col("resp_time"), F.col("next_iops"), F.col("next_resp")))
+    wanted = systems.agg(F.count_distinct("system").alias("wanted"))
+    counted = curves.withColumn("have", F.count("*").over(Window.partitionBy(*TRIPLE_KEY)))
+    # One row with one number, so the broadcast is bounded.
+    return counted.join(F.broadcast(wanted), F.col("have") == F.col("wanted")).drop("have", "wanted")
 
 
 def cutoff_matrix(points: DataFrame, systems: DataFrame,
                   thresholds: Sequence[float] = THRESHOLDS_MS) -> DataFrame:
     """Per common triple and threshold: a map from each chosen system to its cutoff."""
-    cut = all_cutoffs(common_points(points, systems), thresholds)
-    return (cut.groupBy(*TRIPLE_KEY, "threshold_ms")
+    return (unpivot_cutoffs(common_curves(points, systems, thresholds), thresholds)
+            .groupBy(*TRIPLE_KEY, "threshold_ms")
             .agg(F.map_from_entries(F.array_sort(F.collect_list(
                 F.struct("system", "cutoff_iops")))).alias("cutoffs")))
 
@@ -63,15 +65,14 @@ def cutoff_matrix(points: DataFrame, systems: DataFrame,
 def comparison_rows(points: DataFrame, systems: DataFrame,
                     thresholds: Sequence[float] = THRESHOLDS_MS) -> DataFrame:
     """'actual' rows for every point and 'cutoff' rows per threshold, for common triples only."""
-    common = common_points(points, systems)
-    actual = common.select(*CURVE_KEY, F.lit("actual").alias("kind"),
-                           F.lit(None).cast("double").alias("threshold_ms"),
-                           "target_iops", "iops", "resp_time")
-    cutoffs = all_cutoffs(common, thresholds).select(
-        *CURVE_KEY, F.lit("cutoff").alias("kind"), "threshold_ms",
-        F.lit(None).cast("bigint").alias("target_iops"),
-        F.col("cutoff_iops").alias("iops"), F.col("threshold_ms").alias("resp_time"))
-    return actual.unionByName(cutoffs)
+    def row(kind: str, threshold: Column, target: Column, iops: Column, latency: Column) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), threshold.cast("double").alias("threshold_ms"),
+                        target.cast("bigint").alias("target_iops"), iops.alias("iops"), latency.alias("resp_time"))
+
+    none = F.lit(None)
+    actual = F.transform("points", lambda p: row("actual", none, p["target_iops"], p["iops"], p["resp_time"]))
+    cutoffs = F.array(*(row("cutoff", F.lit(float(t)), none, F.col(f"`{threshold_name(t)}`"), F.lit(float(t))) for t in thresholds))
+    return common_curves(points, systems, thresholds).select(*CURVE_KEY, F.inline(F.concat(actual, cutoffs)))
 
 
 def rank_systems(points: DataFrame, thresholds: Sequence[float] = THRESHOLDS_MS) -> DataFrame:

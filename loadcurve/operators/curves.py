@@ -125,7 +125,7 @@ def crossing(x0: Column, y0: Column, x1: Column, y1: Column, level: Column | flo
     return F.when(crosses, x0 + d0 * (x1 - x0) / (d0 - d1))
 
 
-def _cutoff_aggs(thresholds: Sequence[float], x0: Column, y0: Column,
+def cutoff_aggs(thresholds: Sequence[float], x0: Column, y0: Column,
                  x1: Column, y1: Column) -> list[Column]:
     return [F.min(crossing(x0, y0, x1, y1, t)).alias(threshold_name(t)) for t in thresholds]
 
@@ -139,7 +139,7 @@ def pivot_cutoffs(points: DataFrame, thresholds: Sequence[float] = THRESHOLDS_MS
     the threshold.  Nothing is extrapolated.
     """
     seg = with_next_point(latency_points(points), keys)
-    return seg.groupBy(*keys).agg(*_cutoff_aggs(
+    return seg.groupBy(*keys).agg(*cutoff_aggs(
         thresholds, F.col("iops"), F.col("resp_time"), F.col("next_iops"), F.col("next_resp")))
 
 
@@ -224,6 +224,15 @@ def peak_run(points: DataFrame, record: Sequence[str], keys: Sequence[str] = CUR
             .select(*keys, "_p.*"))
 
 
+def with_next_measured(points: DataFrame, keys: Sequence[str] = CURVE_KEY,
+                       along: Sequence[str] = ("iops", "target_iops")) -> DataFrame:
+    """Add the next point's load and latency (next_iops, next_resp); points without a latency sort last."""
+    w = Window.partitionBy(*keys).orderBy("_no_latency", *along)
+    return (points.withColumn("_no_latency", F.col("resp_time").isNull())
+            .select("*", F.lead("iops").over(w).alias("next_iops"),
+                    F.lead("resp_time").over(w).alias("next_resp")))
+
+
 def scenario_summary(points: DataFrame, thresholds: Sequence[float] = THRESHOLDS_MS,
                      keys: Sequence[str] = CURVE_KEY,
                      tiebreak: Sequence[str] = ("run_ts", "run_id"),
@@ -237,13 +246,10 @@ def scenario_summary(points: DataFrame, thresholds: Sequence[float] = THRESHOLDS
     last in the window, so they never pair with a measured point.  `along` orders
     the points of a curve.
     """
-    w = Window.partitionBy(*keys).orderBy("_no_latency", *along)
-    seg = (points.withColumn("_no_latency", F.col("resp_time").isNull())
-           .select("*", F.lead("iops").over(w).alias("next_iops"),
-                   F.lead("resp_time").over(w).alias("next_resp")))
+    seg = with_next_measured(points, keys, along)
     record = ["resp_time", *peak_fields]
     out = seg.groupBy(*keys).agg(
-        *_cutoff_aggs(thresholds, F.col("iops"), F.col("resp_time"),
+        *cutoff_aggs(thresholds, F.col("iops"), F.col("resp_time"),
                       F.col("next_iops"), F.col("next_resp")),
         *_peak_aggs(tiebreak, record))
     return out.select(
@@ -322,24 +328,19 @@ def sweep_changes(runs: DataFrame, thresholds: Sequence[float] = THRESHOLDS_MS,
     `runs` carry the generation of their sweep: 0 is the current one, and of the others the highest
     is the latest. Curves without clean points in both give no row.
     """
-    sweep = [*keys, "generation"]
-    points = clean_curves(runs, sweep)
-    previous = (points.where("generation >= 1").groupBy(*keys)
-                .agg(F.max("generation").cast("int").alias("previous_generation")))
-    both = points.join(previous, list(keys)).where("generation IN (0, previous_generation)")
-    wide = (both.groupBy(*sweep, "previous_generation").agg(F.max("iops").alias("max_iops"))
-            .join(pivot_cutoffs(both, thresholds, sweep), sweep, "left"))
-    names = [c for c in wide.columns if c.endswith("ms_cutoff")] + ["max_iops"]
-    measures = F.inline(F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).alias("value")) for c in names]))
+    summaries = scenario_summary(clean_curves(runs, [*keys, "generation"]), thresholds, [*keys, "generation"], peak_fields=())
+    names = [*map(threshold_name, thresholds), "max_iops"]
+    values = F.array(*[F.struct(F.lit(c).alias("measure"), F.col(f"`{c}`").alias("value")) for c in names])
+    sweeps = summaries.groupBy(*keys).agg(
+        F.max(F.when(F.col("generation") == 0, values)).alias("current"),
+        F.max_by(values, F.when(F.col("generation") > 0, F.col("generation"))).alias("previous"),
+        F.max(F.when(F.col("generation") > 0, F.col("generation"))).cast("int").alias("previous_generation"))
     change = 100 * (F.col("current_iops") - F.col("previous_iops"))
-    return (wide.select(*sweep, "previous_generation", measures)
-            .groupBy(*keys, "measure", "previous_generation")
-            .agg(F.max(F.when(F.col("generation") > 0, F.col("value"))).alias("previous_iops"),
-                 F.max(F.when(F.col("generation") == 0, F.col("value"))).alias("current_iops"),
-                 F.count("*").alias("sweeps"))
-            .where("sweeps = 2")
-            .select(*keys, "measure", "previous_generation", "previous_iops", "current_iops",
-                    F.when(F.col("previous_iops") != 0, change / F.nullif("previous_iops", F.lit(0.0))).alias("change_pct")))
+    return (sweeps.where("current IS NOT NULL AND previous_generation IS NOT NULL")
+            .select(*keys, "previous_generation", F.explode(F.arrays_zip("previous", "current")).alias("m"))
+            .select(*keys, "m.current.measure", "previous_generation", F.col("m.previous.value").alias("previous_iops"),
+                    F.col("m.current.value").alias("current_iops"))
+            .select("*", F.when(F.col("previous_iops") != 0, change / F.nullif("previous_iops", F.lit(0.0))).alias("change_pct")))
 
 
 def curve_knees(points: DataFrame, keys: Sequence[str] = CURVE_KEY, least_ms: float = 1e-9) -> DataFrame:

@@ -41,7 +41,7 @@ def curve_sweeps(runs: DataFrame, keys: Sequence[str] = CURVE_KEY) -> DataFrame:
              .agg(F.count(F.lit(1)).alias("attempts"),
                   F.max_by(F.struct("iops", "resp_time"), newest).alias("last"),
                   F.max_by(F.struct("run_id", "iops"), F.when(F.col("iops") > 0, newest)).alias("best")))
-    load = F.struct("target_iops", "last.iops", "last.resp_time")
+    load = F.struct("target_iops", "last.iops", "last.resp_time", F.col("best").isNotNull().alias("succeeded"))
     return (tries.groupBy(*keys)
             .agg(F.sum(F.when(F.col("is_max"), F.col("attempts"))).alias("probe_attempts"),
                  F.max(F.when(F.col("is_max"), F.col("best"))).alias("probe"),
@@ -194,6 +194,12 @@ def untried_candidates(runs: DataFrame, extra_pct: float = 5, threshold_pct: flo
     """Loads proposed by any sweep rule and not yet tried on that curve, with the rules proposing them."""
     sweeps = _with_gaps(_with_floor(curve_sweeps(runs, keys), threshold_pct, min_iops, min_count),
                         latency_gap_ms, min_count, max_count)
+    return (sweeps.select(*keys, F.inline(_untried(extra_pct)))
+            .groupBy(*keys, "target_iops").agg(F.array_sort(F.collect_set("source")).alias("source")))
+
+
+def _untried(extra_pct: float) -> Column:
+    """The untried loads that the rules of a curve propose, each with its rule, as an array."""
     def proposal(source: str, load: Column) -> Column:
         return F.struct(load.alias("target_iops"), F.lit(source).alias("source"))
     proposals = F.concat(
@@ -201,9 +207,7 @@ def untried_candidates(runs: DataFrame, extra_pct: float = 5, threshold_pct: flo
         F.array(proposal("floor", F.when(F.col("floor.status") == "next", F.col("floor.target_iops"))),
                 *(proposal(gap, F.when(F.col(f"{gap}.proposed"), F.col(f"{gap}.midpoint_iops")))
                   for gap in ("latency_gap", "load_gap"))))
-    return (sweeps.select(*keys, "loads", F.inline(proposals))
-            .where(F.col("target_iops").isNotNull() & ~is_tried(F.col("target_iops")))
-            .groupBy(*keys, "target_iops").agg(F.array_sort(F.collect_set("source")).alias("source")))
+    return F.filter(proposals, lambda p: p["target_iops"].isNotNull() & ~is_tried(p["target_iops"]))
 
 
 def incremental_targets(runs: DataFrame, start: int = 10000, step: int = 10000,
@@ -263,21 +267,24 @@ def planned_workloads(systems: DataFrame, scenario_list: Sequence[str] = (), **p
                        F.row_number().over(order).alias("plan_no"))
 
 
-def next_measurements(systems: DataFrame, runs: DataFrame, keys: Sequence[str] = CURVE_KEY, **params) -> DataFrame:
+def next_measurements(systems: DataFrame, runs: DataFrame, extra_pct: float = 5, threshold_pct: float = 5,
+                      min_iops: int = 100, latency_gap_ms: float = 20, min_count: int = 10, max_count: int = 20,
+                      keys: Sequence[str] = CURVE_KEY) -> DataFrame:
     """What each system should measure next, as the rows of a test plan in order.
 
     A curve without a successful max probe owes that first, written as load 0. Every other curve gives
     the loads that never succeeded and those that the sweep rules propose. `seq` runs through a
     system's plan, one data profile after another; a plan holds what one system can measure serially.
     """
-    probed = runs.where(F.col("is_max") & (F.col("iops") > 0)).select(*keys).distinct()
-    curves = spread_matrix(systems.select("system").distinct()).select(*keys).union(runs.select(*keys)).distinct()
-    owed = curves.join(probed, list(keys), "left_anti").select(*keys, F.lit(0).cast("bigint").alias("iops"))
-    failed = (runs.where(~F.col("is_max")).groupBy(*keys, "target_iops")
-              .agg(F.count_if(F.col("iops") > 0).alias("successes")).where("successes = 0").select(*keys, "target_iops"))
-    loads = (untried_candidates(runs, **params).select(*keys, "target_iops").union(failed).distinct()
-             .where("target_iops > 0").join(probed, list(keys), "left_semi"))
-    return numbered_plan(owed.union(loads))
+    sweeps = _with_gaps(_with_floor(curve_sweeps(runs, keys), threshold_pct, min_iops, min_count),
+                        latency_gap_ms, min_count, max_count)
+    failed = F.filter("loads", lambda t: ~t["succeeded"])
+    loads = F.array_union(F.transform(_untried(extra_pct), lambda p: p["target_iops"]), F.transform(failed, lambda t: t["target_iops"]))
+    wanted = sweeps.select(*keys, F.when(F.col("probe").isNotNull(), F.filter(loads, lambda load: load > 0)).alias("wanted"))
+    curves = spread_matrix(systems.select("system").distinct()).select(*keys)
+    probe = F.array(F.lit(0).cast("bigint"))
+    return numbered_plan(curves.join(wanted, list(keys), "full")
+                         .select(*keys, F.explode(F.coalesce("wanted", probe)).alias("iops")))
 
 
 def numbered_plan(rows: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadcurve.functions import latency_to_ms
@@ -142,26 +142,29 @@ def repair_archived_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 def chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data behind each curve's chart: actual points, cutoffs, guide lines and the fit."""
     points = PC.clean_curves(spark, data_dir)
-    actual = C.order_curve(points).select(
-        *CURVE_KEY, F.lit("actual").alias("series"), F.col("point_no").alias("seq"),
-        F.lit(None).cast("double").alias("threshold_ms"), "iops", "resp_time")
-    wide = C.pivot_cutoffs(points, THRESHOLDS_MS)
-    peaks = C.curve_peaks(points).select(*CURVE_KEY, "max_iops")
-    # Every curve with points gets its guide lines, even one without a measured latency.
-    cut = C.unpivot_cutoffs(peaks.join(wide, list(CURVE_KEY), "left"), THRESHOLDS_MS)
-    cut = cut.join(peaks, list(CURVE_KEY))
-    cutoff = cut.where(F.col("cutoff_iops").isNotNull()).select(
-        *CURVE_KEY, F.lit("cutoff").alias("series"), F.col("threshold_ms").cast("int").alias("seq"),
-        "threshold_ms", F.col("cutoff_iops").alias("iops"), F.col("threshold_ms").alias("resp_time"))
-    guide = cut.select(
-        *CURVE_KEY, F.lit("guide").alias("series"), F.col("threshold_ms").cast("int").alias("seq"),
-        "threshold_ms", F.coalesce("cutoff_iops", "max_iops").alias("iops"),
-        F.col("threshold_ms").alias("resp_time"))
+    # One row per curve has all that its points give; those without a measured latency have guide lines too.
+    along = F.array_sort(F.collect_list(F.struct("iops", "target_iops", "resp_time")))
+    series = C.with_next_measured(points).groupBy(*CURVE_KEY).agg(
+        along.alias("points"), F.max("iops").alias("max_iops"),
+        *C.cutoff_aggs(THRESHOLDS_MS, F.col("iops"), F.col("resp_time"), F.col("next_iops"), F.col("next_resp")))
+
+    def row(name: str, seq: Column, threshold: Column, iops: Column, latency: Column) -> Column:
+        return F.struct(F.lit(name).alias("series"), seq.cast("int").alias("seq"), threshold.cast("double").alias("threshold_ms"),
+                        iops.alias("iops"), latency.alias("resp_time"))
+
+    actual = F.transform("points", lambda p, i: row("actual", i + 1, F.lit(None), p["iops"], p["resp_time"]))
+    lines = []
+    for t in THRESHOLDS_MS:
+        level, cutoff = F.lit(float(t)), F.col(f"`{C.threshold_name(t)}`")
+        lines += [row("cutoff", level, level, cutoff, level),
+                  row("guide", level, level, F.coalesce(cutoff, F.col("max_iops")), level)]
+    drawn = F.filter(F.array(*lines), lambda r: r["iops"].isNotNull())
+    measured = series.select(*CURVE_KEY, F.inline(F.concat(actual, drawn)))
     fits = FT.fit_polynomial(points, MAX_DEGREE, GRID_POINTS)
     polyfit = FT.fitted_curve(fits, MAX_FIT_ERROR, GRID_POINTS).select(
         *CURVE_KEY, F.lit("polyfit").alias("series"), F.col("grid_no").alias("seq"),
         F.lit(None).cast("double").alias("threshold_ms"), "iops", "resp_time")
-    return actual.unionByName(cutoff).unionByName(guide).unionByName(polyfit)
+    return measured.unionByName(polyfit)
 
 
 def bad_line_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,11 +17,12 @@ JOBS = {
         "run_records", "discover_runs", "parse_run_path", "parse_scenario", "format_run_path",
         "parse_totals", "round_load", "clean_curves", "merged_generations", "latency_cutoffs",
         "pivot_cutoffs", "curve_peaks", "peak_run", "scenario_summary", "order_curve",
-        "adjacent_gaps", "curve_crossings", "report_order", "failed_runs", "retry_outcomes")},
+        "adjacent_gaps", "curve_crossings", "report_order", "failed_runs", "retry_outcomes",
+        "curve_knees", "campaign_sessions", "sweep_changes")},
     **{n: getattr(telemetry, n) for n in (
         "parse_node_samples", "parse_qos_samples", "node_averages", "qos_averages",
         "pivot_nodes", "active_samples", "parse_percent", "latency_to_ms", "telemetry_coverage",
-        "qos_latency_quantiles", "peak_telemetry")},
+        "qos_latency_quantiles", "peak_telemetry", "latency_drivers", "workload_pivot")},
     **{n: getattr(sweeps, n) for n in (
         "probe_peaks", "saturation_targets", "latency_floor_search", "bisect_latency_gap",
         "bisect_load_gap", "untried_candidates", "incremental_sweep_targets",
@@ -52,6 +53,12 @@ def test_plan_shape(spark, name):
             assert "partial_" in lines[i + 1], (name, lines[i + 1])
 
 
+@pytest.mark.parametrize("job, most", [
+    (reports.cutoff_comparison_matrix, 8), (reports.comparison_report, 8), (reports.chart_series, 2), (curves.sweep_changes, 1)])
+def test_tables_are_scanned_few_times(spark, job, most):
+    assert physical_plan(job(spark, f"{data_root()}/sf0.001")).count("FileScan parquet") <= most
+
+
 def test_scan_reads_only_the_columns_it_needs(spark):
     plan = physical_plan(telemetry.qos_averages(spark, f"{data_root()}/sf0.001"))
     assert "ReadSchema: struct<run_id:bigint,line_no:int,line:string>" in plan
