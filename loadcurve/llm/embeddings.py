@@ -1,28 +1,34 @@
-"""Near-duplicate vectors: spherical k-means cells, blocked cosine products between cells in reach."""
+"""Near-duplicate vectors: spherical k-means cells, and blocked cosine products within each cell and its visitors."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import hashlib
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType
 
 from loadcurve.llm.tables import connected_groups, stored
 from loadcurve.session import read_table
 
 THRESHOLD = 0.9
 # Cells follow the number of different vectors up to a bound, as every task holds all centres.
-VECTORS_PER_CELL = 1000
+VECTORS_PER_CELL = 4000
 MAX_CELLS = 4096
 # Most vectors that centres are fitted on, and rounds of fitting.
 SAMPLE = 50_000
 ROUNDS = 12
-# Vectors of a block, about; larger cells make several blocks. Two blocks are compared at a time.
-BLOCK = 2000
+# Most rows of a cell, about, that are compared in one part, and those compared in one product.
+BLOCK = 20_000
+TILE = 2000
 # Allowance for rounding when cells are ruled out.
-ROUNDING = 1e-9
+ROUNDING = 1e-7
+# How far links are followed into other cells (see `furthest_visit`). Of pairs exactly at cosine 0.9 that
+# differ in random directions, this finds 99.9 % in 16 to 256 dimensions, and more of closer pairs.
+DEVIATIONS = 1.5
 
 
 def unit_vector(v) -> bytes | None:
@@ -37,6 +43,11 @@ def unit_vector(v) -> bytes | None:
     return (v / np.sqrt(v @ v)).tobytes()
 
 
+def unit_rows(vectors: Iterable[bytes], kind: str) -> np.ndarray:
+    """Packed vectors of one length as rows of length 1."""
+    return np.stack([np.frombuffer(unit_vector(np.frombuffer(v, kind))) for v in vectors])
+
+
 def fit_centres(vectors: np.ndarray, cells: int, rounds: int = ROUNDS, seed: int = 0) -> np.ndarray:
     """Spherical k-means: unit centres that gather the vectors of largest cosine; empty cells stay."""
     centres = vectors[np.random.default_rng(seed).permutation(len(vectors))[:cells]].copy()
@@ -55,19 +66,32 @@ def nearest_cells(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.concatenate(found) if found else np.zeros(0, np.int64)
 
 
-def cells_in_reach(vectors: np.ndarray, cell: int, centres: np.ndarray, threshold: float) -> np.ndarray:
-    """All cells that can hold a vector linked to one of these unit vectors of `cell`.
+def furthest_visit(threshold: float, width: np.ndarray, deviations: float | None) -> np.ndarray:
+    """How far from the plane halfway to another cell a vector may lie and still have links beyond it.
 
-    The vectors of another cell lie beyond the plane halfway between both centres. A vector further
-    from that plane than the sine of the linking angle has no link there, so no link is left out.
+    No link spans more than the sine of its angle. That is reached only if two linked vectors differ
+    straight across the plane. In `width` dimensions a difference of random direction goes a share of
+    about 1 / sqrt(width) that way; `deviations` says how many times that share is allowed for.
     """
-    furthest = np.sqrt(1 - threshold ** 2) if 0 < threshold < 1 else float(threshold <= 0)
-    limits = furthest * np.sqrt(((centres[cell] - centres) ** 2).sum(axis=1)) + ROUNDING
-    near = np.zeros(len(centres), bool)
+    if not 0 < threshold < 1:
+        return np.full(len(width), float(threshold <= 0))
+    sine = np.sqrt(1 - threshold ** 2)
+    likely = np.inf if deviations is None else deviations * sine / (threshold * np.sqrt(np.maximum(width, 1)))
+    return np.minimum(sine, likely) * np.ones(len(width))
+
+
+def cells_to_visit(vectors: np.ndarray, home: np.ndarray, centres: np.ndarray, furthest: np.ndarray) -> list[np.ndarray]:
+    """For each unit vector, the cells other than its own whose halfway plane is no further than `furthest`."""
+    found = []
     for i in range(0, len(vectors), 1024):
+        at = home[i:i + 1024]
         cosines = vectors[i:i + 1024] @ centres.T
-        near |= (cosines[:, [cell]] - cosines <= limits).any(axis=0)
-    return np.flatnonzero(near)
+        gaps = np.sqrt(np.maximum(2 - 2 * centres[at] @ centres.T, 0))
+        own = np.arange(len(at))
+        near = cosines[own, at][:, None] - cosines <= furthest[i:i + 1024, None] * gaps + ROUNDING
+        near[own, at] = False
+        found += [np.flatnonzero(row).astype(np.int32) for row in near]
+    return found
 
 
 def _fitted(vectors: np.ndarray, width: int) -> np.ndarray:
@@ -97,15 +121,17 @@ def connecting_links(near: np.ndarray) -> tuple[list[int], list[int]]:
     return rows[ends[0]].tolist(), columns[ends[1]].tolist()
 
 
-def compare_blocks(one: tuple, other: tuple | None, threshold: float) -> pd.DataFrame:
+def compare_blocks(one: tuple, other: tuple | None, threshold: float, apart: np.ndarray | None = None) -> pd.DataFrame:
     """Links between two blocks, or within one if `other` is None. A block is (nodes, copies, vectors).
 
-    Rows with `n` above 0 say how many vectors of the other block node `a` links to; those with 0
-    are links that connect `a` and `b`.
+    Pairs marked in `apart` are left out. Rows with `n` above 0 say how many vectors of the other
+    block node `a` links to; those with 0 are links that connect `a` and `b`.
     """
     nodes, copies, vectors = one
     to_nodes, to_copies, to_vectors = other or one
     near = vectors @ to_vectors.T >= threshold
+    if apart is not None:
+        near &= ~apart
     if other is None:
         near |= near.T
         np.fill_diagonal(near, False)
@@ -118,24 +144,64 @@ def compare_blocks(one: tuple, other: tuple | None, threshold: float) -> pd.Data
                          "n": np.concatenate((counts[some].astype(np.int64), np.zeros(len(a), np.int64)))})
 
 
+def compare_cell(rows: pd.DataFrame, cell: int, cells: int, threshold: float, kind: str) -> pd.DataFrame:
+    """Links of the vectors at home in a cell, to each other and to its visitors, as in `compare_blocks`.
+
+    `rows` is one part of the cell: all pairs within a block of rows, or those across two blocks. Two
+    vectors that visit each other's cells are compared in the cell of lower number only.
+    """
+    def tiles(block: pd.DataFrame) -> list[tuple[pd.DataFrame, tuple]]:
+        cut = [block.iloc[i:i + TILE] for i in range(0, len(block), TILE)]
+        return [(t, (t["node"].to_numpy(), t["copies"].to_numpy(), unit_rows(t["vector"], kind))) for t in cut]
+
+    def across(homes: list, others: list) -> Iterator[pd.DataFrame]:
+        for held, one in homes:
+            visits = np.zeros((len(held), cells), bool)
+            for i, v in enumerate(held["visits"]):
+                visits[i, np.frombuffer(v, np.int32)] = True
+            for guests, other in others:
+                home = guests["home"].to_numpy()
+                yield compare_blocks(one, other, threshold, visits[:, home] & (home < cell))
+
+    here = rows["home"] == cell
+    within = rows["low"].iloc[0] == rows["high"].iloc[0]
+    first = rows["block"] == rows["low"]
+    homes, guests = tiles(rows[here & first]), tiles(rows[~here & first])
+    if within:
+        found = [compare_blocks(one, None, threshold) for _, one in homes]
+        found += [compare_blocks(one, other, threshold) for i, (_, one) in enumerate(homes) for _, other in homes[i + 1:]]
+        found += across(homes, guests)
+    else:
+        to_homes, to_guests = tiles(rows[here & ~first]), tiles(rows[~here & ~first])
+        found = [*across(homes, to_homes + to_guests), *across(to_homes, guests)]
+    links = pd.concat(found) if found else pd.DataFrame({"a": [], "b": [], "n": []}, dtype=np.int64)
+    return links.groupby(["a", "b"], as_index=False)["n"].sum()
+
+
 def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
-                 threshold: float = THRESHOLD) -> DataFrame:
+                 threshold: float = THRESHOLD, deviations: float | None = None) -> DataFrame:
     """One row per vector: how many others it links to, its group's smallest id and whether it is kept.
 
     Equal vectors are one node with a number of copies. Two vectors link if their cosine in double
-    precision is `threshold` or more, and all links are found: cells only rule out blocks that can't
-    link. Where vectors don't gather around centres few are ruled out, and time grows with the square
-    of their number. Null and zero vectors, and those with null or non-finite components, link to
-    nothing; vectors of different lengths never link.
+    precision is `threshold` or more. Each vector is compared with those of its own cell and of the
+    cells that it visits. By default it visits every cell that can hold a link, so all links are found;
+    where vectors don't gather around centres that is most cells, and time grows with the square of
+    their number. With `deviations` it visits only cells in likely reach (see `furthest_visit`).
+    Null and zero vectors, and those with null or non-finite components, link to nothing; vectors of
+    different lengths never link. Rows of equal id are counted as vectors of their own.
     """
     spark = vectors.sparkSession
+    single = vectors.schema[vector_col].dataType == ArrayType(FloatType())
+    kind = "float32" if single else "float64"
 
     def scaled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            yield pd.DataFrame({"id": rows["id"], "vector": [unit_vector(v) for v in rows["v"]]})
+            units = [unit_vector(v) for v in rows["v"]]
+            yield pd.DataFrame({"id": rows["id"], "digest": [u and hashlib.sha256(u).hexdigest() for u in units],
+                                "vector": [u and np.asarray(v, kind).tobytes() for u, v in zip(units, rows["v"])]})
 
     units = stored(vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("v"))
-                   .mapInPandas(scaled, "id long, vector binary").withColumn("digest", F.sha2("vector", 256)), "units")
+                   .mapInPandas(scaled, "id long, digest string, vector binary"), "units")
     nodes = stored(units.where("vector IS NOT NULL AND id IS NOT NULL").groupBy("digest")
                    .agg(F.min("id").alias("node"), F.count("*").alias("copies"), F.first("vector").alias("vector")), "nodes")
     n = nodes.count()
@@ -144,57 +210,39 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     # Digests are as good as random: those below a bound are a fair sample that reruns repeat.
     rows = (nodes.where(F.conv(F.substring("digest", 1, 12), 16, 10).cast("double") <= share * 16.0 ** 12)
             .select("node", "vector").limit(SAMPLE).toPandas().sort_values("node"))
-    width = max((len(v) for v in rows["vector"]), default=8) // 8
-    sample = (np.concatenate([_fitted(np.frombuffer(v)[None], width) for v in rows["vector"]]) if len(rows)
-              else np.ones((1, width)))
-    centres = spark.sparkContext.broadcast(fit_centres(sample, cells))
+    width = max((len(v) for v in rows["vector"]), default=8) // np.dtype(kind).itemsize
 
-    def matrix(vectors) -> np.ndarray:
-        return np.concatenate([_fitted(np.frombuffer(v)[None], width) for v in vectors])
+    def fitted(vectors: Iterable[bytes]) -> np.ndarray:
+        return np.concatenate([_fitted(unit_rows([v], kind), width) for v in vectors])
+
+    centres = spark.sparkContext.broadcast(
+        fit_centres(fitted(rows["vector"]) if len(rows) else np.eye(1, width), cells))
 
     def placed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             if len(rows):
-                yield rows.assign(cell=nearest_cells(matrix(rows["vector"]), centres.value))
+                matrix, widths = fitted(rows["vector"]), rows["vector"].map(len) // np.dtype(kind).itemsize
+                home = nearest_cells(matrix, centres.value)
+                visits = cells_to_visit(matrix, home, centres.value, furthest_visit(threshold, widths.to_numpy(), deviations))
+                yield rows.assign(home=home, visits=[v.tobytes() for v in visits], cells=[[h, *v] for h, v in zip(home, visits)])
 
-    def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            yield pd.DataFrame({
-                "cell": rows["cell"],
-                "reach": [cells_in_reach(matrix(v), c, centres.value, threshold) for c, v in zip(rows["cell"], rows["vector"])],
-                "nodes": [np.asarray(ids, np.int64).tobytes() for ids in rows["node"]],
-                "copies": [np.asarray(n, np.int64).tobytes() for n in rows["copies"]],
-                "vectors": [b"".join(v) for v in rows["vector"]]})
-
-    def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def block(nodes: bytes, copies: bytes, vectors: bytes) -> tuple:
-            ids = np.frombuffer(nodes, np.int64)
-            return ids, np.frombuffer(copies, np.int64), np.frombuffer(vectors).reshape(len(ids), -1)
-
-        for pairs in batches:
-            for same, *parts in pairs.itertuples(index=False):
-                one, other = block(*parts[:3]), None if same else block(*parts[3:])
-                if same or one[2].shape[1] == other[2].shape[1]:
-                    yield compare_blocks(one, other, threshold)
+    def compared(rows: pd.DataFrame) -> pd.DataFrame:
+        return compare_cell(rows, int(rows["cell"].iloc[0]), cells, threshold, kind)
 
     homes = stored(nodes.select("node", "copies", "vector")
-                   .mapInPandas(placed, "node long, copies long, vector binary, cell int")
+                   .mapInPandas(placed, "node long, copies long, vector binary, home int, visits binary, cells array<int>")
                    .withColumn("width", F.length("vector")), "cells")
-    sizes = (homes.groupBy(F.col("cell").alias("cell_of"), F.col("width").alias("width_of"))
-             .agg(F.ceil(F.count("*") / BLOCK).alias("blocks")))
-    blocks = stored(homes.join(F.broadcast(sizes), (F.col("cell") == F.col("cell_of")) & (F.col("width") == F.col("width_of")))
-                    .groupBy("cell", "width", F.pmod(F.xxhash64("vector"), "blocks").alias("block"))
-                    .agg(F.collect_list(F.struct("node", "copies", "vector")).alias("members"))
-                    .select("cell", "members.node", "members.copies", "members.vector")
-                    .mapInPandas(packed, "cell int, reach array<int>, nodes binary, copies binary, vectors binary")
-                    .withColumn("number", F.monotonically_increasing_id()), "blocks")
-    # Pairs are made where they are compared: a block is read again for each, but never shuffled.
-    others = blocks.select(*(F.col(c).alias(f"to_{c}") for c in blocks.columns))
-    found = stored(blocks.join(others, (F.col("number") <= F.col("to_number")) & F.array_contains("reach", F.col("to_cell"))
-                               & F.array_contains("to_reach", F.col("cell")))
-                   .select((F.col("number") == F.col("to_number")).alias("same"), "nodes", "copies", "vectors",
-                           "to_nodes", "to_copies", "to_vectors")
-                   .mapInPandas(compared, "a long, b long, n long"), "found")
+    # Cells of over BLOCK rows are few: their number is at most that of all rows over BLOCK.
+    large = (homes.select("width", F.explode("cells").alias("cell")).groupBy("width", "cell").count().where(F.col("count") > BLOCK)
+             .select(F.col("width").alias("width_of"), F.col("cell").alias("cell_of"), F.ceil(F.col("count") / BLOCK).alias("blocks")))
+    blocks = F.coalesce("blocks", F.lit(1))
+    parts = (homes.withColumn("cell", F.explode("cells")).drop("cells")
+             .join(F.broadcast(large), (F.col("width") == F.col("width_of")) & (F.col("cell") == F.col("cell_of")), "left")
+             .withColumn("block", F.pmod(F.xxhash64("node"), blocks))
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+             .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
+             .select("node", "copies", "vector", "home", "visits", "width", "cell", "block", "low", "high"))
+    found = stored(parts.groupBy("width", "cell", "low", "high").applyInPandas(compared, "a long, b long, n long"), "found")
     groups = connected_groups(found.where("n = 0"), F.col("a"), F.col("b"))
     counts = found.where("n > 0").groupBy(F.col("a").alias("counted")).agg(F.sum("n").alias("others"))
     classes = (nodes.join(groups, nodes["node"] == groups["id"], "left").join(counts, nodes["node"] == counts["counted"], "left")
@@ -207,5 +255,5 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
 
 
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Near-duplicate groups over all embeddings of a landed folder."""
-    return near_vectors(read_table(spark, data_dir, "embeddings"))
+    """Near-duplicate groups over all embeddings of a landed folder, each compared in the cells in likely reach."""
+    return near_vectors(read_table(spark, data_dir, "embeddings"), deviations=DEVIATIONS)

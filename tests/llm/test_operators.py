@@ -249,8 +249,9 @@ def test_vector_groups_equal_all_pairs(spark, monkeypatch):
     reach = np.arange(52)
     for _ in range(52):
         reach = np.where(near, reach, 99).min(axis=1)
-    for block in (2000, 5):
+    for block, tile in ((2000, 2000), (5, 3)):
         monkeypatch.setattr(embeddings, "BLOCK", block)
+        monkeypatch.setattr(embeddings, "TILE", tile)
         got = {r.vec_id: r for r in embeddings.near_vectors(given).collect()}
         assert [got[i].n_links for i in range(52)] == (near.sum(axis=1) - 1).tolist()
         assert [got[i].component_id for i in range(52)] == reach.tolist()
@@ -267,10 +268,25 @@ def test_vector_links_across_many_cells_equal_all_pairs(spark, monkeypatch):
     assert [got[i] for i in range(600)] == ((unit @ unit.T >= 0.9).sum(axis=1) - 1).tolist()
 
 
-def test_cells_out_of_reach_are_ruled_out():
-    centres = np.eye(3)
-    assert embeddings.cells_in_reach(np.array([[1.0, 0, 0]]), 0, centres, 0.9).tolist() == [0]
-    assert embeddings.cells_in_reach(np.array([[0.8, 0.6, 0]]), 0, centres, 0.9).tolist() == [0, 1]
+def test_cells_out_of_reach_are_not_visited():
+    centres, home = np.eye(3), np.array([0, 0])
+    sine = embeddings.furthest_visit(0.9, np.array([3, 3]), None)
+    assert sine == pytest.approx([0.19 ** 0.5] * 2)
+    assert [v.tolist() for v in embeddings.cells_to_visit(np.array([[1.0, 0, 0], [0.8, 0.6, 0]]), home, centres, sine)] == [[], [1]]
+
+
+def test_likely_reach_finds_nearly_all_links_at_the_threshold(spark, monkeypatch):
+    # Each vector has a partner at cosine 0.901, in a random direction; other pairs are far apart.
+    pick = np.random.default_rng(3)
+    one, side = pick.normal(size=(2, 1000, 32))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    side -= (side * one).sum(axis=1, keepdims=True) * one
+    both = np.concatenate([one, 0.901 * one + (1 - 0.901 ** 2) ** 0.5 * side / np.linalg.norm(side, axis=1, keepdims=True)])
+    given = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(both)], "vec_id long, embedding array<double>")
+    monkeypatch.setattr(embeddings, "VECTORS_PER_CELL", 50)
+    got = {r.vec_id: r.n_links for r in embeddings.near_vectors(given, deviations=embeddings.DEVIATIONS).collect()}
+    true = (both @ both.T >= 0.9).sum(axis=1) - 1
+    assert all(got[i] <= true[i] for i in got) and sum(got.values()) >= 0.995 * true.sum()
 
 
 def test_text_counts():
