@@ -7,10 +7,12 @@ share of all lines costs one partial row per task, not one task for all of it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadcurve.schemas import NODE_METRICS, QOS_METRICS
+from loadcurve.schemas import CURVE_KEY, NODE_METRICS, PROFILE_KEY, QOS_METRICS
 
 
 def is_active(gate: str) -> Column:
@@ -143,3 +145,72 @@ def latency_drivers(points: DataFrame, metrics: DataFrame, least: float = 1e-9)
     correlation = F.try_divide(F.covar_pop("value", "latency"), F.stddev_pop("value") * F.stddev_pop("latency"))
     return both.groupBy("system", "metric").agg(
         F.count("value").alias("points"), F.when(varies("value") & varies("latency"), correlation).alias("correlation"))
+
+
+def steady_averages(samples: DataFrame, steps: int = 1000, evidence: float = 8.0) -> DataFrame:
+    """Each run's latency means over all active samples and over those after its warm-up.
+
+    A run's log is cut into at most `steps` steps of equally many lines. The warm-up ends after the
+    step that best splits storage latency into two levels, judged by running sums. There is none if
+    that step lies in the second half of the samples, or if the split explains no more than
+    `evidence` * ln(samples) times the variance left over for each sample. Lines are summed by step
+    before they meet, so a run with very many samples is spread over tasks.
+    """
+    active = samples.where(is_active("storage_latency"))
+    spans = samples.groupBy("run_id").agg(F.min("line_no").alias("first_line"), F.max("line_no").alias("last_line"))
+    step = F.floor((F.col("line_no") - F.col("first_line")) / F.ceil((F.col("last_line") - F.col("first_line") + 1) / steps))
+    by_step = (active.join(spans, "run_id").groupBy("run_id", step.alias("step")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count("storage_latency").alias("n"), F.sum(F.col("storage_latency") ** 2).alias("squares"), F.max("line_no").alias("line_no"),
+        *[F.struct(F.sum(m).alias("sum"), F.count(m).alias("n")).alias(m) for m in QOS_METRICS]))
+    run = Window.partitionBy("run_id")
+    so_far = run.orderBy("step").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    total, n, before = F.sum("storage_latency.sum"), F.sum("n"), F.col("n_before")
+    mean_of_all = F.try_divide("total", "samples")
+    between = F.try_divide((F.col("sum_before") - before * mean_of_all) ** 2 * F.col("samples"),
+                           before * (F.col("samples") - before))
+    spread = F.col("all_squares") - F.col("total") * mean_of_all
+    shifts = (between > 1e-9 * F.col("all_squares")) & (
+        between * (F.col("samples") - 2) > evidence * F.log("samples") * (spread - between))
+    best = F.max(F.when(shifts, F.struct(between.alias("between"), (before * 2 <= F.col("samples")).alias("early"), "step"))).over(run)
+    marked = (by_step.select("*", n.over(so_far).alias("n_before"), total.over(so_far).alias("sum_before"),
+                             n.over(run).alias("samples"), total.over(run).alias("total"), F.sum("squares").over(run).alias("all_squares"))
+              .withColumn("cut", F.when(best["early"], best["step"])))
+    warm = F.coalesce(F.col("step") <= F.col("cut"), F.lit(False))
+
+    def mean(m: str, rows: Column) -> Column:
+        return F.try_divide(F.sum(F.when(rows, F.col(m)["sum"])), F.sum(F.when(rows, F.col(m)["n"])))
+
+    means = marked.groupBy("run_id").agg(
+        F.sum("rows").alias("active_samples"), F.coalesce(F.sum(F.when(warm, F.col("rows"))), F.lit(0)).alias("warmup_samples"),
+        F.max(F.when(warm, F.col("line_no"))).alias("warmup_end_line"),
+        *[F.struct(F.lit(m).alias("metric"), mean(m, F.lit(True)).alias("mean_ms"), mean(m, ~warm).alias("steady_ms")).alias(m)
+          for m in QOS_METRICS])
+    return means.select("run_id", F.inline(F.array(*QOS_METRICS)), "active_samples", "warmup_samples", "warmup_end_line")
+
+
+def latency_sketches(samples: DataFrame, size: int = 1000) -> DataFrame:
+    """One KLL sketch of active storage latency per run, to be merged into quantiles of any group of runs."""
+    active = samples.where(is_active("storage_latency") & F.col("storage_latency").isNotNull())
+    return active.groupBy("run_id").agg(F.kll_sketch_agg_double("storage_latency", size).alias("sketch"))
+
+
+def latency_levels(points: DataFrame, sketches: DataFrame, quantiles: Sequence[float] = (0.5, 0.9, 0.99),
+                   size: int = 1000) -> DataFrame:
+    """Latency quantiles of every run, curve, data profile and system, from the runs' sketches.
+
+    Each level merges the sketches of the level below, so no sample is read again. A value's rank is
+    within 1 % of the samples of the one asked for; sketches draw at random, so reruns may differ by that.
+    """
+    key = [*CURVE_KEY, "run_id"]
+    levels = {"run": key, "curve": CURVE_KEY, "profile": PROFILE_KEY, "system": ["system"]}
+    merged, parts = points.select(*key).join(sketches, "run_id"), []
+    for level, keys in levels.items():
+        if level != "run":
+            merged = merged.groupBy(*keys).agg(F.kll_merge_agg_double("sketch", size).alias("sketch"))
+        parts.append(merged.select(F.lit(level).alias("level"), *[
+            (F.col(k) if k in keys else F.lit(None).cast(points.schema[k].dataType)).alias(k) for k in key], "sketch"))
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part)
+    return rows.select("level", *key, F.kll_sketch_get_n_double("sketch").alias("samples"), *[
+        F.kll_sketch_get_quantile_double("sketch", F.lit(float(q))).alias(f"p{q * 100:g}_ms") for q in quantiles])

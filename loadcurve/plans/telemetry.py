@@ -117,6 +117,25 @@ def qos_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return TM.latency_quantiles(parse_qos_samples(spark, data_dir))
 
 
+def steady_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's latency means with and without its warm-up, so that caches still filling don't count."""
+    return TM.steady_averages(parse_qos_samples(spark, data_dir))
+
+
+def store_latency_sketches(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Write one latency sketch per run as a new version below `out_dir`, and return the stored table."""
+    version = new_version()
+    TM.latency_sketches(parse_qos_samples(spark, data_dir)).write.parquet(f"{out_dir}/{version}")
+    publish(spark, out_dir, version)
+    return spark.read.schema("run_id bigint, sketch binary").parquet(latest_version(spark, out_dir))
+
+
+def latency_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Storage latency quantiles of every measured run, curve, data profile and system, from stored sketches."""
+    sketches = store_latency_sketches(spark, data_dir, f"{work_dir(spark)}/latency_sketches/{data_key(data_dir)}")
+    return TM.latency_levels(PC.clean_points(spark, data_dir), sketches)
+
+
 def metrics_of(spark: SparkSession, data_dir: str, ids: DataFrame) -> DataFrame:
     """Telemetry means of the given runs, one row per metric; other runs' lines are dropped unparsed."""
     node_lines, qos_lines = (read_table(spark, data_dir, name).join(ids, "run_id", "left_semi") for name in ("node_lines", "qos_lines"))
