@@ -7,6 +7,7 @@ import gzip
 import hashlib
 import io
 import uuid
+import zlib
 from bisect import bisect_right
 from collections.abc import Iterator
 from urllib.parse import urlsplit
@@ -20,14 +21,14 @@ from loadcurve.session import read_table, work_dir
 
 # Captures without a time of their own carry this one.
 NO_TIME = "1970-01-01T00:00:00Z"
-# Most records of one archive file.
-FILE_RECORDS = 4096
+# Bytes of one archive file, at most, unless a single record is longer.
+FILE_BYTES = 64 << 20
 # Captures merged by one task, about, and most keys from which the ranges are set.
 RANGE_CAPTURES = 50_000
 BOUNDARY_SAMPLE = 20_000
 BREAK = "\r\n\r\n"
 INDEX = ("run string, url_key string, captured_at string, page_id long, url string, payload_bytes long, "
-         "payload_digest string, record_type string, refers_to long")
+         "payload_digest string, record_type string, refers_to long, offset long, length long")
 
 
 def url_key(url: str | None) -> str:
@@ -61,13 +62,24 @@ def url_keys(url: str | Column) -> Column:
     return F.pandas_udf(lambda urls: urls.map(url_key), "string")(url)
 
 
-def write_archives(pages: DataFrame, path: str, time_col: str | None = None, least_revisit: int = 0) -> None:
-    """Write one WARC record per page, in gzip-compressed archive files.
+def packed_record(record: bytes) -> bytes:
+    """A record as a gzip member of its own, whose last byte is always 0.
+
+    A member ends with the high byte of its length, which is 0 below 16 MB; an empty member follows longer ones.
+    """
+    member = gzip.compress(record, 6, mtime=0)
+    return member if member[-1] == 0 else member + gzip.compress(b"", mtime=0)
+
+
+def write_archives(pages: DataFrame, path: str, time_col: str | None = None, least_revisit: int = 0,
+                   file_bytes: int = FILE_BYTES) -> None:
+    """Write one WARC record per page, each compressed on its own, in files of `file_bytes` at most.
 
     Of pages with equal payloads of `least_revisit` bytes or more, that of smallest page_id is a
     response; the others are revisits that refer to it and hold its HTTP header only. Each file is
-    a run sorted by address and time. Spark's text writer ends each line with the break that ends a
-    WARC record. A null url is written as the record's own id; a page with a null id is not written.
+    a run sorted by address and time. Spark's text writer writes them, so their names end in .txt; its
+    line end is the 0 that ends each record. A null url is written as the record's own id; a page with
+    a null id is not written.
     """
     time = F.coalesce(F.date_format(time_col, "yyyy-MM-dd'T'HH:mm:ss'Z'"), F.lit(NO_TIME)) if time_col else F.lit(NO_TIME)
     facts = stored(pages.where("page_id IS NOT NULL").select("page_id", payload_facts("html").alias("f"))
@@ -95,8 +107,38 @@ def write_archives(pages: DataFrame, path: str, time_col: str | None = None, lea
         (F.octet_length(http) + F.when(again, 0).otherwise(F.col("f.bytes"))).cast("string"), F.lit(BREAK)]
     records = joined.select(url_keys("url").alias("key"), "captured_at", "page_id",
                             F.concat(*header, http, F.when(again, "").otherwise(F.col("html"))).alias("value"))
+
+    def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        volume = size = place = 0
+        for rows in batches:
+            out = []
+            for value in rows["value"]:
+                record = packed_record((value + BREAK).encode())
+                if size and size + len(record) > file_bytes:
+                    volume, size = volume + 1, 0
+                size, place = size + len(record), place + 1
+                out.append((volume, place, record[:-1]))
+            yield pd.DataFrame(out, columns=["volume", "place", "record"])
+
     (records.sortWithinPartitions("key", "captured_at", "page_id").select("value")
-     .write.option("lineSep", BREAK).option("maxRecordsPerFile", FILE_RECORDS).text(path, compression="gzip"))
+     .mapInPandas(packed, "volume int, place long, record binary").sortWithinPartitions("volume", "place")
+     .select("volume", F.col("record").cast("string").alias("value"))
+     .write.partitionBy("volume").option("lineSep", "\0").text(path))
+
+
+def members(content: bytes, step: int = 1 << 16) -> Iterator[tuple[int, int, bytes]]:
+    """Offset, length and uncompressed bytes of each gzip member of a file."""
+    at = 0
+    while at < len(content):
+        reader, parts, end = zlib.decompressobj(31), [], at
+        while not reader.eof:
+            if end >= len(content):
+                raise ValueError("the archive ends within a record")
+            parts.append(reader.decompress(content[end:end + step]))
+            end += step
+        end = min(end, len(content)) - len(reader.unused_data)
+        yield at, end - at, b"".join(parts)
+        at = end
 
 
 def records(stream: io.BufferedIOBase) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -120,7 +162,7 @@ def _page_id(reference: str | None) -> int | None:
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """One row per capture in the archives below `path`; `run` names the file, whose rows are sorted.
 
-    Payload facts of responses are taken from the payload itself, those of revisits from their
+    `offset` and `length` say where in the file its gzip member lies, to fetch it alone. Payload facts of responses are taken from the payload itself, those of revisits from their
     headers. Files are read through Spark, one at a time in each task.
     """
 
@@ -128,7 +170,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         for files in batches:
             for name, content in zip(files["path"], files["content"]):
                 rows = []
-                for fields, block in records(gzip.GzipFile(fileobj=io.BytesIO(content))):
+                for offset, length, fields, block in ((o, n, *r) for o, n, data in members(content) for r in records(io.BytesIO(data))):
                     head, _, payload = block.partition(b"\r\n\r\n")
                     page, revisit = _page_id(fields["warc-record-id"]), fields["warc-type"] == "revisit"
                     sizes = [int(h.split(b":")[1]) for h in head.split(b"\r\n") if h.lower().startswith(b"content-length:")]
@@ -137,11 +179,11 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                     uri = fields["warc-target-uri"]
                     uri = None if uri == f"urn:page:{page}" else uri
                     rows.append((name, url_key(uri), fields["warc-date"], page, uri, sizes[0] if revisit else len(payload),
-                                 digest, fields["warc-type"], _page_id(fields.get("warc-refers-to"))))
+                                 digest, fields["warc-type"], _page_id(fields.get("warc-refers-to")), offset, length))
                 out = pd.DataFrame(rows, columns=[c.split()[0] for c in INDEX.split(", ")])
                 yield out.astype({"refers_to": "Int64"})
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
     return files.select("path", "content").mapInPandas(run, INDEX)
 
 

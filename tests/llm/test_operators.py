@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import os
 import random
@@ -237,6 +238,23 @@ def test_long_pieces_of_the_vocabulary_count():
     assert with_word.word_scores([word])[0, 0] > without.word_scores([word])[0, 0] + 1
 
 
+def test_archives_are_bounded_by_bytes_and_records_can_be_fetched_alone(spark, tmp_path):
+    # Made-up pages: texts that barely compress, so that files fill up.
+    html = {i: np.random.default_rng(i).bytes(3000).hex() for i in range(60)}
+    pages = spark.createDataFrame([(i, f"http://a.example/{i}", h) for i, h in html.items()], "page_id long, url string, html string")
+    warc.write_archives(pages.coalesce(1), f"{tmp_path}/archives", file_bytes=20_000)
+    index = warc.read_archives(spark, f"{tmp_path}/archives").collect()
+    files = {r.run.removeprefix("file:") for r in index}
+    assert len(index) == 60 and len(files) > 5 and all(os.path.getsize(f) <= 20_000 for f in files)
+    for row in index:
+        with open(row.run.removeprefix("file:"), "rb") as f:
+            f.seek(row.offset)
+            record = gzip.decompress(f.read(row.length))
+        assert record.endswith(html[row.page_id].encode() + b"\r\n\r\n")
+    long = warc.packed_record(bytes(17 << 20))
+    assert long[-1] == 0 and gzip.decompress(long) == bytes(17 << 20)
+
+
 def test_vector_groups_equal_all_pairs(spark, monkeypatch):
     pick = np.random.default_rng(1)
     base = pick.normal(size=(40, 16))
