@@ -146,9 +146,10 @@ def peak_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latency-breakdown and per-node means of each curve's peak run, one row per metric.
 
     Telemetry lines are semi-joined to the peak runs before they are parsed and
-    averaged, so only the peak runs' lines are aggregated.
+    averaged, so only the peak runs' lines are aggregated. The peak runs, one row
+    per curve, are found once and checkpointed, since both logs and the result need them.
     """
-    peaks = (PC.peak_run(spark, data_dir).select(*CURVE_KEY, F.col("run_id").alias("peak_run_id")))
+    peaks = PC.peak_run(spark, data_dir).select(*CURVE_KEY, F.col("run_id").alias("peak_run_id")).checkpoint()
     metrics = metrics_of(spark, data_dir, peaks.select(F.col("peak_run_id").alias("run_id"))).withColumnRenamed("run_id", "peak_run_id")
     return peaks.join(metrics, "peak_run_id").select(*CURVE_KEY, "peak_run_id", "metric", "value")
 
@@ -161,7 +162,7 @@ def load_bottlenecks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latency_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every system, how closely each storage metric follows latency over all measured loads."""
-    points = PC.clean_points(spark, data_dir)
+    points = PC.clean_points(spark, data_dir).select("system", "run_id", "resp_time").checkpoint()
     return TM.latency_drivers(points, metrics_of(spark, data_dir, points.select("run_id")))
 
 
