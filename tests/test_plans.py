@@ -69,3 +69,10 @@ def test_scan_reads_only_the_columns_it_needs(spark):
 def test_line_filter_is_pushed_to_the_scan(spark):
     plan = physical_plan(telemetry.parse_qos_samples(spark, f"{data_root()}/sf0.001"))
     assert "PushedFilters: [IsNotNull(line), StringContains(line,total-)]" in plan
+
+
+def test_reading_node_lines_holds_none_in_memory(spark):
+    plan = physical_plan(telemetry.parse_node_samples(spark, f"{data_root()}/sf0.001"))
+    reading = plan.split("Exchange hashpartitioning", 1)[1]
+    assert "FileScan parquet" in reading
+    assert not any(node in reading for node in ("Aggregate", "Sort", "GroupLimit")), reading
